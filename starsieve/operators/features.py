@@ -274,7 +274,7 @@ def approximate_thresholds(df: DataFrame, cols, max_bins: int, relative_error: f
     aggs = []
     for i, c in enumerate(cols):
         aggs += [
-            F.approx_count_distinct(F.col(c), 0.01).alias(f"d{i}"),
+            F.approx_count_distinct(F.col(c)).alias(f"d{i}"),
             F.percentile_approx(F.col(c), probs, accuracy).alias(f"q{i}"),
         ]
     row = df.agg(*aggs).collect()[0]

@@ -96,8 +96,10 @@ def classification_report(df: DataFrame, label_col: str = "label", prediction_co
     summary_rows = summary.select(F.inline(F.array(
         F.struct(F.lit("accuracy").alias("row"), F.col("accuracy").alias("precision"), F.col("accuracy").alias("recall"),
                  F.col("accuracy").alias("f1"), F.col("total").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("macro_precision"), F.col("macro_recall"), F.col("macro_f1"), F.col("total")),
-        F.struct(F.lit("weighted avg"), F.col("weighted_precision"), F.col("weighted_recall"), F.col("weighted_f1"),
-                 F.col("total")),
+        F.struct(F.lit("macro avg").alias("row"), F.col("macro_precision").alias("precision"),
+                 F.col("macro_recall").alias("recall"), F.col("macro_f1").alias("f1"), F.col("total").alias("support")),
+        F.struct(F.lit("weighted avg").alias("row"), F.col("weighted_precision").alias("precision"),
+                 F.col("weighted_recall").alias("recall"), F.col("weighted_f1").alias("f1"),
+                 F.col("total").alias("support")),
     )))
     return class_rows.unionByName(summary_rows)

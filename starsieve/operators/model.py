@@ -162,7 +162,7 @@ def log_loss_by_round(model: PipelineModel, df: DataFrame) -> list[float]:
     for s in model.stages[:-1]:
         prepared = s.transform(prepared)
     gbt = trees(model)
-    losses = gbt.evaluateEachIteration(prepared.withColumn(LABEL_COL, F.col(LABEL_COL).cast("double")), "logistic")
+    losses = gbt.evaluateEachIteration(prepared.withColumn(LABEL_COL, F.col(LABEL_COL).cast("double")))
     return [float(x) / 2.0 for x in losses]
 
 

@@ -141,7 +141,7 @@ def exact_thresholds(df: DataFrame, cols, max_bins: int = 16) -> dict[str, list[
     aggs = []
     for i, c in enumerate(cols):
         v = F.when(~F.isnan(F.col(c)), F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v, 0.01).alias(f"d{i}")]
+        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v).alias(f"d{i}")]
     row = df.agg(*aggs).collect()[0]
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
     few = [c for i, c in enumerate(cols) if row[f"d{i}"] <= 4 * max_bins]
