@@ -95,7 +95,7 @@ def order_statistics(values: DataFrame, requests: dict[str, list[int]], counts:
         }
         piv_df = spark.createDataFrame([(i, pivots.get(i, [])) for i in big], "seg int, pivots array<double>")
         j = F.size(F.filter(F.col("pivots"), lambda p: p < F.col("value")))
-        eq = F.coalesce(F.element_at(F.col("pivots"), j + 1) == F.col("value"), F.lit(False))
+        eq = F.coalesce(F.try_element_at(F.col("pivots"), j + 1) == F.col("value"), F.lit(False))
         buckets = (
             tagged.where(F.col("seg").isin(*big))
             .join(F.broadcast(piv_df), "seg")

@@ -44,7 +44,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(repr(x) if x[0] != "f" else ("f", round(x[1], 6) if abs(x[1]) < 1e12 else x[1]) for x in row)
+    return tuple(("f", round(x[1], 6) if abs(x[1]) < 1e12 else x[1]) if x[0] == "f" else (x[0], repr(x)) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9):
