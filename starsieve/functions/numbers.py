@@ -50,6 +50,36 @@ def form_number(raw: Column) -> tuple[Column, Column]:
     return value, bad
 
 
+def with_form_numbers(df, fields, value_prefix: str, bad_prefix: str):
+    """Add ``<value_prefix><field>`` doubles and ``<bad_prefix><field>`` flags for each form field.
+
+    The same rule as :func:`form_number`, evaluated in stages (trim, then
+    clean, then parse, then judge) so that each regular expression runs once
+    per value: every stage's result is used more than once by the next, which
+    keeps Catalyst from collapsing the stages and re-evaluating them.
+    """
+    raw = {f: (F.col(f).cast("string") if f in df.columns else F.lit(None).cast("string")) for f in fields}
+    tag = {f: f"__{i}" for i, f in enumerate(fields)}
+    trimmed = df.select("*", *[F.regexp_replace(raw[f], _EDGE_BLANKS, "").alias(tag[f] + "t") for f in fields])
+    cleaned = trimmed.select(
+        *df.columns,
+        *[(raw[f].isNull() | (raw[f] == F.lit("")) | F.lower(F.col(tag[f] + "t")).isin(*NAN_WORDS)).alias(tag[f] + "m")
+          for f in fields],
+        *[F.regexp_replace(F.col(tag[f] + "t"), _DIGIT_GROUP_UNDERSCORE, "").alias(tag[f] + "c") for f in fields],
+    )
+    parsed = cleaned.select(
+        *df.columns, *[F.col(tag[f] + "m") for f in fields],
+        *[F.when(F.col(tag[f] + "c").rlike(DECIMAL_PATTERN), F.col(tag[f] + "c").try_cast("double")).alias(tag[f] + "p")
+          for f in fields],
+    )
+    judged = []
+    for f in fields:
+        p, m = F.col(tag[f] + "p"), F.col(tag[f] + "m")
+        good = p.isNotNull() & _finite(p)
+        judged += [F.when(~m & good, p).alias(value_prefix + f), (~m & ~F.coalesce(good, F.lit(False))).alias(bad_prefix + f)]
+    return parsed.select(*df.columns, *judged)
+
+
 def is_missing_token(cell: Column, tokens) -> Column:
     """True for a null cell or one of the missing-value tokens (exact text)."""
     return cell.isNull() | cell.isin(*tokens)

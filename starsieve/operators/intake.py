@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.numbers import form_number
+from starsieve.functions.numbers import with_form_numbers
 from starsieve.spec import DEFAULT_SPEC, CatalogSpec, require_columns
 
 BAD_FIELDS = "bad_fields"
@@ -32,12 +32,14 @@ def first_deliveries(raw: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, received_
     )
 
 
-def _parsed_fields(df: DataFrame, spec: CatalogSpec) -> tuple[dict[str, Column], dict[str, Column]]:
-    values, bads = {}, {}
-    for c in spec.form_numeric_fields:
-        raw = F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")
-        values[c], bads[c] = form_number(raw)
-    return values, bads
+_VALUE = "__value_"
+_BAD = "__bad_"
+
+
+def _parsed(df: DataFrame, spec: CatalogSpec) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
+    names = spec.form_numeric_fields
+    out = with_form_numbers(df, names, _VALUE, _BAD)
+    return out, {c: F.col(_VALUE + c) for c in names}, {c: F.col(_BAD + c) for c in names}
 
 
 def clean_category(df: DataFrame, column: str, default: str | None) -> Column:
@@ -49,10 +51,10 @@ def clean_category(df: DataFrame, column: str, default: str | None) -> Column:
 
 def parse_numeric_fields(df: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """Parsed doubles for every numeric form field, plus the bad fields in declared order."""
-    values, bads = _parsed_fields(df, spec)
+    parsed, values, bads = _parsed(df, spec)
     names = list(values)
     bad_list = F.filter(F.array(*[F.when(bads[c], F.lit(c)) for c in names]), lambda x: x.isNotNull())
-    return df.select(spec.candidate_key, *[values[c].alias(c) for c in names], bad_list.alias(BAD_FIELDS))
+    return parsed.select(spec.candidate_key, *[values[c].alias(c) for c in names], bad_list.alias(BAD_FIELDS))
 
 
 def clean_categories(df: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
@@ -64,12 +66,12 @@ def clean_categories(df: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFra
 
 def validated(df: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, times=("submitted_at", "received_at")) -> DataFrame:
     """Parse and clean every record; ``bad_field``/``bad_value`` name the first failure (null if none)."""
-    values, bads = _parsed_fields(df, spec)
+    parsed, values, bads = _parsed(df, spec)
     names = list(values)
     first_bad = F.coalesce(*[F.when(bads[c], F.lit(c)) for c in names]) if names else F.lit(None)
     first_raw = F.coalesce(*[F.when(bads[c], F.col(c).cast("string")) for c in names]) if names else F.lit(None)
     keep_times = [t for t in times if t in df.columns]
-    return df.select(
+    return parsed.select(
         spec.candidate_key,
         *keep_times,
         *[values[c].alias(c) for c in names],
