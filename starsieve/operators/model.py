@@ -78,7 +78,7 @@ def build_pipeline(spec: CatalogSpec = DEFAULT_SPEC, params: BoostingParams = Bo
             featuresCol="features_vec", labelCol=LABEL_COL, lossType="logistic",
             maxIter=rounds or params.rounds, stepSize=params.learning_rate, maxDepth=params.max_depth,
             minInstancesPerNode=params.min_rows_per_leaf, maxBins=params.max_bins + 1,
-            seed=params.seed, subsamplingRate=1.0, featureSubsetStrategy="all", cacheNodeIds=True,
+            seed=params.seed, subsamplingRate=1.0, featureSubsetStrategy="all", checkpointInterval=10,
         ))
     return Pipeline(stages=stages)
 

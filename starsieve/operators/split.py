@@ -15,7 +15,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_COL = "__key_hash"
@@ -132,10 +132,11 @@ def holdout_split(df: DataFrame, key_col: str, fraction: float = 0.2, seed: int
 
 
 def label_balance(tagged: DataFrame, label_col: str = "label") -> DataFrame:
-    """Rows per (is_test, label) and their share of that side of the split."""
+    """Rows per (is_test, label) and their share of that side of the split.
+
+    One partial aggregation over the rows; the shares are a window over its
+    result, which has one row per (side, label) pair.
+    """
     counts = tagged.groupBy("is_test", F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    sides = counts.groupBy("is_test").agg(F.sum("rows").alias("side_rows"))
-    return (
-        counts.join(F.broadcast(sides), "is_test")
-        .select("is_test", "label", "rows", (F.col("rows") / F.col("side_rows")).alias("share"))
-    )
+    side = Window.partitionBy("is_test")
+    return counts.select("is_test", "label", "rows", (F.col("rows") / F.sum("rows").over(side)).alias("share"))

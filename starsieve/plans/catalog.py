@@ -130,10 +130,20 @@ def _preprocessing(spark, data_dir, spec=DEFAULT_SPEC):
     return data, fit_preprocessing(data.train, spec, BoostingParams())
 
 
+def _mean_imputer(spark, data_dir, spec=DEFAULT_SPEC):
+    """Only the numeric fill values, for jobs that need nothing else."""
+    data = holdout_data(spark, data_dir, spec)
+    return data, feat.MeanImputer(inputCols=spec.numeric_features).fit(data.train)
+
+
+def _mode_imputer(spark, data_dir, spec=DEFAULT_SPEC):
+    data = holdout_data(spark, data_dir, spec)
+    return data, feat.ModeImputer(inputCols=list(spec.categorical)).fit(data.train)
+
+
 def impute_mean_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and present-value count per numeric feature."""
-    _, model = _preprocessing(spark, data_dir)
-    m = mean_model(model)
+    _, m = _mean_imputer(spark, data_dir)
     fills, present = m.fill_values, m.present_rows
     return spark.createDataFrame(
         [(c, fills[c], present[c]) for c in m.getInputCols()], "column_name string, fill_value double, present_rows bigint")
@@ -141,25 +151,23 @@ def impute_mean_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features with and without a training value; empty ones are dropped, not fatal."""
-    _, model = _preprocessing(spark, data_dir)
-    present = mean_model(model).present_rows
+    _, m = _mean_imputer(spark, data_dir)
+    present = m.present_rows
     return spark.createDataFrame(
-        [(c, present[c], present[c] > 0) for c in mean_model(model).getInputCols()],
+        [(c, present[c], present[c] > 0) for c in m.getInputCols()],
         "column_name string, present_rows bigint, kept boolean")
 
 
 def impute_mean_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows with missing numbers filled by the training means."""
     spec = DEFAULT_SPEC
-    data, model = _preprocessing(spark, data_dir, spec)
-    m = mean_model(model)
+    data, m = _mean_imputer(spark, data_dir, spec)
     return m.transform(data.rows).select(spec.name_col, "is_test", *m.kept)
 
 
 def impute_mode_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mode and its row count per categorical feature."""
-    _, model = _preprocessing(spark, data_dir)
-    m = mode_model(model)
+    _, m = _mode_imputer(spark, data_dir)
     modes, counts = m.modes_map, m.mode_rows
     return spark.createDataFrame(
         [(c, modes[c], counts[c]) for c in m.getInputCols()], "column_name string, fill_value string, value_rows bigint")
@@ -168,8 +176,8 @@ def impute_mode_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows with null categories filled by the training modes."""
     spec = DEFAULT_SPEC
-    data, model = _preprocessing(spark, data_dir, spec)
-    return mode_model(model).transform(data.rows).select(spec.name_col, "is_test", *spec.categorical)
+    data, m = _mode_imputer(spark, data_dir, spec)
+    return m.transform(data.rows).select(spec.name_col, "is_test", *spec.categorical)
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +219,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _imputed_training(spark, data_dir, spec=DEFAULT_SPEC):
-    data, model = _preprocessing(spark, data_dir, spec)
-    m = mean_model(model)
+    data, m = _mean_imputer(spark, data_dir, spec)
     return m.transform(data.train).select(*m.kept, "label"), m.kept
 
 
