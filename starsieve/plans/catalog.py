@@ -111,6 +111,30 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.missing_value_profile(catalogue_sources(spark, data_dir))
 
 
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planet names listed more than once across both catalogues.
+
+    Repeated listings weigh twice in training and, when their copies disagree,
+    feed the classifier conflicting values.  One row per repeated name: how
+    many rows carry it, in how many catalogues, how many distinct versions of
+    the row exist and how many distinct labels they give.  One partial
+    aggregation keyed by name.
+    """
+    spec = DEFAULT_SPEC
+    stacked = stacked_catalogue(spark, data_dir, spec)
+    version = F.struct(*[F.col(c) for c in spec.column_names if c != spec.name_col])
+    return (
+        stacked.groupBy(spec.name_col)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("source").alias("sources"),
+            F.count_distinct(version).alias("versions"),
+            F.count_distinct(spec.label_col).alias("labels"),
+        )
+        .where(F.col("rows") > 1)
+    )
+
+
 # ----- split ------------------------------------------------------------------
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct planet name and whether it is in the seeded 20% test set."""
