@@ -16,9 +16,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An optional sign followed by ASCII digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# Spaces and tabs around a form value.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
-
 # An underscore standing between two digits (a digit-group separator).
 _DIGIT_GROUP_UNDERSCORE = r"(?<=[0-9])_(?=[0-9])"
 
@@ -40,9 +37,9 @@ def form_number(raw: Column) -> tuple[Column, Column]:
     digits are removed; what remains must be an ASCII decimal with a finite
     value.
     """
-    trimmed = F.regexp_replace(raw, _EDGE_BLANKS, "")
+    trimmed = F.btrim(raw, F.lit(" \t"))
     is_missing = raw.isNull() | (raw == F.lit("")) | F.lower(trimmed).isin(*NAN_WORDS)
-    cleaned = F.regexp_replace(trimmed, _DIGIT_GROUP_UNDERSCORE, "")
+    cleaned = _without_digit_groups(trimmed)
     parsed = F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("double"))
     good = parsed.isNotNull() & _finite(parsed)
     bad = ~is_missing & ~F.coalesce(good, F.lit(False))
@@ -50,6 +47,11 @@ def form_number(raw: Column) -> tuple[Column, Column]:
     return value, bad
 
 
+def _without_digit_groups(text: Column) -> Column:
+    # Most values hold no underscore; skip the regular expression for them.
+    return F.when(F.instr(text, "_") > 0, F.regexp_replace(text, _DIGIT_GROUP_UNDERSCORE, "")).otherwise(text)
+
+
 def with_form_numbers(df, fields, value_prefix: str, bad_prefix: str):
     """Add ``<value_prefix><field>`` doubles and ``<bad_prefix><field>`` flags for each form field.
 
@@ -60,12 +62,12 @@ def with_form_numbers(df, fields, value_prefix: str, bad_prefix: str):
     """
     raw = {f: (F.col(f).cast("string") if f in df.columns else F.lit(None).cast("string")) for f in fields}
     tag = {f: f"__{i}" for i, f in enumerate(fields)}
-    trimmed = df.select("*", *[F.regexp_replace(raw[f], _EDGE_BLANKS, "").alias(tag[f] + "t") for f in fields])
+    trimmed = df.select("*", *[F.btrim(raw[f], F.lit(" \t")).alias(tag[f] + "t") for f in fields])
     cleaned = trimmed.select(
         *df.columns,
         *[(raw[f].isNull() | (raw[f] == F.lit("")) | F.lower(F.col(tag[f] + "t")).isin(*NAN_WORDS)).alias(tag[f] + "m")
           for f in fields],
-        *[F.regexp_replace(F.col(tag[f] + "t"), _DIGIT_GROUP_UNDERSCORE, "").alias(tag[f] + "c") for f in fields],
+        *[_without_digit_groups(F.col(tag[f] + "t")).alias(tag[f] + "c") for f in fields],
     )
     parsed = cleaned.select(
         *df.columns, *[F.col(tag[f] + "m") for f in fields],
