@@ -82,11 +82,6 @@ def with_form_numbers(df, fields, value_prefix: str, bad_prefix: str):
     return parsed.select(*df.columns, *judged)
 
 
-def is_missing_token(cell: Column, tokens) -> Column:
-    """True for a null cell or one of the missing-value tokens (exact text)."""
-    return cell.isNull() | cell.isin(*tokens)
-
-
 def typed_cell(cell: Column, type_name: str) -> tuple[Column, Column]:
     """Read CSV cell text as ``type_name``; return ``(value, misfit)``.
 

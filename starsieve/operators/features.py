@@ -29,10 +29,6 @@ ONEHOT_SUFFIX = "_onehot"
 BIN_SUFFIX = "_bin"
 
 
-def _json_param(owner, name: str, doc: str) -> Param:
-    return Param(owner, name, doc, typeConverter=TypeConverters.toString)
-
-
 def _present(df: DataFrame, cols) -> list[str]:
     have = set(df.columns)
     return [c for c in cols if c in have]

@@ -109,11 +109,16 @@ vocab AS (
         SELECT 'Star_Temperature_Type' AS column_name, Star_Temperature_Type AS category FROM mode_applied WHERE NOT is_test AND Star_Temperature_Type IS NOT NULL
     )
 ),
-vl AS (SELECT (SELECT list(category ORDER BY slot) FROM vocab WHERE column_name = 'Planet_Type') AS v0, (SELECT list(category ORDER BY slot) FROM vocab WHERE column_name = 'Planet_Temperature_Type') AS v1, (SELECT list(category ORDER BY slot) FROM vocab WHERE column_name = 'Star_Temperature_Type') AS v2),
-ml AS (SELECT (SELECT fill_value FROM modes WHERE column_name = 'Planet_Type') AS m0, (SELECT fill_value FROM modes WHERE column_name = 'Planet_Temperature_Type') AS m1, (SELECT fill_value FROM modes WHERE column_name = 'Star_Temperature_Type') AS m2)
-SELECT t.Planet_Name, t.is_test, t.label,
-       list_concat([coalesce(t.Planet_Mass, (SELECT fill_value FROM means WHERE column_name = 'Planet_Mass')), coalesce(t.Planet_Radius, (SELECT fill_value FROM means WHERE column_name = 'Planet_Radius')), coalesce(t.Planet_Period, (SELECT fill_value FROM means WHERE column_name = 'Planet_Period')), coalesce(t.Planet_Semimajor_Axis, (SELECT fill_value FROM means WHERE column_name = 'Planet_Semimajor_Axis')), coalesce(t.Planet_Gravity, (SELECT fill_value FROM means WHERE column_name = 'Planet_Gravity')), coalesce(t.Planet_Density, (SELECT fill_value FROM means WHERE column_name = 'Planet_Density')), coalesce(t.Planet_Hill_Sphere, (SELECT fill_value FROM means WHERE column_name = 'Planet_Hill_Sphere')), coalesce(t.Planet_Distance, (SELECT fill_value FROM means WHERE column_name = 'Planet_Distance')), coalesce(t.Planet_Periastron, (SELECT fill_value FROM means WHERE column_name = 'Planet_Periastron')), coalesce(t.Planet_Apastron, (SELECT fill_value FROM means WHERE column_name = 'Planet_Apastron')), coalesce(t.Planet_Flux, (SELECT fill_value FROM means WHERE column_name = 'Planet_Flux')), coalesce(t.Planet_Equilibrium_Temperature, (SELECT fill_value FROM means WHERE column_name = 'Planet_Equilibrium_Temperature')), coalesce(t.Planet_Surface_Temperature, (SELECT fill_value FROM means WHERE column_name = 'Planet_Surface_Temperature')), coalesce(t.Planet_Earth_Similarity_Index, (SELECT fill_value FROM means WHERE column_name = 'Planet_Earth_Similarity_Index')), coalesce(t.Star_Magnitude, (SELECT fill_value FROM means WHERE column_name = 'Star_Magnitude')), coalesce(t.Star_Distance, (SELECT fill_value FROM means WHERE column_name = 'Star_Distance')), coalesce(t.Star_Temperature, (SELECT fill_value FROM means WHERE column_name = 'Star_Temperature')), coalesce(t.Star_Mass, (SELECT fill_value FROM means WHERE column_name = 'Star_Mass')), coalesce(t.Star_Radius, (SELECT fill_value FROM means WHERE column_name = 'Star_Radius')), coalesce(t.Star_Luminosity, (SELECT fill_value FROM means WHERE column_name = 'Star_Luminosity')), coalesce(t.Star_Snow_Line, (SELECT fill_value FROM means WHERE column_name = 'Star_Snow_Line'))],
-           coalesce(list_transform(vl.v0, lambda x: CASE WHEN x = coalesce(t.Planet_Type, ml.m0) THEN 1.0 ELSE 0.0 END), []::DOUBLE[]),
-           coalesce(list_transform(vl.v1, lambda x: CASE WHEN x = coalesce(t.Planet_Temperature_Type, ml.m1) THEN 1.0 ELSE 0.0 END), []::DOUBLE[]),
-           coalesce(list_transform(vl.v2, lambda x: CASE WHEN x = coalesce(t.Star_Temperature_Type, ml.m2) THEN 1.0 ELSE 0.0 END), []::DOUBLE[])) AS features
-FROM tagged t, vl, ml
+filled AS (
+    SELECT t.*,
+           coalesce(t.Planet_Type, (SELECT fill_value FROM modes WHERE column_name = 'Planet_Type')) AS Planet_Type_filled,
+           coalesce(t.Planet_Temperature_Type, (SELECT fill_value FROM modes WHERE column_name = 'Planet_Temperature_Type')) AS Planet_Temperature_Type_filled,
+           coalesce(t.Star_Temperature_Type, (SELECT fill_value FROM modes WHERE column_name = 'Star_Temperature_Type')) AS Star_Temperature_Type_filled
+    FROM tagged t
+)
+SELECT Planet_Name, is_test, label,
+       list_concat([coalesce(Planet_Mass, (SELECT fill_value FROM means WHERE column_name = 'Planet_Mass')), coalesce(Planet_Radius, (SELECT fill_value FROM means WHERE column_name = 'Planet_Radius')), coalesce(Planet_Period, (SELECT fill_value FROM means WHERE column_name = 'Planet_Period')), coalesce(Planet_Semimajor_Axis, (SELECT fill_value FROM means WHERE column_name = 'Planet_Semimajor_Axis')), coalesce(Planet_Gravity, (SELECT fill_value FROM means WHERE column_name = 'Planet_Gravity')), coalesce(Planet_Density, (SELECT fill_value FROM means WHERE column_name = 'Planet_Density')), coalesce(Planet_Hill_Sphere, (SELECT fill_value FROM means WHERE column_name = 'Planet_Hill_Sphere')), coalesce(Planet_Distance, (SELECT fill_value FROM means WHERE column_name = 'Planet_Distance')), coalesce(Planet_Periastron, (SELECT fill_value FROM means WHERE column_name = 'Planet_Periastron')), coalesce(Planet_Apastron, (SELECT fill_value FROM means WHERE column_name = 'Planet_Apastron')), coalesce(Planet_Flux, (SELECT fill_value FROM means WHERE column_name = 'Planet_Flux')), coalesce(Planet_Equilibrium_Temperature, (SELECT fill_value FROM means WHERE column_name = 'Planet_Equilibrium_Temperature')), coalesce(Planet_Surface_Temperature, (SELECT fill_value FROM means WHERE column_name = 'Planet_Surface_Temperature')), coalesce(Planet_Earth_Similarity_Index, (SELECT fill_value FROM means WHERE column_name = 'Planet_Earth_Similarity_Index')), coalesce(Star_Magnitude, (SELECT fill_value FROM means WHERE column_name = 'Star_Magnitude')), coalesce(Star_Distance, (SELECT fill_value FROM means WHERE column_name = 'Star_Distance')), coalesce(Star_Temperature, (SELECT fill_value FROM means WHERE column_name = 'Star_Temperature')), coalesce(Star_Mass, (SELECT fill_value FROM means WHERE column_name = 'Star_Mass')), coalesce(Star_Radius, (SELECT fill_value FROM means WHERE column_name = 'Star_Radius')), coalesce(Star_Luminosity, (SELECT fill_value FROM means WHERE column_name = 'Star_Luminosity')), coalesce(Star_Snow_Line, (SELECT fill_value FROM means WHERE column_name = 'Star_Snow_Line'))],
+           coalesce(list_transform((SELECT list(category ORDER BY slot) FROM vocab WHERE column_name = 'Planet_Type'), lambda x: CASE WHEN x = Planet_Type_filled THEN 1.0 ELSE 0.0 END), []::DOUBLE[]),
+           coalesce(list_transform((SELECT list(category ORDER BY slot) FROM vocab WHERE column_name = 'Planet_Temperature_Type'), lambda x: CASE WHEN x = Planet_Temperature_Type_filled THEN 1.0 ELSE 0.0 END), []::DOUBLE[]),
+           coalesce(list_transform((SELECT list(category ORDER BY slot) FROM vocab WHERE column_name = 'Star_Temperature_Type'), lambda x: CASE WHEN x = Star_Temperature_Type_filled THEN 1.0 ELSE 0.0 END), []::DOUBLE[])) AS features
+FROM filled

@@ -24,3 +24,18 @@ def test_job_matches_reference_sql(spark, data_root, name):
     df = job(name)(spark, data_dir)
     cols, rows = duckdb_result(data_dir, reference_sql(name))
     assert_same_rows([tuple(r) for r in df.collect()], df.columns, cols, rows)
+
+
+# Jobs whose inputs carry the most nulls, repeated rows and repeated keys.
+ODD_JOBS = ["union_sources", "duplicate_listings", "missing_value_profile", "holdout_split", "impute_mode_fit",
+            "one_hot_vocabulary", "accept_valid_candidates", "reject_invalid_candidates", "csv_infer_types"]
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    data_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd-row tables")
+    df = job(name)(spark, data_dir)
+    cols, rows = duckdb_result(data_dir, reference_sql(name))
+    assert_same_rows([tuple(r) for r in df.collect()], df.columns, cols, rows)
