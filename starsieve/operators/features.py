@@ -22,6 +22,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsieve.functions.numbers import nan_to_null
 
@@ -397,6 +398,9 @@ class FeatureAssembler(Transformer, HasInputCols, DefaultParamsReadable, Default
             if c + ONEHOT_SUFFIX in df.columns:
                 parts.append(F.col(c + ONEHOT_SUFFIX))
         for c in self.getOrDefault(self.passthroughCols):
+            kind = df.schema[c].dataType
+            if not isinstance(kind, (T.NumericType, T.BooleanType)):
+                raise TypeError(f"passthrough column {c} must be numeric or boolean, not {kind.simpleString()}")
             checked = F.when(F.col(c).isNull(), F.raise_error(F.lit(f"null in passthrough column {c}"))) \
                 .otherwise(F.col(c).cast("double"))
             parts.append(F.array(checked))

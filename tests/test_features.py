@@ -112,3 +112,17 @@ def test_few_distinct_values_give_midpoints(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 1, 2, 4, 4, 4]], "x double")
     assert approximate_thresholds(df, ["x"], 255) == {"x": [1.5, 3.0]}
     assert quantiles.exact_thresholds(df, ["x"], 16) == {"x": [1.5, 3.0]}
+
+
+def test_passthrough_columns_must_be_numeric_and_present(spark):
+    from starsieve.operators.features import FeatureAssembler
+
+    ok = spark.createDataFrame([(1.0, True), (2.0, False)], "x double, flag boolean")
+    out = FeatureAssembler(inputCols=["x"], passthroughCols=["flag"]).transform(ok).collect()
+    assert [r["features"] for r in out] == [[1.0, 1.0], [2.0, 0.0]]
+    with pytest.raises(Exception, match="null in passthrough column flag"):
+        FeatureAssembler(inputCols=["x"], passthroughCols=["flag"]).transform(
+            spark.createDataFrame([(1.0, None)], "x double, flag boolean")).collect()
+    with pytest.raises(TypeError, match="name"):
+        FeatureAssembler(inputCols=["x"], passthroughCols=["name"]).transform(
+            spark.createDataFrame([(1.0, "a")], "x double, name string"))
