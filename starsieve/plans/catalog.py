@@ -7,8 +7,11 @@ the split's cut-off key -- a projection -- rather than joining a split table.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,10 +250,21 @@ def _imputed_training(spark, data_dir, spec=DEFAULT_SPEC):
     return m.transform(data.train).select(*m.kept, "label"), m.kept
 
 
+@contextmanager
+def _persisted(df: DataFrame):
+    """Keep ``df`` (a narrow table read by several passes) in memory or local disk while in use."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def quantile_bin_16(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 16-bin quantile thresholds per kept numeric feature of the training rows."""
     train, kept = _imputed_training(spark, data_dir)
-    th = quantiles.exact_thresholds(train, kept, 16)
+    with _persisted(train) as rows:
+        th = quantiles.exact_thresholds(rows, kept, 16)
     return spark.createDataFrame([(c, th[c], len(th[c]) + 1) for c in kept],
                                  "column_name string, thresholds array<double>, bins_used int")
 
@@ -258,7 +272,8 @@ def quantile_bin_16(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_bin_255(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (approximate) 255-bin thresholds the boosted trees split on."""
     train, kept = _imputed_training(spark, data_dir)
-    th = feat.approximate_thresholds(train, kept, 255)
+    with _persisted(train) as rows:
+        th = feat.approximate_thresholds(rows, kept, 255)
     return spark.createDataFrame([(c, th[c], len(th[c]) + 1) for c in kept],
                                  "column_name string, thresholds array<double>, bins_used int")
 
@@ -268,8 +283,11 @@ def first_split_stump(spark: SparkSession, data_dir: str) -> DataFrame:
     from starsieve.operators.stump import best_stump
 
     train, kept = _imputed_training(spark, data_dir)
-    th = quantiles.exact_thresholds(train, kept, 16)
-    return best_stump(train, kept, th)
+    with _persisted(train) as rows:
+        th = quantiles.exact_thresholds(rows, kept, 16)
+        best = best_stump(rows, kept, th)
+        found = best.collect()  # at most one row
+    return spark.createDataFrame(found, best.schema)
 
 
 # ----- reports on a stand-in prediction -------------------------------------------

@@ -49,6 +49,15 @@ def test_fit_predict_save_load_round_trip(spark, scratch):
     assert M.vocabulary_model(loaded).vocab == M.vocabulary_model(model).vocab
 
 
+def test_held_out_accuracy(spark):
+    model = M.fit_classifier(training_rows(spark, 600, seed=2), SPEC, FAST)
+    held_out = M.predict(model, training_rows(spark, 400, seed=9), keep=("label",)).collect()
+    accuracy = sum(r["prediction"] == r["label"] for r in held_out) / len(held_out)
+    positives = [r for r in held_out if r["label"] == 1]
+    recall = sum(r["prediction"] == 1 for r in positives) / len(positives)
+    assert accuracy > 0.9 and recall > 0.7
+
+
 def test_empty_numeric_feature_is_dropped_not_fatal(spark):
     train = training_rows(spark).withColumn("Planet_Mass", F.lit(None).cast("double"))
     model = M.fit_classifier(train, SPEC, FAST)
