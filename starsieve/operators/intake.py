@@ -81,19 +81,32 @@ def validated(df: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, times=("submitted
     )
 
 
+def checked_submissions(raw: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, deduplicate: bool = True) -> DataFrame:
+    """Every submission validated once, its earliest delivery kept.
+
+    Parsing runs before the keyed aggregate, map-side, so the shuffle that
+    collapses redeliveries carries parsed doubles instead of raw text.
+    """
+    checked = validated(raw, spec)
+    return first_deliveries(checked, spec) if deduplicate else checked
+
+
+def accepted_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("bad_field").isNull()).drop("bad_field", "bad_value")
+
+
+def rejected_rows(checked: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
+    return checked.where(F.col("bad_field").isNotNull()).select(spec.candidate_key, "bad_field", "bad_value", "received_at")
+
+
 def accept_valid_candidates(raw: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, deduplicate: bool = True) -> DataFrame:
     """One row per submission whose numeric fields all pass, values parsed, categories cleaned."""
-    base = first_deliveries(raw, spec) if deduplicate else raw
-    return validated(base, spec).where(F.col("bad_field").isNull()).drop("bad_field", "bad_value")
+    return accepted_rows(checked_submissions(raw, spec, deduplicate))
 
 
 def reject_invalid_candidates(raw: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, deduplicate: bool = True) -> DataFrame:
     """One row per submission with a bad number: first bad field, its raw text, earliest ``received_at``."""
-    base = first_deliveries(raw, spec) if deduplicate else raw
-    return (
-        validated(base, spec).where(F.col("bad_field").isNotNull())
-        .select(spec.candidate_key, "bad_field", "bad_value", "received_at")
-    )
+    return rejected_rows(checked_submissions(raw, spec, deduplicate), spec)
 
 
 def conform_candidates(accepted: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, keep=()) -> DataFrame:

@@ -164,7 +164,7 @@ def score_days(spark: SparkSession, model, raw: DataFrame, verdict_path: str, qu
         for w in windows[1:]:
             in_days = in_days | w
         selected = raw.where(in_days)
-    firsts = intake.first_deliveries(selected, spec)
+    firsts = intake.checked_submissions(selected, spec)
     if days is not None:
         prior = (
             raw.where(received < _utc_midnight(days[-1]))
@@ -174,11 +174,10 @@ def score_days(spark: SparkSession, model, raw: DataFrame, verdict_path: str, qu
                              "left_anti")
     firsts = firsts.persist()
     try:
-        accepted = intake.accept_valid_candidates(firsts, spec, deduplicate=False)
-        accepted = accepted.withColumn("day", utc_day("received_at", spark))
+        accepted = intake.accepted_rows(firsts).withColumn("day", utc_day("received_at", spark))
         scored = score_accepted(model, accepted, spec, keep=("day",))
         merge_partitions(scored.select(key, "day", "prediction", "verdict"), verdict_path, ["day"])
-        rejected = intake.reject_invalid_candidates(firsts, spec, deduplicate=False)
+        rejected = intake.rejected_rows(firsts, spec)
         merge_partitions(rejected.withColumn("day", utc_day("received_at", spark)), quarantine_path, ["day"])
     finally:
         firsts.unpersist()

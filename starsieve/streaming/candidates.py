@@ -13,7 +13,6 @@ before the stream starts and fixed for the run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsieve.operators import intake
@@ -49,9 +48,8 @@ def start_validation(stream: DataFrame, accepted_path: str, rejected_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = intake.validated(batch, spec).persist()
         try:
-            accepted = checked.where(F.col("bad_field").isNull()).drop("bad_field", "bad_value")
-            rejected = checked.where(F.col("bad_field").isNotNull()).select(
-                spec.candidate_key, "bad_field", "bad_value", "received_at")
+            accepted = intake.accepted_rows(checked)
+            rejected = intake.rejected_rows(checked, spec)
             _write_batch(accepted, accepted_path, batch_id)
             _write_batch(rejected, rejected_path, batch_id)
             if model is not None:
