@@ -100,11 +100,13 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
 
     ``bigint`` when every non-missing cell is sign and digits, else ``double``
     when every one is a decimal number, else ``string``; a column with no
-    present cell is ``double``.  One aggregation over ``(file, column)``.
+    present cell is ``double``.  Cells are aggregated per (file, position)
+    with a partial aggregation before any shuffle; header names are attached
+    to the aggregated rows afterwards.
     """
     headers = _headers(lines)
     cells = (
-        _join_headers(_data_lines(lines), headers)
+        _data_lines(lines)
         .select("source_file", F.posexplode(F.split("line", ",", -1)).alias("pos", "cell"))
         .where(~F.col("cell").isin(*MISSING_TOKENS))
         .groupBy("source_file", "pos")
