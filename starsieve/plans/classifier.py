@@ -190,7 +190,8 @@ def score_candidates_by_day(spark: SparkSession, data_dir: str, params: Boosting
     vpath = verdict_path or work_path(spark, "daily-verdicts")
     qpath = quarantine_path or work_path(spark, "daily-quarantine")
     score_days(spark, model, raw_candidates(spark, data_dir), vpath, qpath)
-    return read_output(spark, vpath).select("submission_id", "day", "prediction", "verdict")
+    schema = "submission_id bigint, prediction int, verdict string, day date"
+    return read_output(spark, vpath, schema).select("submission_id", "day", "prediction", "verdict")
 
 
 def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:

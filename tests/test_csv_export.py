@@ -62,3 +62,19 @@ def test_type_inference_per_file(spark):
     ], "source_file string, line_no bigint, line string")
     got = {r["column_name"]: (r["inferred_type"], r["present_cells"]) for r in csv_export.infer_csv_types(lines).collect()}
     assert got == {"a": ("bigint", 2), "b": ("double", 2), "c": ("string", 2), "d": ("double", 0)}
+
+
+def test_line_numbers_when_files_share_a_task(spark, scratch):
+    expected = set()
+    for f in range(6):
+        lines = [f"h{f}"] + [f"file {f} line {i}" if i % 5 else "" for i in range(2, 40 + f)]
+        _write(scratch, f"part{f}.csv", lines)
+        expected |= {(f"part{f}.csv", i + 1, text) for i, text in enumerate(lines)}
+    old = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = csv_export.read_csv_lines(spark, scratch)
+        got = {(r["source_file"], r["line_no"], r["line"]) for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", old)
+    assert got == expected
