@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from starsieve.functions.numbers import nan_to_null
 
 ONEHOT_SUFFIX = "_onehot"
+# Vocabularies up to this size are encoded by direct comparisons, larger ones by a map lookup.
+INLINE_CATEGORIES = 64
 BIN_SUFFIX = "_bin"
 
 
@@ -235,10 +237,23 @@ class OneHotVocabularyModel(Model, _OneHotParams, DefaultParamsReadable, Default
         return json.loads(self.getOrDefault(self.vocabulary))
 
     def encode(self, column: str):
+        """Indicator array for one column's values.
+
+        A short vocabulary compares the value with each category (code the
+        compiler inlines); a long one looks the slot up in a constant map and
+        fills the array from it, so expression size does not grow with the
+        vocabulary.
+        """
         cats = self.vocab[column]
         value = F.col(column)
-        return F.array(*[F.when(value == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)) for cat in cats]) \
-            if cats else F.array().cast("array<double>")
+        if not cats:
+            return F.array().cast("array<double>")
+        if len(cats) <= INLINE_CATEGORIES:
+            return F.array(*[F.when(value == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)) for cat in cats])
+        slots = F.create_map(*[x for i, cat in enumerate(cats) for x in (F.lit(cat), F.lit(i))])
+        slot = F.coalesce(F.try_element_at(slots, value), F.lit(-1))
+        return F.transform(F.sequence(F.lit(0), F.lit(len(cats) - 1)),
+                           lambda i: F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0)))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.select("*", *[self.encode(c).alias(c + ONEHOT_SUFFIX) for c in self.vocab])

@@ -126,3 +126,14 @@ def test_passthrough_columns_must_be_numeric_and_present(spark):
     with pytest.raises(TypeError, match="name"):
         FeatureAssembler(inputCols=["x"], passthroughCols=["name"]).transform(
             spark.createDataFrame([(1.0, "a")], "x double, name string"))
+
+
+def test_long_vocabulary_encodes_like_a_short_one(spark):
+    cats = [f"c{i:03d}" for i in range(100)]
+    train = spark.createDataFrame([(c,) for c in cats], "c string")
+    score = spark.createDataFrame([(1, "c007"), (2, "zzz"), (3, "c099")], "i int, c string")
+    rows = OneHotVocabulary(inputCols=["c"]).fit(train).transform(score).orderBy("i").collect()
+    vectors = [r["c_onehot"] for r in rows]
+    assert all(len(v) == 100 for v in vectors)
+    assert [v.index(1.0) if 1.0 in v else None for v in vectors] == [7, None, 99]
+    assert sum(vectors[1]) == 0.0
