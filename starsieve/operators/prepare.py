@@ -114,9 +114,10 @@ def assert_trainable_labels(df: DataFrame, label_col: str = LABEL_COL, valid=(0,
     """Refuse to train unless every label is valid and at least two classes occur.
 
     Runs one small aggregation (one row per distinct label value) and returns
-    the counts by label.
+    the counts by label.  At most a few rows reach the driver: any value
+    beyond the valid ones already fails the check.
     """
-    counts = {r["label"]: r["rows"] for r in label_counts(df, label_col, valid).collect()}
+    counts = {r["label"]: r["rows"] for r in label_counts(df, label_col, valid).limit(len(valid) + 8).collect()}
     invalid = {k: v for k, v in counts.items() if k not in valid}
     if invalid:
         raise ValueError(f"labels outside {set(valid)} (null included): {invalid}")

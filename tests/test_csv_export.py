@@ -67,7 +67,8 @@ def test_type_inference_per_file(spark):
 def test_line_numbers_when_files_share_a_task(spark, scratch):
     expected = set()
     for f in range(6):
-        lines = [f"h{f}"] + [f"file {f} line {i}" if i % 5 else "" for i in range(2, 40 + f)]
+        # Empty lines inside the file count; a text file cannot end on an empty line.
+        lines = [f"h{f}"] + [f"file {f} line {i}" if i % 5 else "" for i in range(2, 40 + f)] + ["last"]
         _write(scratch, f"part{f}.csv", lines)
         expected |= {(f"part{f}.csv", i + 1, text) for i, text in enumerate(lines)}
     old = spark.conf.get("spark.sql.files.openCostInBytes")
