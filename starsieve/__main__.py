@@ -21,11 +21,14 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir", help="folder holding the catalogue and candidate tables")
     parser.add_argument("-test", action="store_true", help="evaluate on a 20%% holdout instead of scoring candidates")
     parser.add_argument("-report", action="store_true", help="with -test, return the classification report")
+    parser.add_argument("--early-stopping", action="store_true",
+                        help="hold back 10%% for validation and stop early above 10,000 training rows")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--output", help="also write the result to this Parquet folder")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = evaluate_holdout(spark, args.data_dir, test=args.test, report=args.report)
+    result = evaluate_holdout(spark, args.data_dir, test=args.test, report=args.report,
+                              early_stopping="auto" if args.early_stopping else False)
     if args.output:
         write_table(result, args.output)
     result.show(50, truncate=False)

@@ -33,17 +33,29 @@ from starsieve.spec import DEFAULT_SPEC, CatalogSpec
 
 
 # ----- holdout evaluation ------------------------------------------------------
+def _fit(train: DataFrame, spec: CatalogSpec, params: BoostingParams, early_stopping):
+    """A fixed number of rounds, or size-triggered early stopping when asked for."""
+    if early_stopping:
+        return fit_early(train, spec, params, enabled=early_stopping).model
+    return fit_pipeline(train, spec, params)
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
-                        spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
-    """Fit on the training rows and predict every test row (name, label, prediction, probability)."""
+                        spec: CatalogSpec = DEFAULT_SPEC, early_stopping: bool | str = False) -> DataFrame:
+    """Fit on the training rows and predict every test row (name, label, prediction, probability).
+
+    ``early_stopping`` is off by default (all rounds are fitted); ``"auto"``
+    holds back a validation share above 10,000 training rows.
+    """
     data = holdout_data(spark, data_dir, spec)
-    model = fit_pipeline(data.train, spec, params)
+    model = _fit(data.train, spec, params, early_stopping)
     return predict(model, data.test, keep=(spec.name_col, "label")).select(
         spec.name_col, "label", "prediction", "probability")
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, test: bool = True, report: bool = True,
-                     params: BoostingParams = BoostingParams(), output_path: str | None = None) -> DataFrame:
+                     params: BoostingParams = BoostingParams(), output_path: str | None = None,
+                     early_stopping: bool | str = False) -> DataFrame:
     """The command-line entry point's work.
 
     With ``test`` the classifier is fitted on the training rows and the test
@@ -52,8 +64,8 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, test: bool = True, repo
     classified (see :func:`classify_candidates`).
     """
     if not test:
-        return classify_candidates(spark, data_dir, params=params)
-    preds = holdout_predictions(spark, data_dir, params)
+        return classify_candidates(spark, data_dir, params=params, early_stopping=early_stopping)
+    preds = holdout_predictions(spark, data_dir, params, early_stopping=early_stopping)
     path = output_path or work_path(spark, "holdout-predictions")
     write_table(preds, path)
     scored = read_output(spark, path)
@@ -92,9 +104,9 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str, params: Boosting
 
 # ----- candidates ---------------------------------------------------------------
 def fit_on_catalogue(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
-                     spec: CatalogSpec = DEFAULT_SPEC):
+                     spec: CatalogSpec = DEFAULT_SPEC, early_stopping: bool | str = False):
     """The model fitted once on every labelled row (no holdout)."""
-    return fit_pipeline(prepared(spark, data_dir, spec), spec, params)
+    return _fit(prepared(spark, data_dir, spec), spec, params, early_stopping)
 
 
 def score_accepted(model, accepted: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, keep=()) -> DataFrame:
@@ -105,11 +117,12 @@ def score_accepted(model, accepted: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
 
 
 def classify_candidates(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
-                        verdict_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+                        verdict_path: str | None = None, quarantine_path: str | None = None,
+                        early_stopping: bool | str = False) -> DataFrame:
     """Fit once on the catalogue, quarantine bad submissions, write one verdict per accepted one."""
     raw = raw_candidates(spark, data_dir)
     write_table(intake.reject_invalid_candidates(raw), quarantine_path or work_path(spark, "quarantine"))
-    model = fit_on_catalogue(spark, data_dir, params)
+    model = fit_on_catalogue(spark, data_dir, params, early_stopping=early_stopping)
     path = verdict_path or work_path(spark, "verdicts")
     write_table(score_accepted(model, intake.accept_valid_candidates(raw)), path)
     return read_output(spark, path)
