@@ -34,6 +34,7 @@ from starsieve.operators.features import (
 )
 from starsieve.operators.prepare import LABEL_COL, assert_trainable_labels
 from starsieve.operators.split import find_cutoff, test_size
+from starsieve.session import ensure_checkpoint_dir
 from starsieve.spec import DEFAULT_SPEC, CatalogSpec
 
 # Size above which early stopping holds back a validation share (when "auto").
@@ -214,6 +215,7 @@ def fit_with_early_stopping(train: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
     active = (n > EARLY_STOPPING_MIN_ROWS) if enabled == "auto" else bool(enabled)
     if not active:
         return EarlyStoppedFit(fit_classifier(train, spec, params), n, 0, params.rounds)
+    ensure_checkpoint_dir(train.sparkSession)
     stable = data.withColumn(row_id_col, F.monotonically_increasing_id()).checkpoint(eager=True)
     m = test_size(n, params.validation_fraction)
     cutoff = find_cutoff(stable.select(row_id_col), row_id_col, params.seed, m, n_keys=n)
