@@ -3,8 +3,9 @@
 Raw records carry every field as text.  Numbers follow the form's number rule
 (:func:`starsieve.functions.numbers.form_number`), categories the form's
 defaults; a record with any bad number is quarantined with its first bad field.
-Redeliveries of a submission are collapsed by a keyed aggregate whose partial
-(map-side) step merges copies before the shuffle, so a submission delivered a
+Fields are parsed map-side first; redeliveries of a submission are then
+collapsed by a keyed aggregate whose partial step merges copies before the
+shuffle, so the shuffle carries typed values and a submission delivered a
 million times costs one row per task.
 """
 
