@@ -110,6 +110,32 @@ def reject_invalid_candidates(raw: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
     return rejected_rows(checked_submissions(raw, spec, deduplicate), spec)
 
 
+def form_field_profile(raw: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per numeric form field: submissions leaving it missing, with a bad value, or with a number.
+
+    Counted once per submission (earliest delivery), every bad field counted,
+    not only the first.  One partial aggregation, unpivoted afterwards.
+    """
+    base = first_deliveries(raw, spec)
+    parsed, values, bads = _parsed(base, spec)
+    names = list(values)
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for i, c in enumerate(names):
+        aggs += [F.count_if(bads[c]).alias(f"__b{i}"), F.count(values[c]).alias(f"__v{i}")]
+    counts = parsed.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col("__n").alias("submissions"), F.col(f"__b{i}").alias("bad"),
+                 F.col(f"__v{i}").alias("parsed"))
+        for i, c in enumerate(names)
+    ])
+    return counts.select(F.inline(rows)).select(
+        "field", "submissions",
+        (F.col("submissions") - F.col("bad") - F.col("parsed")).alias("missing"),
+        "bad", "parsed",
+        F.coalesce(F.try_divide(F.col("bad").cast("double"), F.col("submissions")), F.lit(0.0)).alias("bad_share"),
+    )
+
+
 def conform_candidates(accepted: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, keep=()) -> DataFrame:
     """The full form record shape: key, then every form field in declared order.
 

@@ -59,6 +59,11 @@ def candidate_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return intake.rejection_summary(intake.reject_invalid_candidates(raw), raw)
 
 
+def form_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric form field, how many submissions leave it missing, fill it badly or give a number."""
+    return intake.form_field_profile(raw_candidates(spark, data_dir))
+
+
 def stand_in_verdicts(accepted: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     pred = stand_in_prediction(F.col("Planet_Temperature_Type"), F.col("Planet_Flux"))
     return accepted.select(spec.candidate_key, pred.alias("prediction"),
