@@ -198,12 +198,21 @@ def score_days(spark: SparkSession, model, raw: DataFrame, verdict_path: str, qu
 
 def score_candidates_by_day(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
                             verdict_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
-    """Score every received day into a verdict table keyed by submission_id."""
+    """Score every received day into a verdict table keyed by submission_id.
+
+    The model is fitted once.  Every day is scored (one job over all days),
+    then the first and the last day are run again on their own, as a daily
+    schedule's reruns would be; the merged table is returned.
+    """
     model = fit_on_catalogue(spark, data_dir, params)
     vpath = verdict_path or work_path(spark, "daily-verdicts")
     qpath = quarantine_path or work_path(spark, "daily-quarantine")
-    score_days(spark, model, raw_candidates(spark, data_dir), vpath, qpath)
+    raw = raw_candidates(spark, data_dir)
+    score_days(spark, model, raw, vpath, qpath)
     schema = "submission_id bigint, prediction int, verdict string, day date"
+    span = read_output(spark, vpath, schema).agg(F.min("day").alias("first"), F.max("day").alias("last")).collect()[0]
+    for day in {span["first"], span["last"]} - {None}:
+        score_days(spark, model, raw, vpath, qpath, days=[day])
     return read_output(spark, vpath, schema).select("submission_id", "day", "prediction", "verdict")
 
 
