@@ -28,7 +28,7 @@ from starsieve.functions.numbers import nan_to_null
 
 ONEHOT_SUFFIX = "_onehot"
 # Vocabularies up to this size are encoded by direct comparisons, larger ones by a map lookup.
-INLINE_CATEGORIES = 64
+INLINE_CATEGORIES = 16
 BIN_SUFFIX = "_bin"
 
 
