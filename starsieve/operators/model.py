@@ -153,18 +153,55 @@ def with_verdict(scored: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFra
     return scored.withColumn("verdict", verdict(F.col("prediction"), spec.positive_verdict, spec.negative_verdict))
 
 
-def log_loss_by_round(model: PipelineModel, df: DataFrame) -> list[float]:
-    """Mean log-loss on ``df`` after each boosting round, one distributed pass.
+def _prepared_for_trees(model: PipelineModel, df: DataFrame) -> DataFrame:
+    prepared = df
+    for s in model.stages[:-1]:
+        prepared = s.transform(prepared)
+    return prepared
+
+
+def mllib_loss_by_round(model: PipelineModel, df: DataFrame) -> list[float]:
+    """Mean log-loss after each round from MLlib's own per-round evaluation (unclipped).
 
     MLlib reports its logistic loss as ``2 * log(1 + exp(-2 y F))``, twice the
     usual log-loss of the probability ``sigmoid(2F)``; it is halved here.
     """
-    prepared = df
-    for s in model.stages[:-1]:
-        prepared = s.transform(prepared)
+    prepared = _prepared_for_trees(model, df).withColumn(LABEL_COL, F.col(LABEL_COL).cast("double"))
+    return [float(x) / 2.0 for x in trees(model).evaluateEachIteration(prepared)]
+
+
+def log_loss_by_round(model: PipelineModel, df: DataFrame, eps: float = 1e-15) -> list[float]:
+    """Mean log-loss on ``df`` after each boosting round, probabilities clipped to ``[eps, 1 - eps]``.
+
+    Each tree's prediction is added as a column (JVM-side), the running
+    margins give every round's class-1 probability ``sigmoid(2F)`` per row, and
+    one aggregation averages the clipped losses per round.
+    """
     gbt = trees(model)
-    losses = gbt.evaluateEachIteration(prepared.withColumn(LABEL_COL, F.col(LABEL_COL).cast("double")))
-    return [float(x) / 2.0 for x in losses]
+    scored = _prepared_for_trees(model, df)
+    names = []
+    for i, tree in enumerate(gbt.trees):
+        name = f"__tree{i}"
+        scored = tree.copy().setFeaturesCol(gbt.getFeaturesCol()).setPredictionCol(name).transform(scored)
+        names.append(name)
+    steps = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, gbt.treeWeights)])
+    running = F.transform(
+        F.sequence(F.lit(1), F.lit(len(names))),
+        lambda r: F.aggregate(F.slice(steps, 1, r), F.lit(0.0), lambda acc, x: acc + x),
+    )
+    y = F.col(LABEL_COL).cast("double")
+    losses = F.transform(running, lambda m: _clipped_loss(y, m, eps))
+    per_round = (
+        scored.select(F.posexplode(losses).alias("round", "loss"))
+        .groupBy("round").agg(F.avg("loss").alias("loss"))
+        .collect()
+    )
+    return [r["loss"] for r in sorted(per_round, key=lambda r: r["round"])]
+
+
+def _clipped_loss(y, margin, eps):
+    p = F.least(F.greatest(F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin)), F.lit(eps)), F.lit(1.0 - eps))
+    return -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
 
 
 @dataclass(frozen=True)

@@ -87,3 +87,13 @@ def test_early_stopping_holds_back_an_exact_share(spark, monkeypatch):
     fitted = M.fit_with_early_stopping(training_rows(spark, 300), SPEC, FAST)
     assert (fitted.training_rows, fitted.validation_rows) == (300, 30)
     assert 1 <= fitted.rounds_fitted <= 5
+
+
+def test_clipped_loss_matches_the_trees_own_evaluation(spark):
+    train = training_rows(spark)
+    model = M.fit_classifier(train, SPEC, FAST)
+    held_out = training_rows(spark, 200, seed=4)
+    ours = M.log_loss_by_round(model, held_out)
+    theirs = M.mllib_loss_by_round(model, held_out)
+    assert len(ours) == len(theirs) == 5
+    assert all(abs(a - b) < 1e-9 for a, b in zip(ours, theirs))
