@@ -36,7 +36,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marked = with_membership(prints, F.col("text_sha256"), repeated, blocks, "_repeated")
     single = marked.where("NOT _repeated").select("_id", "text_sha256", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     several = marked.where("_repeated")
-    groups = several.groupBy("text_sha256").agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written, so that both sides of the join are plain shuffles and adaptive execution can split a large group.
+    groups = written(several.groupBy("text_sha256").agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
     grouped = several.join(groups, "text_sha256").select("_id", "text_sha256", "keep_id", "group_size")
     return single.unionByName(grouped).select(
         F.col("_id").alias(id_col), "keep_id", "group_size", F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

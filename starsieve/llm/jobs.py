@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsieve.llm.decontamination import benchmark_overlap, with_hit_words
 from starsieve.llm.exact_duplicates import exact_duplicates
 from starsieve.llm.near_duplicates import near_duplicates
+from starsieve.llm.packing import packed_documents
 from starsieve.session import read_table
 
 
@@ -27,3 +28,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hit_words(found).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), "contaminated")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packed_documents(read_table(spark, data_dir, "documents"))

@@ -166,12 +166,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     worded = sketches.where("n > 0 AND id IS NOT NULL")
     same = ["content", "content2"]
-    repeated = worded.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Groups are written before they are joined, so that adaptive execution can split the rows of a large one.
+    repeated = written(worded.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "repeated")
     copies = written(worded.select("id", *same).join(repeated, same).where("id <> first").select("id", "first").distinct(), "copies")
 
     texts = worded.join(copies, "id", "left_anti")
     bucketed = texts.select(F.explode("buckets").alias("bucket"), F.struct("id", "n").alias("text"))
-    ends = bucketed.groupBy("bucket").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low.id < high.id")
+    ends = written(bucketed.groupBy("bucket").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low.id < high.id"), "buckets")
     met = bucketed.join(ends, "bucket").select("text", F.explode(F.array("low", "high")).alias("other"))
     pairs = written(
         met.where(F.col("text.id") != F.col("other.id"))
