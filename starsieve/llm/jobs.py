@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.decontamination import benchmark_overlap, with_hit_words
 from starsieve.llm.exact_duplicates import exact_duplicates
+from starsieve.llm.language_id import fold, identify_languages, language_profiles
 from starsieve.llm.near_duplicates import near_duplicates
 from starsieve.llm.packing import packed_documents
+from starsieve.llm.personal_data import find_personal_data
+from starsieve.llm.secret_scan import find_secrets
+from starsieve.llm.spans import base_spans, count_kind, listed
+from starsieve.llm.toxicity import learn_lexicon, score_toxicity
 from starsieve.session import read_table
 
 
@@ -33,3 +38,32 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packed_documents(read_table(spark, data_dir, "documents"))
+
+
+def score_documents_for_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out to judge the scores by."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    return score_toxicity(docs, learn_lexicon(docs, labels)).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of the documents is held out from the profiles."""
+    docs = read_table(spark, data_dir, "documents")
+    profiles = language_profiles(docs.where(fold("doc_id", 3) != 1))
+    return identify_languages(docs, profiles).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts per known format, and all spans."""
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *[count_kind("spans", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(base_spans("spans")), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per strict format, and all spans."""
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *[count_kind("spans", kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(base_spans("spans")), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -26,12 +26,12 @@ from starsieve.llm.words import text_slices
 
 SEQUENCE = 2048
 GROUP_ROWS = 2_000  # about as many pieces of one length are numbered together
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 # White space around a space on both sides: only there may a token span the space.
 _INNER_SPACE = re.compile(r"\s \s")
 
 
-class TokenBytes(dict):
+class TokenBytes:
     """Token ids of texts as little-endian 32-bit integers, remembered word by word.
 
     In byte-level vocabularies a word takes the space before it along and no
@@ -39,29 +39,37 @@ class TokenBytes(dict):
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.after_space = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        self.known: dict[str, bytes] = {}  # ids of a word with a space before it
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words many at a time; each one's ids begin at a token that begins with a space."""
+        runs = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        for run, ids in zip(runs, self._encode([" " + " ".join(run) for run in runs])):
+            starts = np.flatnonzero(self.after_space[ids])
+            if len(starts) != len(run):
+                self.known.update(zip(run, (x.tobytes() for x in self._encode([" " + w for w in run]))))
+                continue
+            data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+            self.known.update(zip(run, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
 
     def of(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for text in texts:
-            if _INNER_SPACE.search(text):
-                split.append(None)
-            else:
-                first, *rest = text.split(" ")
-                split.append([first, *map(" ".__add__, rest)])
-        new = list({w for words in split if words for w in words if w not in self})
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list({w for words in split if words for w in words})
-        self.update(zip(new, self._encode(new)))
-        whole = iter(self._encode([t for t, words in zip(texts, split) if words is None]))
-        return [next(whole) if words is None else b"".join(map(self.__getitem__, words)) for words in split]
+        split = [[text] if _INNER_SPACE.search(text) else text.split(" ") for text in texts]
+        heads = self._encode([words.pop(0) for words in split])
+        words = set().union(*split)
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        self._learn(list(words - self.known.keys()))
+        return [head.tobytes() + b"".join(map(self.known.__getitem__, rest)) for head, rest in zip(heads, split)]
 
 
 def _piece_maker(tokenizer, sequence: int, end_id: int, keep_ids: bool):
