@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from starsieve.llm.decontamination import benchmark_overlap, with_hit_words
 from starsieve.llm.exact_duplicates import exact_duplicates
 from starsieve.llm.language_id import fold, identify_languages, language_profiles
+from starsieve.llm.license_scan import license_notices
 from starsieve.llm.near_duplicates import near_duplicates
 from starsieve.llm.packing import packed_documents
 from starsieve.llm.personal_data import find_personal_data
 from starsieve.llm.secret_scan import find_secrets
 from starsieve.llm.spans import base_spans, count_kind, listed
 from starsieve.llm.toxicity import learn_lexicon, score_toxicity
+from starsieve.llm.warc import archived
 from starsieve.session import read_table
 
 
@@ -67,3 +69,21 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id", *[count_kind("spans", kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         F.sha2(listed(base_spans("spans")), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def find_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document, with the labels of the licences they name."""
+    found = license_notices(read_table(spark, data_dir, "documents"))
+    labels = lambda spans: F.transform(spans, lambda s: s["label"])
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    starts = F.transform("phrases", lambda s: s["start"].cast("long"))
+    share = F.array_max(F.transform(F.concat("phrases", "notices"), lambda s: s["share"]))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(labels("phrases")).alias("base_labels"),
+        joined(labels(F.concat("phrases", "notices"))).alias("labels"), F.coalesce(share, F.lit(0.0)).alias("score"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC record tells after a round trip through normalised archives."""
+    return archived(read_table(spark, data_dir, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

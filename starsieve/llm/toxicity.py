@@ -176,3 +176,14 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", te
                     [part.column("_id"), pa.array([lexicon.score(t) for t in part.column("_text").to_pylist()], pa.float64())], ["_id", "score"])
 
     return source.mapInArrow(scores, f"_id {kind}, score double").withColumnRenamed("_id", id_col)
+
+
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+
+    def keep(batches):
+        for batch in batches:
+            for part in text_slices(batch, text_col):
+                yield part.filter(pa.array([lexicon.score(t) < threshold for t in part.column(text_col).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
