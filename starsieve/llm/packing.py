@@ -11,6 +11,7 @@ for any number of documents.  Pieces take their places by number, in parallel.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -72,9 +73,15 @@ class TokenBytes:
         return [head.tobytes() + b"".join(map(self.known.__getitem__, rest)) for head, rest in zip(heads, split)]
 
 
+@functools.cache
+def _token_bytes(tokenizer_json: str) -> TokenBytes:
+    """One per worker process, so that what it has learned serves the next task too."""
+    return TokenBytes(tokenizer_json)
+
+
 def _piece_maker(tokenizer, sequence: int, end_id: int, keep_ids: bool):
     def pieces(batches):
-        tokens = TokenBytes(tokenizer.value)
+        tokens = _token_bytes(tokenizer.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_slices(batch, "_text"):
