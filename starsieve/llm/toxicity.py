@@ -129,7 +129,9 @@ def _text_counts(texts: list[str | None], entries) -> Counter:
 
 def _candidates(toxic: list[str | None], clean: list[str | None]) -> list[str]:
     """Words and stems that are surely more frequent in toxic texts; of those that begin alike only the surest."""
-    every = functools.cache(lambda word: (word, *(word[:n] + "*" for n in range(STEM, len(word)))))
+    def every(word: str) -> tuple[str, ...]:
+        return word, *(word[:n] + "*" for n in range(STEM, len(word)))
+
     among_toxic = {w: n for w, n in _text_counts(toxic, every).items() if n >= 3}
     among_clean = _text_counts(clean, functools.cache(lambda word: tuple(w for w in every(word) if w in among_toxic)))
     sure = {}
