@@ -27,7 +27,7 @@ from starsieve.llm.words import text_slices
 
 SEQUENCE = 2048
 GROUP_ROWS = 2_000  # about as many pieces of one length are numbered together
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 # White space around a space on both sides: only there may a token span the space.
 _INNER_SPACE = re.compile(r"\s \s")
 
@@ -68,7 +68,7 @@ class TokenBytes:
         heads = self._encode([words.pop(0) for words in split])
         words = set().union(*split)
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         self._learn(list(words - self.known.keys()))
         return [head.tobytes() + b"".join(map(self.known.__getitem__, rest)) for head, rest in zip(heads, split)]
 

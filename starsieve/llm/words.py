@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 1 << 21  # bytes hashed at a time: bounds the memory for a text of any length
-SLICE = 1 << 22  # bytes of text that a batch is cut into
+BLOCK = 1 << 19  # bytes hashed at a time: bounds the memory for a text of any length
+SLICE = 1 << 21  # bytes of text that a batch is cut into
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
