@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ASCII decimal: optional sign; digits with optional point and fraction, or
-# point and digits; optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# point and digits; optional exponent.  \z ends the text; $ would also match before a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An optional sign followed by ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # An underscore standing between two digits (a digit-group separator).
 _DIGIT_GROUP_UNDERSCORE = r"(?<=[0-9])_(?=[0-9])"

@@ -8,6 +8,8 @@ to each Parquet scan; the only actions are the small label checks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,7 +157,9 @@ def missing_value_profile(frames: dict[str, DataFrame], spec: CatalogSpec = DEFA
             aggs.append(F.count_if(F.isnan(F.col(c))).alias(f"__x{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"__x{i}"))
-    per_source = stacked.groupBy(SOURCE_COL).agg(*aggs)
+    # One aggregate per source without grouping, so that an empty source has its rows too.
+    per_source = reduce(DataFrame.unionByName, [
+        stacked.where(F.col(SOURCE_COL) == name).agg(*aggs).withColumn(SOURCE_COL, F.lit(name)) for name in frames])
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_rows"), F.col(f"__x{i}").alias("nan_rows"))
         for i, c in enumerate(columns)

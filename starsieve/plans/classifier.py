@@ -128,12 +128,21 @@ def classify_candidates(spark: SparkSession, data_dir: str, params: BoostingPara
     return read_output(spark, path)
 
 
+def saved_model(spark: SparkSession, data_dir: str, path: str, params: BoostingParams = BoostingParams()):
+    """The model saved at ``path``; where there is none yet, fit one on the catalogue and save it."""
+    try:
+        return load_model(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Input path does not exist" not in str(err):
+            raise
+    save_model(fit_on_catalogue(spark, data_dir, params), path)
+    return load_model(path)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
                            model_path: str | None = None, verdict_path: str | None = None) -> DataFrame:
-    """Fit and save the model, then score accepted candidates with the loaded copy."""
-    path = model_path or work_path(spark, "model")
-    save_model(fit_on_catalogue(spark, data_dir, params), path)
-    loaded = load_model(path)
+    """Score accepted candidates with the model saved at ``model_path``; the first run fits and saves it."""
+    loaded = saved_model(spark, data_dir, model_path or work_path(spark, "model"), params)
     out = verdict_path or work_path(spark, "saved-model-verdicts")
     write_table(score_accepted(loaded, intake.accept_valid_candidates(raw_candidates(spark, data_dir))), out)
     return read_output(spark, out)

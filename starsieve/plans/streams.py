@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.plans.candidates import CANDIDATE_TABLE
-from starsieve.plans.classifier import fit_on_catalogue
-from starsieve.session import read_table, work_path
+from starsieve.plans.classifier import saved_model
+from starsieve.session import read_table, table_path, work_path
 from starsieve.spec import DEFAULT_SPEC
 from starsieve.streaming.candidates import candidate_stream, read_sink, start_validation
 
@@ -19,9 +19,12 @@ VERDICT_SCHEMA = "submission_id bigint, prediction int, verdict string"
 
 
 def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
-    schema = read_table(spark, data_dir, CANDIDATE_TABLE).schema
-    return candidate_stream(spark, data_dir, schema, file_glob=f"{CANDIDATE_TABLE}.parquet",
-                            max_files_per_trigger=max_files_per_trigger)
+    """The candidate table as a stream, whether it is a folder of part files or a single file."""
+    table = read_table(spark, data_dir, CANDIDATE_TABLE)
+    file_name = table_path("", CANDIDATE_TABLE).lstrip("/")
+    single = any(f.rpartition("/")[2] == file_name for f in table.inputFiles())
+    return candidate_stream(spark, data_dir if single else table_path(data_dir, CANDIDATE_TABLE), table.schema,
+                            file_glob=file_name if single else None, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_validate_candidates(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -33,9 +36,12 @@ def stream_validate_candidates(spark: SparkSession, data_dir: str, output_root:
 
 
 def stream_classify_candidates(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Score candidates as a stream with a model fitted before it starts; return the verdict sink."""
+    """Score candidates as a stream with a model fitted before it first starts; return the verdict sink.
+
+    The model is saved under ``output_root``, so a restarted stream goes on with it.
+    """
     root = output_root or work_path(spark, "stream-classify")
-    model = fit_on_catalogue(spark, data_dir)
+    model = saved_model(spark, data_dir, f"{root}/model")
     query = start_validation(_stream(spark, data_dir), f"{root}/accepted", f"{root}/rejected", f"{root}/checkpoint",
                              model=model, verdict_path=f"{root}/verdicts")
     query.awaitTermination()
