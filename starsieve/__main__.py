@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 
+from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED
 from starsieve.plans.classifier import evaluate_holdout
 from starsieve.session import build_session
 from starsieve.sources.sinks import write_table
@@ -22,13 +23,15 @@ def main(argv=None) -> None:
     parser.add_argument("-test", action="store_true", help="evaluate on a 20%% holdout instead of scoring candidates")
     parser.add_argument("-report", action="store_true", help="with -test, return the classification report")
     parser.add_argument("--early-stopping", action="store_true",
-                        help="hold back 10%% for validation and stop early above 10,000 training rows")
+                        help="hold back 10%% for validation and stop once the validation loss no longer falls")
+    parser.add_argument("--test-share", type=float, default=HOLDOUT_FRACTION, help="with -test, share of the planets to hold out")
+    parser.add_argument("--seed", type=int, default=HOLDOUT_SEED, help="with -test, chooses which planets are held out")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--output", help="also write the result to this Parquet folder")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = evaluate_holdout(spark, args.data_dir, test=args.test, report=args.report,
-                              early_stopping="auto" if args.early_stopping else False)
+                              early_stopping=args.early_stopping, test_share=args.test_share, seed=args.seed)
     if args.output:
         write_table(result, args.output)
     result.show(50, truncate=False)

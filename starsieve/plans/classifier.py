@@ -26,7 +26,7 @@ from starsieve.operators.model import (
     with_verdict,
 )
 from starsieve.plans.candidates import raw_candidates
-from starsieve.plans.catalog import holdout_data, prepared
+from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED, holdout_data, prepared
 from starsieve.session import work_path
 from starsieve.sources.sinks import merge_partitions, read_table as read_output, write_table
 from starsieve.spec import DEFAULT_SPEC, CatalogSpec
@@ -41,13 +41,14 @@ def _fit(train: DataFrame, spec: CatalogSpec, params: BoostingParams, early_stop
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
-                        spec: CatalogSpec = DEFAULT_SPEC, early_stopping: bool | str = False) -> DataFrame:
+                        spec: CatalogSpec = DEFAULT_SPEC, early_stopping: bool = False,
+                        test_share: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> DataFrame:
     """Fit on the training rows and predict every test row (name, label, prediction, probability).
 
-    ``early_stopping`` is off by default (all rounds are fitted); ``"auto"``
-    holds back a validation share above 10,000 training rows.
+    ``test_share`` of the names are held out, chosen by ``seed``.
+    ``early_stopping`` is off by default (all rounds are fitted).
     """
-    data = holdout_data(spark, data_dir, spec)
+    data = holdout_data(spark, data_dir, spec, test_share, seed)
     model = _fit(data.train, spec, params, early_stopping)
     return predict(model, data.test, keep=(spec.name_col, "label")).select(
         spec.name_col, "label", "prediction", "probability")
@@ -55,7 +56,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str, params: BoostingPara
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, test: bool = True, report: bool = True,
                      params: BoostingParams = BoostingParams(), output_path: str | None = None,
-                     early_stopping: bool | str = False) -> DataFrame:
+                     early_stopping: bool = False, test_share: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> DataFrame:
     """The command-line entry point's work.
 
     With ``test`` the classifier is fitted on the training rows and the test
@@ -65,7 +66,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, test: bool = True, repo
     """
     if not test:
         return classify_candidates(spark, data_dir, params=params, early_stopping=early_stopping)
-    preds = holdout_predictions(spark, data_dir, params, early_stopping=early_stopping)
+    preds = holdout_predictions(spark, data_dir, params, early_stopping=early_stopping, test_share=test_share, seed=seed)
     path = output_path or work_path(spark, "holdout-predictions")
     write_table(preds, path)
     scored = read_output(spark, path)
@@ -104,7 +105,7 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str, params: Boosting
 
 # ----- candidates ---------------------------------------------------------------
 def fit_on_catalogue(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
-                     spec: CatalogSpec = DEFAULT_SPEC, early_stopping: bool | str = False):
+                     spec: CatalogSpec = DEFAULT_SPEC, early_stopping: bool = False):
     """The model fitted once on every labelled row (no holdout)."""
     return _fit(prepared(spark, data_dir, spec), spec, params, early_stopping)
 
@@ -118,7 +119,7 @@ def score_accepted(model, accepted: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
 
 def classify_candidates(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
                         verdict_path: str | None = None, quarantine_path: str | None = None,
-                        early_stopping: bool | str = False) -> DataFrame:
+                        early_stopping: bool = False) -> DataFrame:
     """Fit once on the catalogue, quarantine bad submissions, write one verdict per accepted one."""
     raw = raw_candidates(spark, data_dir)
     write_table(intake.reject_invalid_candidates(raw), quarantine_path or work_path(spark, "quarantine"))
