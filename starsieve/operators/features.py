@@ -20,11 +20,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions.numbers import nan_to_null
+from starsieve.session import work_path
+from starsieve.sources.sinks import read_table, write_table
 
 ONEHOT_SUFFIX = "_onehot"
 # Vocabularies up to this size are encoded by direct comparisons, larger ones by a map lookup.
@@ -189,8 +191,27 @@ class ModeImputerModel(Model, _ModeImputerParams, DefaultParamsReadable, Default
 class _OneHotParams(HasInputCols):
     vocabulary = Param(Params._dummy(), "vocabulary", "JSON map column -> categories in slot order",
                        typeConverter=TypeConverters.toString)
-    maxCategories = Param(Params._dummy(), "maxCategories", "largest vocabulary allowed per column",
-                          typeConverter=TypeConverters.toInt)
+
+
+def category_slots(df: DataFrame, cols) -> DataFrame:
+    """Every category of ``cols`` with its slot: (column_name, category, slot).
+
+    Slots number a column's categories from 0 in UTF-8 byte order.  The
+    categories are sorted by range over many tasks, and each task's first slot
+    is the number of categories in the ranges before, so no task holds a whole
+    column's vocabulary.
+    """
+    values = long_values(df, cols).where(F.col("value").isNotNull()).distinct()
+    path = work_path(df.sparkSession, "categories")
+    write_table(values.repartitionByRange("column_name", "value").sortWithinPartitions("column_name", "value").select(
+        "column_name", F.col("value").alias("category"), F.monotonically_increasing_id().alias("row"),
+        F.spark_partition_id().alias("part")), path)
+    ordered = read_table(df.sparkSession, path)
+    before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("column_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n")).select(
+        "column_name", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return ordered.join(parts, ["column_name", "part"]).select(
+        "column_name", "category", (F.col("row") - F.col("first") + F.col("before")).cast("int").alias("slot"))
 
 
 class OneHotVocabulary(Estimator, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -198,28 +219,22 @@ class OneHotVocabulary(Estimator, _OneHotParams, DefaultParamsReadable, DefaultP
 
     Slots number the training categories in ascending UTF-8 byte order; no
     category is dropped.  A value outside the vocabulary (or null) encodes as
-    all zeros.  The vocabulary is part of the model, so its size is checked
-    against ``maxCategories`` before anything is brought to the driver.
+    all zeros.  The vocabulary is part of the model and as long as its feature
+    vectors, so it has to fit in the driver, within the session's
+    ``spark.driver.maxResultSize``; :func:`category_slots` gives it as a table.
     """
 
     @keyword_only
-    def __init__(self, *, inputCols=None, maxCategories=10_000):
+    def __init__(self, *, inputCols=None):
         super().__init__()
-        self._setDefault(maxCategories=10_000)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "OneHotVocabularyModel":
         cols = _present(df, self.getInputCols())
-        limit = self.getOrDefault(self.maxCategories)
         vocab: dict[str, list[str]] = {c: [] for c in cols}
         if cols:
-            pairs = long_values(df, cols).where(F.col("value").isNotNull()).distinct()
-            rows = pairs.limit(limit * len(cols) + 1).collect()
-            for r in rows:
+            for r in long_values(df, cols).where(F.col("value").isNotNull()).distinct().collect():
                 vocab[r["column_name"]].append(r["value"])
-            too_big = [c for c, v in vocab.items() if len(v) > limit]
-            if too_big or len(rows) > limit * len(cols):
-                raise ValueError(f"more than {limit} categories in {too_big or cols}")
         vocab = {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in vocab.items()}
         model = OneHotVocabularyModel(inputCols=cols, vocabulary=json.dumps(vocab))
         return self._copyValues(model)._set(vocabulary=json.dumps(vocab))
@@ -227,9 +242,8 @@ class OneHotVocabulary(Estimator, _OneHotParams, DefaultParamsReadable, DefaultP
 
 class OneHotVocabularyModel(Model, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
-    def __init__(self, *, inputCols=None, vocabulary=None, maxCategories=10_000):
+    def __init__(self, *, inputCols=None, vocabulary=None):
         super().__init__()
-        self._setDefault(maxCategories=10_000)
         self._set(**self._input_kwargs)
 
     @property
@@ -250,7 +264,7 @@ class OneHotVocabularyModel(Model, _OneHotParams, DefaultParamsReadable, Default
             return F.array().cast("array<double>")
         if len(cats) <= INLINE_CATEGORIES:
             return F.array(*[F.when(value == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)) for cat in cats])
-        slots = F.create_map(*[x for i, cat in enumerate(cats) for x in (F.lit(cat), F.lit(i))])
+        slots = F.from_json(F.lit(json.dumps({cat: i for i, cat in enumerate(cats)})), "map<string,int>")
         slot = F.coalesce(F.try_element_at(slots, value), F.lit(-1))
         return F.transform(F.sequence(F.lit(0), F.lit(len(cats) - 1)),
                            lambda i: F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0)))

@@ -58,7 +58,6 @@ class BoostingParams:
     validation_fraction: float = 0.1
     patience: int = 10
     tolerance: float = 1e-7
-    max_categories: int = 10_000
 
 
 def build_pipeline(spec: CatalogSpec = DEFAULT_SPEC, params: BoostingParams = BoostingParams(),
@@ -68,7 +67,7 @@ def build_pipeline(spec: CatalogSpec = DEFAULT_SPEC, params: BoostingParams = Bo
     stages = [
         MeanImputer(inputCols=numeric),
         ModeImputer(inputCols=list(spec.categorical)),
-        OneHotVocabulary(inputCols=list(spec.categorical), maxCategories=params.max_categories),
+        OneHotVocabulary(inputCols=list(spec.categorical)),
     ]
     if binned:
         stages.append(QuantileBinner(inputCols=numeric, maxBins=params.max_bins))
@@ -234,31 +233,50 @@ def stopping_round(losses: list[float], baseline: float, patience: int, toleranc
     return len(losses)
 
 
+def _numbered_copies(df: DataFrame, name: str, run: int = 10_000) -> DataFrame:
+    """The rows of ``df`` with a column that numbers equal rows from 0.
+
+    Equal rows are counted, then written out again in runs of bounded length,
+    so that a row repeated any number of times is spread over many tasks.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(run).cast("long"))))
+    last = F.least(F.col("_first") + run, F.col("_n")) - 1
+    return runs.repartition(*df.columns, "_first").select(*df.columns, F.explode(F.sequence("_first", last)).alias(name))
+
+
+def hold_back(data: DataFrame, fraction: float, seed: int) -> tuple[DataFrame, DataFrame, int]:
+    """Split off ``ceil(fraction * n)`` rows: the rest, those rows, and their number.
+
+    They are chosen by seeded hash order of the rows' contents, equal rows told
+    apart by a number, so the choice is the same however the rows are partitioned.
+    """
+    ensure_checkpoint_dir(data.sparkSession)
+    numbered = _numbered_copies(data, "_copy")
+    rows = numbered.withColumn("_row", F.sha2(F.to_json(F.struct(*numbered.columns)), 256)).drop("_copy").checkpoint(eager=True)
+    n = rows.count()
+    held = test_size(n, fraction)
+    chosen = find_cutoff(rows.select("_row"), "_row", seed, held, n_keys=n).is_test(F.col("_row"))
+    return rows.where(~chosen).drop("_row"), rows.where(chosen).drop("_row"), held
+
+
 def fit_with_early_stopping(train: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
                             params: BoostingParams = BoostingParams(),
-                            enabled: bool | str = "auto", row_id_col: str = "__row_id") -> EarlyStoppedFit:
+                            enabled: bool | str = "auto") -> EarlyStoppedFit:
     """Fit with size-triggered early stopping on a held-back validation share.
 
     With ``enabled="auto"`` early stopping applies above 10,000 training rows:
-    ``ceil(fraction * n)`` rows are held back, chosen by seeded hash order of a
-    stable row id (the training rows are checkpointed first, so ids survive a
-    lost executor), and never used to fit.  Trees are fitted for all rounds,
-    the validation loss of every round is computed in one pass, and the kept
-    round count follows the patience rule; the model is refitted to that many
-    rounds when it is smaller.
+    a share of the rows is held back (see :func:`hold_back`) and never used to
+    fit.  Trees are fitted for all rounds, the validation loss of every round is
+    computed in one pass, and the kept round count follows the patience rule;
+    the model is refitted to that many rounds when it is smaller.
     """
     data = _training_input(train, spec)
     n = data.count()
     active = (n > EARLY_STOPPING_MIN_ROWS) if enabled == "auto" else bool(enabled)
     if not active:
         return EarlyStoppedFit(fit_classifier(train, spec, params), n, 0, params.rounds)
-    ensure_checkpoint_dir(train.sparkSession)
-    stable = data.withColumn(row_id_col, F.monotonically_increasing_id()).checkpoint(eager=True)
-    m = test_size(n, params.validation_fraction)
-    cutoff = find_cutoff(stable.select(row_id_col), row_id_col, params.seed, m, n_keys=n)
-    is_val = cutoff.is_test(F.col(row_id_col))
-    fit_rows = stable.where(~is_val).drop(row_id_col)
-    val_rows = stable.where(is_val).drop(row_id_col)
+    fit_rows, val_rows, m = hold_back(data, params.validation_fraction, params.seed)
     model = fit_classifier(fit_rows, spec, params)
     losses = log_loss_by_round(model, val_rows)
     baseline = math.log(2.0)  # the trees start from a zero margin: probability 0.5

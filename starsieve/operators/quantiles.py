@@ -135,13 +135,15 @@ def exact_thresholds(df: DataFrame, cols, max_bins: int = 16) -> dict[str, list[
     consecutive distinct values.  Otherwise the thresholds are the quantiles at
     ``k / max_bins``, each linearly interpolated between the sorted values at
     0-based position ``k / max_bins * (n - 1)``, with repeats removed.
+    Infinite values count; between one and a finite value lies the infinite one.
     """
     if not cols:
         return {}
     aggs = []
     for i, c in enumerate(cols):
         v = F.when(~F.isnan(F.col(c)), F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v).alias(f"d{i}")]
+        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v).alias(f"d{i}"),
+                 F.count_if(v == -math.inf).alias(f"low{i}"), F.count_if(v == math.inf).alias(f"high{i}")]
     row = df.agg(*aggs).collect()[0]
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
     few = [c for i, c in enumerate(cols) if row[f"d{i}"] <= 4 * max_bins]
@@ -151,16 +153,19 @@ def exact_thresholds(df: DataFrame, cols, max_bins: int = 16) -> dict[str, list[
     positions = {
         c: [(k * (counts[c] - 1)) / max_bins for k in range(1, max_bins)] for c in rest
     }
-    requests = {c: sorted({math.floor(p) for p in ps} | {math.ceil(p) for p in ps}) for c, ps in positions.items()}
+    low = {c: int(row[f"low{i}"]) for i, c in enumerate(cols)}
+    finite = {c: counts[c] - low[c] - int(row[f"high{i}"]) for i, c in enumerate(cols)}
+    ranks = {c: {math.floor(p) - low[c] for p in ps} | {math.ceil(p) - low[c] for p in ps} for c, ps in positions.items()}
+    requests = {c: sorted(r for r in rs if 0 <= r < finite[c]) for c, rs in ranks.items()}
     if requests:
-        values = long_values(df, rest, "double").where(F.col("value").isNotNull() & ~F.isnan("value"))
-        stats = order_statistics(values, requests, counts)
+        values = long_values(df, rest, "double").where(F.abs("value") < math.inf)
+        stats = order_statistics(values, requests, finite)
         for c, ps in positions.items():
             th = []
             for p in ps:
                 lo, hi = math.floor(p), math.ceil(p)
-                a, b = stats[(c, lo)], stats[(c, hi)]
-                th.append(a + (p - lo) * (b - a))
+                a, b = (stats.get((c, r - low[c]), -math.inf if r < low[c] else math.inf) for r in (lo, hi))
+                th.append(a if a == b or a == -math.inf else a + (p - lo) * (b - a))
             out[c] = sorted(set(th))
     for c in cols:
         out.setdefault(c, [])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.rules import stand_in_prediction, verdict
 from starsieve.operators import features as feat
 from starsieve.operators import metrics, prepare, quantiles, split
-from starsieve.operators.model import BoostingParams, fit_preprocessing, mean_model, mode_model, vocabulary_model
+from starsieve.operators.model import BoostingParams, fit_preprocessing, mean_model, vocabulary_model
 from starsieve.session import read_table, work_path
 from starsieve.sources.sinks import read_table as read_output
 from starsieve.sources.sinks import write_table
@@ -209,18 +209,16 @@ def impute_mode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training categories of each categorical feature with their indicator slots."""
-    _, model = _preprocessing(spark, data_dir)
-    vocab = vocabulary_model(model).vocab
-    return spark.createDataFrame(
-        [(c, cat, i) for c, cats in vocab.items() for i, cat in enumerate(cats)],
-        "column_name string, category string, slot int")
+    data, modes = _mode_imputer(spark, data_dir)
+    return feat.category_slots(modes.transform(data.train), modes.getInputCols())
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator arrays over the training vocabulary for every row; unseen values are all zeros."""
     spec = DEFAULT_SPEC
-    data, model = _preprocessing(spark, data_dir, spec)
-    encoded = vocabulary_model(model).transform(mode_model(model).transform(data.rows))
+    data, modes = _mode_imputer(spark, data_dir, spec)
+    vocabulary = feat.OneHotVocabulary(inputCols=list(spec.categorical)).fit(modes.transform(data.train))
+    encoded = vocabulary.transform(modes.transform(data.rows))
     return encoded.select(spec.name_col, "is_test", *[c + feat.ONEHOT_SUFFIX for c in spec.categorical])
 
 

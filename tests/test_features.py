@@ -1,8 +1,10 @@
+import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.sql import functions as F
 
 from starsieve.operators import quantiles
 from starsieve.operators.features import (
@@ -11,6 +13,7 @@ from starsieve.operators.features import (
     OneHotVocabulary,
     QuantileBinnerModel,
     approximate_thresholds,
+    category_slots,
 )
 
 
@@ -50,10 +53,17 @@ def test_one_hot_after_mode_fill(spark):
     assert [r["c_onehot"] for r in rows] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
 
 
-def test_vocabulary_limit_is_enforced(spark):
-    df = spark.createDataFrame([(str(i),) for i in range(5)], "c string")
-    with pytest.raises(ValueError, match="categories"):
-        OneHotVocabulary(inputCols=["c"], maxCategories=3).fit(df)
+def test_vocabulary_of_any_length(spark):
+    df = spark.range(10_001).select(F.concat(F.lit('"\u00e9'), F.col("id").cast("string")).alias("c"), F.lit("x").alias("d"))
+    expected = sorted((f'"\u00e9{i}' for i in range(10_001)), key=lambda s: s.encode())
+    slots = {(r["column_name"], r["category"]): r["slot"] for r in category_slots(df, ["c", "d"]).collect()}
+    assert slots == {("c", v): i for i, v in enumerate(expected)} | {("d", "x"): 0}
+    model = OneHotVocabulary(inputCols=["c"]).fit(df)
+    assert model.vocab == {"c": expected}
+    score = spark.createDataFrame([(0, expected[7_000]), (1, "unseen"), (2, None)], "i int, c string")
+    encoded = [r["c_onehot"] for r in model.transform(score).orderBy("i").collect()]
+    assert [len(e) for e in encoded] == [10_001] * 3
+    assert [sum(e) for e in encoded] == [1.0, 0.0, 0.0] and encoded[0][7_000] == 1.0
 
 
 def test_value_on_threshold_goes_to_lower_bin(spark):
@@ -84,6 +94,14 @@ def test_exact_thresholds_match_brute_force(spark, monkeypatch, max_ranked):
         assert np.allclose(got[col], _numpy_thresholds(values, 16), rtol=1e-12, atol=0), col
 
 
+def test_infinite_values_keep_their_ranks(spark):
+    values = [-math.inf] * 3 + [float(i) for i in range(90)] + [math.inf] * 8
+    random.Random(2).shuffle(values)
+    got = quantiles.exact_thresholds(spark.createDataFrame([(v,) for v in values], "x double"), ["x"], 16)["x"]
+    # 101 values: threshold k lies at position k * 6.25, and the number at position p is p - 3.
+    assert got == [k * 6.25 - 3 for k in range(1, 15)] + [math.inf]
+
+
 def test_order_statistics_refine_through_levels(spark):
     rng = random.Random(5)
     values = [rng.random() for _ in range(3000)] + [0.5] * 1000

@@ -89,6 +89,18 @@ def test_early_stopping_holds_back_an_exact_share(spark, monkeypatch):
     assert 1 <= fitted.rounds_fitted <= 5
 
 
+def test_held_back_rows_do_not_depend_on_partitioning(spark):
+    df = spark.range(95).select((F.col("id") % 40).cast("double").alias("x"), F.when(F.col("id") % 3 > 0, "a").alias("y"))
+    df = df.union(df.where("x = 7").limit(1).join(spark.range(25)).drop("id"))
+    parts = []
+    for n in (1, 7):
+        rest, held, size = M.hold_back(df.repartition(n), 0.1, 42)
+        parts.append((sorted(map(str, rest.collect())), sorted(map(str, held.collect()))))
+        assert (rest.count(), held.count(), size) == (108, 12, 12)
+    assert parts[0] == parts[1]
+    assert sorted(parts[0][0] + parts[0][1]) == sorted(map(str, df.collect()))
+
+
 def test_clipped_loss_matches_the_trees_own_evaluation(spark):
     train = training_rows(spark)
     model = M.fit_classifier(train, SPEC, FAST)
