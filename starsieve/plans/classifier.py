@@ -7,6 +7,8 @@ and written so that reruns replace rather than append.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from starsieve.operators.model import (
 from starsieve.plans.candidates import raw_candidates
 from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED, holdout_data, prepared
 from starsieve.session import work_path
-from starsieve.sources.sinks import merge_partitions, read_table as read_output, write_table
+from starsieve.sources.sinks import merge_partition, read_table as read_output, write_table
 from starsieve.spec import DEFAULT_SPEC, CatalogSpec
 
 
@@ -159,49 +161,40 @@ def _utc_midnight(day):
     return F.lit(f"{day.isoformat()}T00:00:00+00:00").cast("timestamp")
 
 
-def score_days(spark: SparkSession, model, raw: DataFrame, verdict_path: str, quarantine_path: str,
-               days=None, spec: CatalogSpec = DEFAULT_SPEC) -> None:
-    """Score the submissions first received on the given UTC days and merge them by day.
+def _scored_and_rejected(spark: SparkSession, model, firsts: DataFrame, spec: CatalogSpec) -> tuple[DataFrame, DataFrame]:
+    """Verdicts of the accepted submissions and the rejected ones, each with the day of its first delivery."""
+    day = utc_day("received_at", spark)
+    scored = score_accepted(model, intake.accepted_rows(firsts).withColumn("day", day), spec, keep=("day",))
+    return (scored.select(spec.candidate_key, "day", "prediction", "verdict"),
+            intake.rejected_rows(firsts, spec).withColumn("day", day))
+
+
+def score_all_days(spark: SparkSession, model, raw: DataFrame, verdict_path: str, quarantine_path: str,
+                   spec: CatalogSpec = DEFAULT_SPEC) -> None:
+    """Write the verdicts and the quarantine of every day at once, replacing both tables."""
+    verdicts, rejected = _scored_and_rejected(spark, model, intake.checked_submissions(raw, spec), spec)
+    write_table(verdicts, verdict_path, ["day"])
+    write_table(rejected, quarantine_path, ["day"])
+
+
+def score_day(spark: SparkSession, model, raw: DataFrame, verdict_path: str, quarantine_path: str, day: dt.date,
+              spec: CatalogSpec = DEFAULT_SPEC) -> None:
+    """Score the submissions first received on one UTC day and merge them into both tables by key.
 
-    A submission belongs to the day of its earliest delivery, so it lives in
-    exactly one day partition; rewriting that partition updates its verdict
-    and never adds a second row, whatever order days are run in and however
-    often.  Only the chosen days' deliveries are read in full (a timestamp
-    range that reaches the Parquet scan); submissions already delivered before
-    are removed by an anti-join against the earlier deliveries' first-seen
-    times, pre-aggregated per key so a hot key is one row per task.
-    ``days=None`` scores every day present.
+    A submission belongs to the day of its earliest delivery.  If an earlier
+    delivery turns up later, running that day moves the submission there, so
+    days can be run in any order and any number of times.  Only the day's
+    deliveries are read in full (a timestamp range that reaches the Parquet
+    scan); of earlier ones, only keys and times.
     """
-    import datetime as dt
-
-    key = spec.candidate_key
-    received = F.col("received_at")
-    selected = raw
-    if days is not None:
-        days = sorted(set(days))
-        windows = [
-            (received >= _utc_midnight(d)) & (received < _utc_midnight(d + dt.timedelta(days=1)))
-            for d in days
-        ]
-        in_days = windows[0]
-        for w in windows[1:]:
-            in_days = in_days | w
-        selected = raw.where(in_days)
-    firsts = intake.checked_submissions(selected, spec)
-    if days is not None:
-        prior = (
-            raw.where(received < _utc_midnight(days[-1]))
-            .groupBy(key).agg(F.min("received_at").alias("__seen"))
-        )
-        firsts = firsts.join(prior, (firsts[key] == prior[key]) & (prior["__seen"] < firsts["received_at"]),
-                             "left_anti")
-    firsts = firsts.persist()
+    key, received = spec.candidate_key, F.col("received_at")
+    today = raw.where((received >= _utc_midnight(day)) & (received < _utc_midnight(day + dt.timedelta(days=1))))
+    earlier = raw.where(received < _utc_midnight(day)).select(key).distinct()
+    firsts = intake.checked_submissions(today, spec).join(earlier, key, "left_anti").persist()
     try:
-        accepted = intake.accepted_rows(firsts).withColumn("day", utc_day("received_at", spark))
-        scored = score_accepted(model, accepted, spec, keep=("day",))
-        merge_partitions(scored.select(key, "day", "prediction", "verdict"), verdict_path, ["day"])
-        rejected = intake.rejected_rows(firsts, spec)
-        merge_partitions(rejected.withColumn("day", utc_day("received_at", spark)), quarantine_path, ["day"])
+        verdicts, rejected = _scored_and_rejected(spark, model, firsts, spec)
+        merge_partition(verdicts, verdict_path, "day", day, key, keys=firsts)
+        merge_partition(rejected, quarantine_path, "day", day, key, keys=firsts)
     finally:
         firsts.unpersist()
 
@@ -210,19 +203,19 @@ def score_candidates_by_day(spark: SparkSession, data_dir: str, params: Boosting
                             verdict_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """Score every received day into a verdict table keyed by submission_id.
 
-    The model is fitted once.  Every day is scored (one job over all days),
-    then the first and the last day are run again on their own, as a daily
-    schedule's reruns would be; the merged table is returned.
+    The model is fitted once.  One job fills the table for all days at hand;
+    then the first and the last day are run on their own, as a daily schedule
+    does from there on.  The merged table is returned.
     """
     model = fit_on_catalogue(spark, data_dir, params)
     vpath = verdict_path or work_path(spark, "daily-verdicts")
     qpath = quarantine_path or work_path(spark, "daily-quarantine")
     raw = raw_candidates(spark, data_dir)
-    score_days(spark, model, raw, vpath, qpath)
+    score_all_days(spark, model, raw, vpath, qpath)
+    days = raw.select(utc_day("received_at", spark).alias("day")).agg(F.min("day"), F.max("day")).collect()[0]
+    for day in sorted(set(days) - {None}):
+        score_day(spark, model, raw, vpath, qpath, day)
     schema = "submission_id bigint, prediction int, verdict string, day date"
-    span = read_output(spark, vpath, schema).agg(F.min("day").alias("first"), F.max("day").alias("last")).collect()[0]
-    for day in {span["first"], span["last"]} - {None}:
-        score_days(spark, model, raw, vpath, qpath, days=[day])
     return read_output(spark, vpath, schema).select("submission_id", "day", "prediction", "verdict")
 
 

@@ -8,7 +8,6 @@ a lost executor never takes a needed file with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,15 +64,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/starsieve/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 

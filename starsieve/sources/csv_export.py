@@ -3,10 +3,9 @@
 Export files may order their columns differently or omit some, so one
 ``spark.read.csv`` over all files (which aligns by position) would mix columns.
 Instead every file is read as text lines, numbered, and each data line is split
-and matched to the catalogue by the names in its own file's header.  The
-header table has one row per file and is broadcast only below a checked size;
-above it the join is a shuffle join that adaptive execution splits when one
-file dominates.
+and matched to the catalogue by the names in its own file's header.  Headers
+and line offsets are written as small tables first, so Spark knows their size
+and broadcasts them only while they are below its threshold.
 """
 
 from __future__ import annotations
@@ -15,25 +14,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, typed_cell
+from starsieve.session import work_path
+from starsieve.sources.sinks import read_table, write_table
 from starsieve.spec import DEFAULT_SPEC, CatalogSpec
 
 # Cell text read as a missing value in an export.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null")
 
-# Most files whose headers are broadcast to every task; more use a shuffle join.
-MAX_BROADCAST_FILES = 200_000
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, with its size known to the planner."""
+    path = work_path(df.sparkSession, name)
+    write_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
+def write_csv_lines(lines: DataFrame, path: str) -> None:
+    """Write numbered lines as one text file per export, in a folder ``source_file=NAME`` each."""
+    (lines.repartition("source_file").sortWithinPartitions("source_file", "line_no")
+     .select("source_file", "line").write.partitionBy("source_file").text(path))
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of every file under ``path`` as ``(source_file, line_no, line)``.
 
+    A file is named by its folder ``source_file=NAME`` if it lies in one.
     ``line_no`` is 1-based within the file, empty lines included.  Large files
     are split across tasks: each split's lines are counted, the counts are
     turned into per-file offsets over the (file, split) table -- one row per
     split, never per line -- and added to each line's position in its split.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("source_file"),
+    text = spark.read.text(path)
+    raw = text.select(
+        F.col("source_file" if "source_file" in text.columns else "_metadata.file_name").cast("string").alias("source_file"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.col("value").alias("line"),
@@ -41,14 +54,12 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = raw.groupBy("__path", "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
-    offsets = splits.select(
+    offsets = _stored(splits.select(
         "__path", "__block", "__first",
         (F.sum("__n").over(Window.partitionBy("__path").orderBy("__block")) - F.col("__n")).alias("__offset"),
-    )
-    n_splits = splits.count()
-    side = F.broadcast(offsets) if n_splits <= MAX_BROADCAST_FILES else offsets
+    ), "line-offsets")
     return (
-        raw.join(side, ["__path", "__block"])
+        raw.join(offsets, ["__path", "__block"])
         .select("source_file",
                 (F.col("__offset") + F.col("__row") - F.col("__first") + 1).alias("line_no"),
                 "line")
@@ -59,12 +70,6 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("source_file", F.split("line", ",", -1).alias("header"))
 
 
-def _join_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
-    n_files = headers.count()
-    side = F.broadcast(headers) if n_files <= MAX_BROADCAST_FILES else headers
-    return data.join(side, "source_file")
-
-
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
 
@@ -77,7 +82,7 @@ def parse_catalog_lines(lines: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> D
     line whose cell count differs from its header) fails the job with an error
     naming the file, line and column.
     """
-    rows = _join_headers(_data_lines(lines), _headers(lines)).select(
+    rows = _data_lines(lines).join(_stored(_headers(lines), "headers"), "source_file").select(
         "source_file", "line_no", "header", F.split("line", ",", -1).alias("cells"))
     where = F.concat(F.lit("file "), F.col("source_file"), F.lit(" line "), F.col("line_no").cast("string"))
     width_ok = F.size("cells") == F.size("header")

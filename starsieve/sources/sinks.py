@@ -1,15 +1,18 @@
-"""Output tables: keyed Parquet folders written whole or merged by partition.
+"""Output tables: Parquet folders written whole, or merged by key one partition at a time.
 
 ``write_table`` replaces a dedicated output folder on every run, so a rerun
-after a stop gives the same rows and never appends.  ``merge_partitions``
-overwrites only the partitions present in the new rows (dynamic partition
-overwrite): when every key belongs to exactly one partition value, rewriting a
-partition is an idempotent merge by key, the way a daily job updates its day.
+after a stop gives the same rows and never appends.  ``merge_partition`` makes
+new rows the contents of one partition and takes their keys out of all others,
+so a key that moves between partitions never stands in two.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsieve.session import work_path
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:
@@ -20,10 +23,30 @@ def write_table(df: DataFrame, path: str, partition_by=()) -> None:
     writer.parquet(path)
 
 
-def merge_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Replace just the partitions of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def merge_partition(df: DataFrame, path: str, column: str, value, key: str, keys: DataFrame | None = None) -> None:
+    """Make ``df`` all that the partition ``column = value`` of ``path`` holds.
+
+    ``keys`` (by default those of ``df``) are removed from the other
+    partitions; only partitions that hold one of them are rewritten.  They are
+    removed first: if the run stops halfway, a rerun completes it.  Without
+    rows the partition is emptied.
+    """
+    spark = df.sparkSession
+    keys = (df if keys is None else keys).select(key).distinct()
+    try:
+        others = read_table(spark, path, df.schema).where(F.col(column) != F.lit(value))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        touched = [r[0] for r in others.join(keys, key, "left_semi").select(column).distinct().collect()]
+        if touched:
+            staged = work_path(spark, "unmoved")
+            write_table(others.where(F.col(column).isin(touched)).join(keys, key, "left_anti"), staged)
+            unmoved = read_table(spark, staged, df.schema)
+            for other in touched:
+                write_table(unmoved.where(F.col(column) == F.lit(other)).drop(column), f"{path}/{column}={other}")
+    write_table(df.drop(column), f"{path}/{column}={value}")
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

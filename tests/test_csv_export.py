@@ -79,3 +79,10 @@ def test_line_numbers_when_files_share_a_task(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", old)
     assert got == expected
+
+
+def test_written_exports_read_back_with_their_lines(spark, scratch):
+    expected = [(f"{name}.csv", i, text) for name in ("a b", "c=d") for i, text in enumerate(["h,i", "", " 1,é", "1,2"], 1)]
+    lines = spark.createDataFrame(expected, "source_file string, line_no bigint, line string").repartition(3)
+    csv_export.write_csv_lines(lines, f"{scratch}/exports")
+    assert sorted(map(tuple, csv_export.read_csv_lines(spark, f"{scratch}/exports").collect())) == expected

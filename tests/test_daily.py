@@ -1,8 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starsieve.operators import intake
 from starsieve.operators import model as M
-from starsieve.plans.classifier import score_days
+from starsieve.plans.classifier import score_all_days, score_day
 from starsieve.spec import CatalogSpec
 from test_model import FAST, training_rows
 
@@ -34,7 +36,7 @@ def test_days_merge_by_key_in_any_order_and_rerun(spark, scratch):
     days = [dt.date(2026, 3, d) for d in range(1, 7)]
     vpath, qpath = f"{scratch}/verdicts", f"{scratch}/quarantine"
     for day in [days[3], days[0], days[5], days[1], days[0], days[2], days[4], days[3]]:
-        score_days(spark, model, raw, vpath, qpath, days=[day])
+        score_day(spark, model, raw, vpath, qpath, day)
     table = spark.read.parquet(vpath)
     ids = [r[0] for r in table.select("submission_id").collect()]
     assert len(ids) == len(set(ids))
@@ -44,3 +46,24 @@ def test_days_merge_by_key_in_any_order_and_rerun(spark, scratch):
     assert all(first_day[i] == dt.date(2026, 3, 1 + i % 4) for i in ids)
     quarantined = {r[0] for r in spark.read.parquet(qpath).select("submission_id").collect()}
     assert quarantined == {i for i in range(40) if i % 9 == 0}
+
+
+def test_a_late_earlier_delivery_moves_its_submission(spark, scratch):
+    model = M.fit_classifier(training_rows(spark), SPEC, FAST)
+    forms = _forms(spark)
+    last = forms.where("submission_id % 4 = 3 AND day(received_at) = 4")
+    vpath, qpath = f"{scratch}/verdicts", f"{scratch}/quarantine"
+    score_all_days(spark, model, last, vpath, qpath)
+    assert {r["day"] for r in spark.read.parquet(vpath).collect()} == {dt.date(2026, 3, 4)}
+
+    # The same submissions, now also delivered two days earlier.
+    late = last.union(last.withColumn("received_at", F.col("received_at") - F.expr("INTERVAL 2 DAYS")))
+    for days in ([2], [4, 2], [2, 4]):
+        for day in days:
+            score_day(spark, model, late, vpath, qpath, dt.date(2026, 3, day))
+        for path, bad in ((vpath, False), (qpath, True)):
+            rows = sorted((r["submission_id"], r["day"]) for r in spark.read.parquet(path).collect())
+            assert rows == [(i, dt.date(2026, 3, 2)) for i in range(3, 40, 4) if (i % 9 == 0) == bad]
+    # A day without deliveries any more is emptied.
+    score_day(spark, model, late.where("day(received_at) > 2"), vpath, qpath, dt.date(2026, 3, 2))
+    assert spark.read.parquet(vpath).isEmpty() and spark.read.parquet(qpath).isEmpty()

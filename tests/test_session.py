@@ -1,4 +1,4 @@
-from starsieve.session import ensure_checkpoint_dir, local_path, work_path
+from starsieve.session import ensure_checkpoint_dir, work_path
 
 
 def test_work_paths_live_under_the_session_checkpoint_folder(spark):
@@ -6,8 +6,3 @@ def test_work_paths_live_under_the_session_checkpoint_folder(spark):
     assert ensure_checkpoint_dir(spark) == root
     a, b = work_path(spark, "job"), work_path(spark, "job")
     assert a != b and a.startswith(root.rstrip("/") + "/starsieve/job-")
-
-
-def test_local_path_strips_the_file_scheme():
-    assert local_path("file:/tmp/x") == "/tmp/x"
-    assert local_path("file:///tmp/x") == "/tmp/x"
