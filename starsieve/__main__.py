@@ -3,6 +3,7 @@
     python -m starsieve DATA_DIR -test -report   # holdout report rows
     python -m starsieve DATA_DIR -test           # holdout predictions
     python -m starsieve DATA_DIR                 # verdicts for every accepted candidate
+    python -m starsieve CSV_DIR --csv            # holdout report from catalogue CSV exports
 
 Results are printed as tables; ``--output`` also writes them as Parquet.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED
-from starsieve.plans.classifier import evaluate_holdout
+from starsieve.plans.classifier import evaluate_csv_exports, evaluate_holdout
 from starsieve.session import build_session
 from starsieve.sources.sinks import write_table
 
@@ -26,12 +27,16 @@ def main(argv=None) -> None:
                         help="hold back 10%% for validation and stop once the validation loss no longer falls")
     parser.add_argument("--test-share", type=float, default=HOLDOUT_FRACTION, help="with -test, share of the planets to hold out")
     parser.add_argument("--seed", type=int, default=HOLDOUT_SEED, help="with -test, chooses which planets are held out")
+    parser.add_argument("--csv", action="store_true", help="DATA_DIR holds catalogue CSV exports: train on them and report on a holdout")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--output", help="also write the result to this Parquet folder")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = evaluate_holdout(spark, args.data_dir, test=args.test, report=args.report,
-                              early_stopping=args.early_stopping, test_share=args.test_share, seed=args.seed)
+    if args.csv:
+        result = evaluate_csv_exports(spark, args.data_dir, test_share=args.test_share, seed=args.seed)
+    else:
+        result = evaluate_holdout(spark, args.data_dir, test=args.test, report=args.report,
+                                  early_stopping=args.early_stopping, test_share=args.test_share, seed=args.seed)
     if args.output:
         write_table(result, args.output)
     result.show(50, truncate=False)

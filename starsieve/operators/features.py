@@ -20,13 +20,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions.numbers import nan_to_null
-from starsieve.session import work_path
-from starsieve.sources.sinks import read_table, write_table
+from starsieve.operators.order import numbered
 
 ONEHOT_SUFFIX = "_onehot"
 # Vocabularies up to this size are encoded by direct comparisons, larger ones by a map lookup.
@@ -196,22 +195,13 @@ class _OneHotParams(HasInputCols):
 def category_slots(df: DataFrame, cols) -> DataFrame:
     """Every category of ``cols`` with its slot: (column_name, category, slot).
 
-    Slots number a column's categories from 0 in UTF-8 byte order.  The
-    categories are sorted by range over many tasks, and each task's first slot
-    is the number of categories in the ranges before, so no task holds a whole
-    column's vocabulary.
+    Slots number a column's categories from 0 in UTF-8 byte order.
     """
     values = long_values(df, cols).where(F.col("value").isNotNull()).distinct()
-    path = work_path(df.sparkSession, "categories")
-    write_table(values.repartitionByRange("column_name", "value").sortWithinPartitions("column_name", "value").select(
-        "column_name", F.col("value").alias("category"), F.monotonically_increasing_id().alias("row"),
-        F.spark_partition_id().alias("part")), path)
-    ordered = read_table(df.sparkSession, path)
-    before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = ordered.groupBy("column_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n")).select(
-        "column_name", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return ordered.join(parts, ["column_name", "part"]).select(
-        "column_name", "category", (F.col("row") - F.col("first") + F.col("before")).cast("int").alias("slot"))
+    places = numbered(values, ["column_name", "value"], "place")
+    first = places.groupBy("column_name").agg(F.min("place").alias("first"))
+    return places.join(first, "column_name").select(
+        "column_name", F.col("value").alias("category"), (F.col("place") - F.col("first")).cast("int").alias("slot"))
 
 
 class OneHotVocabulary(Estimator, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):

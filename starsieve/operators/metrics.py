@@ -34,6 +34,18 @@ def confusion_counts(df: DataFrame, label_col: str = "label", prediction_col: st
     )
 
 
+def binary_quality(df: DataFrame, *by: str, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
+    """Per group of ``by``: confusion counts, rows, accuracy, and precision, recall and F1 of class 1."""
+    t, p = F.col(label_col), F.col(prediction_col)
+    counts = df.groupBy(*by).agg(
+        F.count_if((t == 0) & (p == 0)).alias("tn"), F.count_if((t == 0) & (p == 1)).alias("fp"),
+        F.count_if((t == 1) & (p == 0)).alias("fn"), F.count_if((t == 1) & (p == 1)).alias("tp"), F.count("*").alias("rows"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.select(
+        "*", _div(F.col("tn") + tp, F.col("rows")).alias("accuracy"), _div(tp, tp + fp).alias("precision"),
+        _div(tp, tp + fn).alias("recall"), _div(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
 def class_metrics(df: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
     """Precision, recall, F1 and support per class in the union of true and predicted values."""
     pairs = pair_counts(df, label_col, prediction_col)

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.functions.numbers import nan_to_null
 from starsieve.functions.rules import stand_in_prediction, verdict
 from starsieve.operators import features as feat
 from starsieve.operators import metrics, prepare, quantiles, split
@@ -61,7 +62,12 @@ class HoldoutData:
 
 def holdout_data(spark: SparkSession, data_dir: str, spec: CatalogSpec = DEFAULT_SPEC,
                  fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED, check_labels=True) -> HoldoutData:
-    rows = prepared(spark, data_dir, spec, check_labels)
+    return held_out(prepared(spark, data_dir, spec, check_labels), spec, fraction, seed)
+
+
+def held_out(rows: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, fraction: float = HOLDOUT_FRACTION,
+             seed: int = HOLDOUT_SEED) -> HoldoutData:
+    """Split a training table by name."""
     cutoff = split.holdout_cutoff(rows, spec.name_col, fraction, seed)
     tagged = rows.select(spec.name_col, cutoff.is_test(F.col(spec.name_col)).alias("is_test"),
                          *[c for c in rows.columns if c != spec.name_col])
@@ -138,6 +144,27 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planet names on more than one row of both catalogues, and the fields in which their rows disagree.
+
+    Null and NaN are the same missing value, which disagrees with a present
+    one.  Only the rows of repeated names are read in full.
+    """
+    spec = DEFAULT_SPEC
+    name = spec.name_col
+    stacked = stacked_catalogue(spark, data_dir, spec).where(F.col(name).isNotNull())
+    repeated = stacked.groupBy(name).agg(F.count("*").alias("copies")).where("copies > 1")
+    numeric = {c for c, kind in spec.columns if kind == "double"}
+    fields = [c for c in spec.column_names if c != name]
+    checks = []
+    for c in fields:
+        value = nan_to_null(F.col(c)) if c in numeric else F.col(c)
+        differs = (F.min(value) != F.max(value)) | ((F.count(value) > 0) & (F.count(value) < F.count("*")))
+        checks.append(F.when(differs, F.lit(c)))
+    return (stacked.join(repeated.select(name), name, "left_semi").groupBy(name)
+            .agg(F.count("*").alias("copies"), F.array_compact(F.array(*checks)).alias("disagreeing_fields")))
+
+
 # ----- split ------------------------------------------------------------------
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct planet name and whether it is in the seeded 20% test set."""

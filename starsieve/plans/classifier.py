@@ -8,6 +8,8 @@ and written so that reruns replace rather than append.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,12 @@ from starsieve.operators.model import (
     vocabulary_model,
     with_verdict,
 )
+from starsieve.operators.prepare import prepare_training_table
+from starsieve.operators.split import holdout_cutoff
 from starsieve.plans.candidates import raw_candidates
-from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED, holdout_data, prepared
+from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED, held_out, holdout_data, prepared
 from starsieve.session import work_path
+from starsieve.sources.csv_export import load_catalog_csv
 from starsieve.sources.sinks import merge_partition, read_table as read_output, write_table
 from starsieve.spec import DEFAULT_SPEC, CatalogSpec
 
@@ -75,6 +80,54 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, test: bool = True, repo
     return metrics.classification_report(scored) if report else scored
 
 
+def evaluate_csv_exports(spark: SparkSession, csv_path: str, params: BoostingParams = BoostingParams(),
+                         test_share: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Train on a folder of catalogue CSV exports and report on the held-out planets in them."""
+    spec = DEFAULT_SPEC
+    path = work_path(spark, "exported-catalogue")
+    write_table(load_catalog_csv(spark, csv_path, spec).select(*spec.column_names), path)
+    data = held_out(prepare_training_table({"exports": read_output(spark, path)}, spec), spec, test_share, seed)
+    scored = work_path(spark, "holdout-predictions")
+    write_table(predict(fit_pipeline(data.train, spec, params), data.test, keep=("label",)), scored)
+    return metrics.classification_report(read_output(spark, scored))
+
+
+def evaluate_by_test_share(spark: SparkSession, data_dir: str, shares=(0.2, 0.5, 0.75), seed: int = HOLDOUT_SEED,
+                           params: BoostingParams = BoostingParams()) -> DataFrame:
+    """Quality at several test shares: how much it depends on the number of labelled planets to learn from."""
+    if not all(0 < share < 1 for share in shares):
+        raise ValueError("a test share must lie between 0 and 1")
+    reports = []
+    for share in shares:
+        data = holdout_data(spark, data_dir, fraction=share, seed=seed)
+        path = work_path(spark, "share-predictions")
+        write_table(predict(fit_pipeline(data.train, DEFAULT_SPEC, params), data.test, keep=("label",)), path)
+        reports.append(metrics.binary_quality(read_output(spark, path)).select(
+            F.lit(float(share)).alias("test_share"), F.lit(data.cutoff.n_test).cast("long").alias("test_names"),
+            F.lit(data.train.count()).cast("long").alias("training_rows"), F.col("rows").alias("test_rows"),
+            (F.col("tp") + F.col("fn")).alias("test_habitable"), "accuracy", "precision", "recall", "f1"))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def cross_validate_catalog(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = HOLDOUT_SEED,
+                           params: BoostingParams = BoostingParams()) -> DataFrame:
+    """Every listing scored by a model that saw no row of its planet; ``disputed`` marks doubtful labels."""
+    spec = DEFAULT_SPEC
+    rows = prepared(spark, data_dir, spec)
+    name = F.col(spec.name_col)
+    fold = F.lit(0)
+    for f in range(1, folds):
+        fold = fold + (~holdout_cutoff(rows, spec.name_col, Fraction(f, folds), seed).is_test(name)).cast("int")
+    rows = rows.withColumn("fold", fold)
+    parts = []
+    for f in range(folds):
+        model = fit_pipeline(rows.where(F.col("fold") != f), spec, params)
+        path = work_path(spark, "fold-predictions")
+        write_table(predict(model, rows.where(F.col("fold") == f), keep=(spec.name_col, "fold", "label")), path)
+        parts.append(read_output(spark, path))
+    return functools.reduce(DataFrame.unionByName, parts).withColumn("disputed", F.col("prediction") != F.col("label"))
+
+
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and class-1 probability for every held-out row."""
     return evaluate_holdout(spark, data_dir, test=True, report=False)
