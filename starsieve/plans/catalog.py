@@ -126,21 +126,21 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated listings weigh twice in training and, when their copies disagree,
     feed the classifier conflicting values.  One row per repeated name: how
     many rows carry it, in how many catalogues, how many distinct versions of
-    the row exist and how many distinct labels they give.  One partial
-    aggregation keyed by name.
+    the row exist and how many distinct labels they give.  Names are counted
+    first, so only the rows of repeated ones are compared.
     """
     spec = DEFAULT_SPEC
     stacked = stacked_catalogue(spark, data_dir, spec)
     version = F.struct(*[F.col(c) for c in spec.column_names if c != spec.name_col])
+    repeated = stacked.groupBy(F.col(spec.name_col).alias("_name")).agg(F.count("*").alias("_n")).where("_n > 1")
     return (
-        stacked.groupBy(spec.name_col)
+        stacked.join(repeated, F.col(spec.name_col).eqNullSafe(F.col("_name")), "left_semi").groupBy(spec.name_col)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("source").alias("sources"),
             F.count_distinct(version).alias("versions"),
             F.count_distinct(spec.label_col).alias("labels"),
         )
-        .where(F.col("rows") > 1)
     )
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 import functools
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from starsieve.operators.model import (
 from starsieve.operators.prepare import prepare_training_table
 from starsieve.operators.split import holdout_cutoff
 from starsieve.plans.candidates import raw_candidates
-from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED, held_out, holdout_data, prepared
+from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED, feature_layout_rows, held_out, holdout_data, prepared
 from starsieve.session import work_path
 from starsieve.sources.csv_export import load_catalog_csv
 from starsieve.sources.sinks import merge_partition, read_table as read_output, write_table
@@ -141,6 +142,17 @@ def fit_classifier(spark: SparkSession, data_dir: str, params: BoostingParams =
     return spark.createDataFrame(rows, "round int, tree_weight double, nodes int, depth int")
 
 
+def feature_importance_by_round(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
+    """Each feature's share of the gain of all splits up to each boosting round, every tree weighing the same."""
+    model = fit_on_catalogue(spark, data_dir, params)
+    layout = feature_layout_rows(model)
+    gain, rows = np.zeros(len(layout)), []
+    for number, tree in enumerate(trees(model).trees, 1):
+        gain += tree.featureImportances.toArray()
+        rows += [(number, *feature, share) for feature, share in zip(layout, (gain / (gain.sum() or 1.0)).tolist())]
+    return spark.createDataFrame(rows, "round int, position int, source_column string, category string, importance double")
+
+
 def holdout_loss_by_round(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
     """Mean held-out log-loss after each boosting round."""
     data = holdout_data(spark, data_dir)
@@ -176,11 +188,13 @@ def classify_candidates(spark: SparkSession, data_dir: str, params: BoostingPara
                         verdict_path: str | None = None, quarantine_path: str | None = None,
                         early_stopping: bool = False) -> DataFrame:
     """Fit once on the catalogue, quarantine bad submissions, write one verdict per accepted one."""
-    raw = raw_candidates(spark, data_dir)
-    write_table(intake.reject_invalid_candidates(raw), quarantine_path or work_path(spark, "quarantine"))
+    checked_path = work_path(spark, "checked-candidates")
+    write_table(intake.checked_submissions(raw_candidates(spark, data_dir)), checked_path)
+    checked = read_output(spark, checked_path)
+    write_table(intake.rejected_rows(checked), quarantine_path or work_path(spark, "quarantine"))
     model = fit_on_catalogue(spark, data_dir, params, early_stopping=early_stopping)
     path = verdict_path or work_path(spark, "verdicts")
-    write_table(score_accepted(model, intake.accept_valid_candidates(raw)), path)
+    write_table(score_accepted(model, intake.accepted_rows(checked)), path)
     return read_output(spark, path)
 
 

@@ -68,6 +68,22 @@ def test_shares_and_folds_split_by_name(spark, folder):
     assert all(r["disputed"] == (r["prediction"] != r["label"]) for r in scored)
 
 
+def test_importance_grows_with_the_rounds(spark, folder):
+    rows = classifier.feature_importance_by_round(spark, folder, FAST).collect()
+    shares = {n: {r["position"]: r["importance"] for r in rows if r["round"] == n} for n in (1, 2)}
+    assert len(rows) == 2 * len(shares[1]) and shares[1].keys() == shares[2].keys()
+    assert all(abs(sum(s.values()) - 1) < 1e-9 and min(s.values()) >= 0 for s in shares.values())
+    assert all(shares[2][p] > 0 for p, share in shares[1].items() if share > 0)
+
+
+def test_classified_candidates_are_the_accepted_ones(spark, folder, scratch):
+    verdicts = classifier.classify_candidates(spark, folder, FAST, quarantine_path=f"{scratch}/quarantine")
+    accepted = candidates.accept_valid_candidates(spark, folder).select("submission_id")
+    assert sorted(verdicts.select("submission_id").collect()) == sorted(accepted.collect())
+    rejected = candidates.reject_invalid_candidates(spark, folder)
+    assert sorted(spark.read.parquet(f"{scratch}/quarantine").select(rejected.columns).collect()) == sorted(rejected.collect())
+
+
 def test_csv_exports_train_like_the_tables_they_came_from(spark, folder, scratch):
     for name, table in catalog.catalogue_sources(spark, folder).items():
         table.select(*reversed(DEFAULT_SPEC.column_names)).toPandas().astype(
