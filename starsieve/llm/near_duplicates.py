@@ -8,9 +8,12 @@ and a slot keeps its earliest point.  Two texts then agree in a slot with
 probability equal to their weighted Jaccard similarity.
 
 Texts that agree in a band of slots meet in a bucket.  In each bucket every
-text is compared with the first and the last one only, by exact multiset
-overlap, and the resulting links are joined into classes, so a group of any
-size costs a few comparisons per member.
+text is first compared with the first and the last one, by exact multiset
+overlap, and the resulting links are joined into classes.  That settles most
+groups of any size at a few comparisons per member.  Where a bucket still holds
+several classes, all texts outside its largest class are then compared with
+every text of another class, in blocks of bounded size, and classes that turn
+out to be linked are merged.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ SHINGLE = 5
 THRESHOLD = 0.8
 BANDS = 20
 ROWS = 4
+BLOCK_SHINGLES = 1 << 16  # shingles in a block of texts that are compared with each other at once
 _UNIT = 2.0 ** -53
 
 
@@ -151,8 +155,59 @@ def _verifier(threshold: float):
     return verify
 
 
+def _block_comparer(threshold: float):
+    def compare(table: pa.Table) -> pa.Table:
+        """Links between classes, each once, from comparing the texts marked ``probe`` with all of the table."""
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("items").to_pylist()]
+        text = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        names, item = np.unique(np.concatenate(sets), return_inverse=True)
+        text, item, count = _runs(text, item)
+        first = np.searchsorted(text, np.arange(len(sets) + 1))
+        size = np.add.reduceat(count, first[:-1])
+        group = table.column("class_id").to_numpy()
+        found = set()
+        held = np.zeros(len(names), np.int64)
+        for i in np.flatnonzero(table.column("probe").to_numpy()):
+            own = slice(first[i], first[i + 1])
+            held[item[own]] = count[own]
+            both = np.add.reduceat(np.minimum(held[item], count), first[:-1])
+            held[item[own]] = 0
+            near = (both / (size[i] + size - both) >= threshold) & (group != group[i])
+            found.update((int(group[i]), other) for other in np.unique(group[near]).tolist())
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return compare
+
+
+def _class_links(members: DataFrame, sets: DataFrame, threshold: float, block_shingles: int) -> DataFrame:
+    """Links (a, b) between classes that have similar texts in one bucket; ``members`` are (bucket, id, n, class_id).
+
+    The largest class of a bucket is only compared with the texts of the
+    others, so a large group of near copies with a few strangers costs little.
+    """
+    parts = members.groupBy("bucket", "class_id").agg(F.count("*").alias("texts"), F.sum("n").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    blocks = lambda shingles: F.ceil(shingles / block_shingles)
+    mixed = parts.groupBy("bucket").agg(
+        F.count("*").alias("classes"), F.sum("texts").alias("texts"), F.bit_xor("who").alias("who"),
+        F.max_by("class_id", F.struct("n", "class_id")).alias("largest"),
+        blocks(F.max("n")).alias("large_blocks"), blocks(F.sum("n") - F.max("n")).alias("other_blocks"))
+    # Of up to three texts, all have met as first or last; buckets with the same texts need one comparison.
+    mixed = written(mixed.where("classes > 1 AND texts > 3").dropDuplicates(["texts", "who"]), "mixed-buckets")
+
+    in_largest = F.col("class_id") == F.col("largest")
+    # Blocks of the other classes come first; each meets itself and every later block.
+    own = F.when(in_largest, F.col("other_blocks") + F.pmod(F.xxhash64("id"), "large_blocks")).otherwise(F.pmod(F.xxhash64("id"), "other_blocks"))
+    partners = F.col("other_blocks") + F.when(in_largest, 0).otherwise(F.col("large_blocks"))
+    placed = members.join(mixed.drop("texts"), "bucket").withColumn("own", own).select(
+        "bucket", "id", "class_id", "own", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)).alias("partner"))
+    left = F.least("own", "partner")
+    return (placed.select("bucket", left.alias("left"), F.greatest("own", "partner").alias("right"), (F.col("own") == left).alias("probe"), "id", "class_id")
+            .join(sets, "id").groupBy("bucket", "left", "right").applyInArrow(_block_comparer(threshold), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE,
-                    threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+                    threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS,
+                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: id, class_id (the smallest id of its class of near duplicates), kept.
 
     Ids are integers.  A document without near duplicates is a class of its
@@ -173,22 +228,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = worded.join(copies, "id", "left_anti")
     bucketed = texts.select(F.explode("buckets").alias("bucket"), F.struct("id", "n").alias("text"))
     ends = written(bucketed.groupBy("bucket").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low.id < high.id"), "buckets")
-    met = bucketed.join(ends, "bucket").select("text", F.explode(F.array("low", "high")).alias("other"))
+    met = written(bucketed.join(ends, "bucket"), "met")
     pairs = written(
-        met.where(F.col("text.id") != F.col("other.id"))
+        met.select("text", F.explode(F.array("low", "high")).alias("other"))
+        .where(F.col("text.id") != F.col("other.id"))
         .where(F.least("text.n", "other.n") >= threshold * F.greatest("text.n", "other.n"))
         .select(F.least("text.id", "other.id").alias("a"), F.greatest("text.id", "other.id").alias("b")).distinct(), "pairs")
 
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    wanted = written(met.select("text.id").distinct(), "paired")
     sets = written(with_ids(source, wanted, "_id").mapInArrow(_shingle_sets(size), "id long, items binary").dropDuplicates(["id"]), "shingles")
     links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("items").alias("items_b")), "b")
              .mapInArrow(_verifier(threshold), "a long, b long"))
     classes = connected_components(written(links, "near-links"))
 
+    members = written(
+        met.select("bucket", "text.*").join(classes.withColumnRenamed("node", "id"), "id", "left")
+        .select("bucket", "id", "n", F.coalesce("component", "id").alias("class_id")), "members")
+    merged = connected_components(written(_class_links(members, sets, threshold, block_shingles), "class-links"))
+    merged = merged.select(F.col("node").alias("class_id"), F.col("component").alias("merged"))
+
     return (sketches.select("id").join(copies, "id", "left")
             .withColumn("node", F.coalesce("first", "id")).join(classes, "node", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("component", "node").alias("class_id"))
+            .withColumn("class_id", F.coalesce("component", "node")).join(merged, "class_id", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("merged", "class_id").alias("class_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("class_id"))))
 
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter
 
@@ -28,17 +29,8 @@ def test_duplicates_of_an_empty_table(texts):
     assert near_duplicates(texts("a").where("false")).count() == 0
 
 
-def test_near_duplicates_equal_classes_by_brute_force(texts):
-    rows = []
-    for group in range(12):
-        base = words(group, 60 + 5 * group)
-        rows.append(" ".join(base))
-        for copy in range(group % 4):
-            changed = list(base)
-            for at in random.Random(100 * group + copy).sample(range(len(base)), copy):
-                changed[at] = "changed"
-            rows.append(" ".join(changed))
-    rows += [None, "", "!!!", "???", "one two", "One, two!", rows[0].upper(), "long " * 30_000]
+def classes_by_brute_force(rows):
+    """For each text the place of the first one of its class."""
     bags = []
     for text in rows:
         w = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
@@ -50,12 +42,45 @@ def test_near_duplicates_equal_classes_by_brute_force(texts):
             if bags[a] and bags[b] and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
                 old, new = max(want[a], want[b]), min(want[a], want[b])
                 want = [new if x == old else x for x in want]
+    return want
+
+
+def test_near_duplicates_equal_classes_by_brute_force(texts):
+    rows = []
+    for group in range(12):
+        base = words(group, 60 + 5 * group)
+        rows.append(" ".join(base))
+        for copy in range(group % 4):
+            changed = list(base)
+            for at in random.Random(100 * group + copy).sample(range(len(base)), copy):
+                changed[at] = "changed"
+            rows.append(" ".join(changed))
+    rows += [None, "", "!!!", "???", "one two", "One, two!", rows[0].upper(), "long " * 30_000]
+    want = classes_by_brute_force(rows)
     df = texts(*rows)
     got = {r.doc_id: r.class_id for r in near_duplicates(df).collect()}
     assert got == {i + 1: c + 1 for i, c in enumerate(want)}
     assert sorted(r.doc_id for r in drop_near_duplicates(df).select("doc_id").collect()) == sorted({c + 1 for c in want})
 
 
+@pytest.mark.parametrize("block_shingles", [1 << 16, 300])
+def test_pairs_are_found_among_many_texts_that_are_almost_similar(texts, block_shingles):
+    # Two texts of a pair differ in one word, those of different pairs in three or more.
+    base, rows = words(1, 80), []
+    for i, places in enumerate(itertools.islice(itertools.combinations(range(5, 70, 5), 2), 40)):
+        changed = list(base)
+        for place in places:
+            changed[place] = f"first{i}"
+        rows.append(" ".join(changed))
+        changed[75] = f"second{i}"
+        rows.append(" ".join(changed))
+    random.Random(3).shuffle(rows)
+    want = classes_by_brute_force(rows)
+    assert len(set(want)) == 40
+    got = {r.doc_id: r.class_id for r in near_duplicates(texts(*rows), bands=6, rows=1, block_shingles=block_shingles).collect()}
+    assert got == {i + 1: c + 1 for i, c in enumerate(want)}
+
+
 @pytest.mark.parametrize("weights", [(1, 1), (3, 1), (40, 25)])
 def test_signatures_estimate_weighted_jaccard(weights):
     a, b = weights
