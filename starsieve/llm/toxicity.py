@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from starsieve.llm.words import text_slices
 
 SAMPLE_TEXTS = 10_000  # labelled texts that the lexicon is learned from
-CANDIDATES = 300
+LEAST_TEXTS = 3  # toxic texts that a lexicon entry must occur in
+LEAST_SURE = 3  # standard errors by which it must be more frequent in toxic texts
 STEM = 4  # letters of the shortest stem
 
 # Letters of other alphabets and digits, and the plain letters they are read as.
@@ -102,23 +103,30 @@ class Lexicon:
 
 def fit_weights(lexicon: Lexicon, texts: list[str | None], labels: np.ndarray, steps: int = 25) -> None:
     """Set weights and bias by logistic regression with a Gaussian prior, by Newton's method."""
-    x = np.zeros((len(texts), len(lexicon.words) + 1))
-    x[:, -1] = 1
-    for row, text in enumerate(texts):
-        for i, value in lexicon.features(text).items():
-            x[row, i] = value
-    prior = np.append(np.full(len(lexicon.words), 0.1), 1e-3)
-    w = np.zeros(x.shape[1])
+    # A text has few of the words, so only its own values are kept; the last one is the bias.
+    size = len(lexicon.words) + 1
+    found = [{**lexicon.features(text), size - 1: 1.0} for text in texts]
+    columns, values = [np.array([*f]) for f in found], [np.array([*f.values()]) for f in found]
+    row, column, value = np.repeat(np.arange(len(texts)), [len(c) for c in columns]), np.concatenate(columns), np.concatenate(values)
+    prior = np.append(np.full(size - 1, 0.1), 1e-3)
+    w = np.zeros(size)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-x @ w))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(prior)
-        step = np.linalg.solve(hessian, x.T @ (labels - p) - prior * w)
+        p = 1 / (1 + np.exp(-np.bincount(row, value * w[column], len(texts))))
+        hessian = np.diag(prior)
+        for c, v, spread in zip(columns, values, p * (1 - p)):
+            hessian[c[:, None], c] += spread * v[:, None] * v
+        step = np.linalg.solve(hessian, np.bincount(column, value * (labels - p)[row], size) - prior * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
     lexicon.weights, lexicon.bias = np.maximum(w[:-1], 0), float(w[-1])
 
 
+def _entries(word: str) -> tuple[str, ...]:
+    """All lexicon entries that match a word: itself and its stems, up to the whole word."""
+    return word, *(word[:n] + "*" for n in range(STEM, len(word) + 1))
+
+
 def _text_counts(texts: list[str | None], entries) -> Counter:
     """In how many texts each entry occurs; ``entries`` gives those of a word."""
     counts: Counter = Counter()
@@ -128,24 +136,40 @@ def _text_counts(texts: list[str | None], entries) -> Counter:
 
 
 def _candidates(toxic: list[str | None], clean: list[str | None]) -> list[str]:
-    """Words and stems that are surely more frequent in toxic texts; of those that begin alike only the surest."""
-    def every(word: str) -> tuple[str, ...]:
-        return word, *(word[:n] + "*" for n in range(STEM, len(word)))
-
-    among_toxic = {w: n for w, n in _text_counts(toxic, every).items() if n >= 3}
-    among_clean = _text_counts(clean, functools.cache(lambda word: tuple(w for w in every(word) if w in among_toxic)))
-    sure = {}
-    for word, t in among_toxic.items():
-        c = among_clean[word]
+    """Words and stems that are surely more frequent in toxic texts, the surest first.
+
+    An entry is judged without the words that surer entries match already, so
+    each one adds words of its own.
+    """
+    def surely(t: int, c: int) -> float:
         odds = np.log((t + 0.5) / (len(toxic) + 1)) - np.log((c + 0.5) / (len(clean) + 1))
-        sure[word] = odds / (1 / (t + 0.5) + 1 / (c + 0.5)) ** 0.5  # in standard errors
+        return odds / (1 / (t + 0.5) + 1 / (c + 0.5)) ** 0.5  # in standard errors
+
+    among_toxic = {w: n for w, n in _text_counts(toxic, _entries).items() if n >= LEAST_TEXTS}
+    among_clean = _text_counts(clean, functools.cache(lambda word: tuple(w for w in _entries(word) if w in among_toxic)))
+    sure = {w: s for w, t in among_toxic.items() if (s := surely(t, among_clean[w])) > LEAST_SURE}
+
+    matches: dict[str, set[str]] = {w: set() for w in sure}
+    places: dict[str, tuple[list[int], list[int]]] = {}  # the toxic and the clean texts that have a word
+    known = functools.cache(lambda word: tuple(w for w in _entries(word) if w in sure))
+    for side, texts in enumerate((toxic, clean)):
+        for i, text in enumerate(texts):
+            for word in set(_WORD.findall(folded(text))):
+                if known(word):
+                    places.setdefault(word, ([], []))[side].append(i)
+    for word in places:
+        for entry in known(word):
+            matches[entry].add(word)
+
     chosen: list[str] = []
-    for word in sorted((w for w in sure if sure[w] > 3), key=lambda w: (-sure[w], -len(w.removesuffix("*")), w)):
-        stem = word.removesuffix("*")
-        if not any(stem.startswith(x) or x.startswith(stem) for x in (c.removesuffix("*") for c in chosen)):
-            chosen.append(word)
-        if len(chosen) == CANDIDATES:
-            break
+    matched: set[str] = set()
+    # Of entries that are equally sure the longest comes first, and a stem before its own whole word.
+    for entry in sorted(sure, key=lambda w: (-sure[w], -len(w), w)):
+        new = matches[entry] - matched
+        t, c = (len(set().union(*(places[word][side] for word in new))) for side in (0, 1))
+        if t >= LEAST_TEXTS and surely(t, c) > LEAST_SURE:
+            chosen.append(entry)
+            matched |= new
     return chosen
 
 

@@ -74,6 +74,22 @@ def test_toxic_words_are_found_in_disguise(spark, texts):
     assert learn_lexicon(texts("a"), labels.where("false")).score("a") == 0.5
 
 
+def test_longer_words_of_abuse_are_learned_beside_shorter_ones(spark, texts):
+    # Made-up words of abuse; harmless texts often say "blaterm".
+    rows = ["you vex"] * 30 + ["you vexhole"] * 30 + ["what a blatero"] * 30 + ["such blateros"] * 30 + ["a blaterm is what such a friend of you says"] * 200
+    labels = spark.createDataFrame([(i, int(i <= 120)) for i in range(1, 321)], "doc_id long, toxic int")
+    lexicon = learn_lexicon(texts(*rows), labels)
+    assert [lexicon.score(t) >= 0.5 for t in ("vex", "vexhole", "blatero", "blateros", "blaterm")] == [True, True, True, True, False]
+
+
+def test_lexicon_holds_every_sure_word(spark, texts):
+    # Made-up words of abuse, none the beginning of another.
+    words = ["".join("bdfghjkmnp"[int(d)] + "u" for d in f"{n:03}") for n in range(350)]
+    labels = spark.createDataFrame([(i, int(i <= 20)) for i in range(1, 221)], "doc_id long, toxic int")
+    lexicon = learn_lexicon(texts(*[" ".join(words)] * 20, *["a friend"] * 200), labels)
+    assert all(lexicon.features(word) for word in words)
+
+
 def test_exception_phrases_spare_their_words():
     lexicon = Lexicon([folded("trash")], ("trash can",))
     assert lexicon.features("the trash can") == {}
