@@ -1,8 +1,9 @@
 """Secrets in texts: known credential formats, and literals assigned to sensitive names.
 
 Besides the fixed patterns, source and configuration syntax is read as pairs of
-a name and a literal (``name = "x"``, ``name: x``, ``name => 'x'``).  A name
-that stands for an earlier literal passes it on, and each literal is scored by
+a name and a literal (``name = "x"``, ``name: x``, ``name => 'x'``,
+``name: str = "x"``, ``$name = 'x'``).  A name that stands for an earlier
+literal, also as ``$NAME`` or ``${NAME}``, passes it on, and each literal is scored by
 how sensitive the names it ends up under are and by how random it looks.
 """
 
@@ -24,7 +25,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = ("passw", "secret", "token", "key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""")
+# A declared type between name and "=": "name: str | None = ...", "name: String? = ...", "name string = ...".
+_TYPE = r"""[\x20\t]*+:[\x20\t]*+(&?(?:'\w++[\x20])?[A-Za-z_][\w.]*+(?:\[[^\]\n=]*+\]|<[^>\n=]*+>)*+[?!]?(?:[\x20]?\|[\x20]?[A-Za-z_][\w.]*+)*+)|[\x20\t]++string"""
+_PAIR = re.compile(
+    r"""(?<![\w.$-])(?:\$(?:(?:env|script|global|local|private):)?)?([A-Za-z_][\w.-]*+)["'\]]{0,2}(?:(?:""" + _TYPE + r""")(?=[\x20\t]*+=[^=>]))?"""
+    r"""[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+(?:"([^"\n]*)"|'([^'\n]*)'|(\$\{\w++\}|[^\s"',;(){}\[\]<>]+))""")
+_REFERENCE = re.compile(r"\$(?:\{(\w+)\}|(\w+))")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How much each part of a name says that its value is secret.
 SENSITIVE = {
@@ -55,14 +61,17 @@ def assigned_secrets(text: str) -> list[tuple]:
     for m in _PAIR.finditer(text):
         group = m.lastindex
         value, where = m[group], m.span(group)
-        if group == 4 and value in literals:
-            where = literals[value]
-        elif group == 4 and not re.search(r"\d", value):
+        passed = _REFERENCE.fullmatch(value) if group != 4 else None  # single quotes keep a $ as it is
+        name = passed[passed.lastindex] if passed else value
+        if (passed or group == 5) and name in literals:
+            where = literals[name]
+        elif group == 5 and (value.startswith("${") or not re.search(r"\d", value)):
             continue  # a bare word without digits is a name or prose
         literals[m[1]] = where
         value = text[where[0]:where[1]]
         if len(value) >= LEAST_LENGTH and " " not in value:
-            score = sensitivity(m[1]) * randomness(value)
+            # In "note: password = ..." the word read as a type may be the telling one.
+            score = max(sensitivity(m[1]), sensitivity(m[2] or "")) * randomness(value)
             if score >= LEAST_SCORE:
                 scores[where] = max(score, scores.get(where, 0.0))
     return [("literal", start, end, False, score) for (start, end), score in scores.items()]

@@ -6,7 +6,7 @@ from starsieve.llm.decontamination import benchmark_overlap, drop_contaminated,
 from starsieve.llm.language_id import identify_languages, language_profiles
 from starsieve.llm.license_scan import license_notices
 from starsieve.llm.personal_data import find_personal_data
-from starsieve.llm.secret_scan import find_secrets
+from starsieve.llm.secret_scan import find_secrets, secrets_in
 from starsieve.llm.toxicity import Lexicon, drop_toxic, folded, learn_lexicon, score_toxicity
 
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven small birds watch from trees"
@@ -48,6 +48,16 @@ def test_secrets_and_passed_on_constants(texts):
         1: [("literal", "q8Zr4TxL09vw")], 2: [("access", rows[1])], 3: [], 4: [], 5: [("hex", rows[4])], 6: []}
 
 
+def test_secrets_of_typed_and_dollar_names():
+    # Made-up credentials.
+    value = "q8Zr4TxL09vw"
+    for text in (f'db_pwd: str = "{value}"', f"const dbPwd: string | null = '{value}'", f'val dbPwd: String? = "{value}"', f'pwd: Optional[str] = "{value}"',
+                 f'var dbPwd string = "{value}"', f"$dbPwd = '{value}';", f'$env:DB_PWD = "{value}"', f"X={value}\nDB_PWD=$X", f"X='{value}'\nDB_PWD=${{X}}",
+                 f"X='{value}'\nDB_PWD=\"${{X}}\"", f"$x = '{value}'; $dbPwd = $x;", f"note: pwd = {value}"):
+        assert [text[s[1]:s[2]] for s in secrets_in(text)] == [value], text
+    assert secrets_in("db_pwd: str = OTHER\nDB_PWD=${DB_PWD_2}\nif pwd: x == 12345678") == []
+
+
 def test_license_phrases_and_notices(texts):
     df = license_notices(texts("CC-BY, cc by", "Licensed under the (new) Apache License, Version 2.0", "all rights", None, "General\nPublic License x"))
     got = {r.doc_id: (r.n_words, [s.start for s in r.phrases], [s.label for s in r.notices]) for r in df.collect()}
