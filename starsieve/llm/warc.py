@@ -27,6 +27,7 @@ from starsieve.session import work_path
 CHUNK = 1 << 20
 LEVEL = 6
 RECORD_END = "\r\n\r\n"
+PAGE = "<urn:page:"  # starts the record id of a page with an id; a page without one gets a random UUID
 _UNSAFE = re.compile(r"[\x00-\x20\x7F]")
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
@@ -35,18 +36,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, html: str, refers_to: int | None, date: str) -> str:
+def _record(page_id: int | None, url: str | None, html: str, refers_to: int | None, date: str) -> str:
     """A response record with its payload, or a revisit record that only names the response."""
     payload = html.encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    record_id = f"{PAGE}{page_id}>" if page_id is not None else f"<{uuid.uuid4().urn}>"
     lines = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {record_id}", f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(http) + (len(payload) if refers_to is None else 0)}"]
     if url is not None:
         lines.append("WARC-Target-URI: " + _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        lines += [f"WARC-Refers-To: {PAGE}{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join(lines) + "\r\n\r\n" + http + (html if refers_to is None else "")
 
 
@@ -62,7 +64,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
 
     Of equal payloads of at least ``least_bytes`` bytes the page with the
     largest id is the response, the others are revisits of it.  A null html is
-    an empty payload.
+    an empty payload.  A page with a null page_id is always a response of its
+    own, and is read back with a null page_id.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     revisits = _revisits(pages, least_bytes)
@@ -180,7 +183,7 @@ def _parsed(header: dict[str, str], record: bytes) -> tuple:
     """A record's row; digest and size of a response are taken from its payload."""
     block = record[record.index(b"\r\n\r\n") + 4:]
     http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda field: int(header[field].rpartition(":")[2].rstrip(">"))
+    number = lambda field: int(header[field].removeprefix(PAGE).rstrip(">")) if header[field].startswith(PAGE) else None
     if header["warc-type"] == "revisit":
         size, digest = int(_header(http)["content-length"]), header["warc-payload-digest"].removeprefix("sha1:")
         return number("warc-record-id"), header.get("warc-target-uri"), "revisit", number("warc-refers-to"), size, digest

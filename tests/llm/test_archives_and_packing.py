@@ -24,6 +24,13 @@ def test_pages_survive_the_archives(spark):
     assert archived(pages.where("false")).count() == 0
 
 
+def test_pages_without_id_survive_the_archives(spark):
+    pages = spark.createDataFrame([(None, "http://a.example/1", "same"), (None, None, "same"), (1, None, "same"), (2, None, "same"), (None, None, "alone")],
+                                  "page_id long, url string, html string")
+    rows = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in archived(pages).collect()]
+    assert sorted(rows, key=str) == [(1, "revisit", 2, 4), (2, "response", None, 4), *[(None, "response", None, 4)] * 2, (None, "response", None, 5)]
+
+
 @pytest.mark.parametrize("text", ["", "a", " a", "a  b", "a   b", "x \n y\n\n z ", "it's 12 o'clock\t now", "é ü  ñ  ", "<|endoftext|> a", "\n"])
 def test_word_by_word_tokens_equal_whole_text_tokens(text):
     tokens = TokenBytes(open(TOKENIZER, encoding="utf-8").read())
