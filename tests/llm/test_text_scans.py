@@ -64,6 +64,16 @@ def test_license_phrases_and_notices(texts):
     assert got == {1: (4, [0, 2], []), 2: (9, [], ["apache-2.0"]), 3: (2, [], []), 4: (0, [], []), 5: (4, [0], [])}
 
 
+def test_license_notices_are_told_apart(texts):
+    terms = "licensed under a Creative Commons Attribution{} 4.0 International License"
+    rows = {terms.format(""): ["cc-by"], terms.format("-NonCommercial"): ["cc-by-nc"], terms.format("-ShareAlike"): ["cc-by-sa"],
+            terms.format("-NonCommercial-ShareAlike"): ["cc-by-nc-sa"], terms.format(" Non-Commercial"): ["cc-by-nc"],
+            "licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"], "licensed under the GNU Lesser General Public License version 3": [],
+            "released under the, released under the, released under the": [], "released under the MIT license": ["mit"], "mit": []}
+    got = {r.doc_id: [s.label for s in r.notices] for r in license_notices(texts(*rows)).collect()}
+    assert got == dict(enumerate(rows.values(), 1))
+
+
 def test_language_profiles(spark, texts):
     rows = [("en", "the weather was the thing that they thought about"), ("de", "das wetter ist schön und der hund schläft nicht")] * 3
     labelled = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(rows)], "doc_id long, text string, lang string")
