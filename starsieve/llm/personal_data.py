@@ -25,7 +25,10 @@ _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"\S+")
+# Letters of scripts that are written without spaces or join endings to numbers: Thai to Khmer, kana, Han, Hangul, full-width forms.
+_UNSPACED = "\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uAC00-\uD7AF\uFF00-\uFFEF"
+_JOINED = re.compile(f"[{_UNSPACED}]")
+_TOKEN = re.compile(rf"[^\s:=<>{_UNSPACED}]+|[{_UNSPACED}]+")
 _EDGE = re.compile(r"[(\[\"']*(.*?)[.,;:!?\"'\])]*$", re.DOTALL)
 
 # Made-up examples; [kind ...] marks a span of that kind.
@@ -37,6 +40,9 @@ EXAMPLES = (
     "account [iban FR14 2004 1010 0505 0001 3007 606] in paris", "pay into [iban ES91 2100 0418 4502 0005 1332] today",
     "konto [iban DE12 5001 0517 0648 4898 90] bei der bank", "the iban is [iban NL91 ABNA 0417 1643 00] and no other",
     "iban [iban DE89370400440532013000] is hers", "to [iban FR1420041010050500013007606] at once", "cuenta [iban ES9121000418450200051332] de ana",
+    "iban [iban GB29NWBK60161331926819] please", "pay to [iban NL91ABNA0417164300] today", "conto [iban IT60X0542811101000000123456] di anna",
+    "iban=[iban BE68539007547034]", "account: [iban IE29AIBK93115212345678], thanks", "rib [iban FR7630006000011234567890189] svp", "send to [iban MT84MALT011000012345MTLCAST001S] now",
+    "ssn=[ssn 318-22-4471]", "<td>[ssn 527-81-3306]</td>", "号码是[ssn 431-66-2095]，请确认",
     "call me at [local_phone 555-867-5309] tonight", "phone [local_phone (212) 555-0143] after six", "tel [local_phone 415-555-2671] or write",
     "fax [local_phone (650) 555-0199] is broken", "reach her on [local_phone 303-555-0188] any day", "office: [local_phone (503) 555-0110], ask for him",
     "my cell is [local_phone 917-555-0175] now", "dial [local_phone (808) 555-0133] from there",
@@ -47,6 +53,9 @@ EXAMPLES = (
     "call +1 (017) 555-7713 now", "host 192.168.10.24 is down", "at 12:45:10 the 7th run ended", "flight LH 4512 to gate B22 at 0615",
     "key 04dbebab91ab85687d33eeaaf9ac699e1188f962 expired", "part A4-889-X2 costs 45.00", "score 3-2-1 after 90 minutes", "article 5 section 12 of 1998",
     "mail a.34@mail7.example.com for more", "lot 88-12-445 was sold for 12 000", "tel. und fax im 2 stock", "code 12-34 and 56-78 work",
+    "at 10:45 and 11:30", "width=200 height=35", "<td>45</td><td>1998</td>", "共有3500人在2019年", "id=4471-22", "model AB12CD34 and SN2044871 ship",
+    "commit a94a8fe5ccb19ba61c4c0873d391e987982fbbd3 broke it", "ref 12-345-6789 and 1234-56-789", "file img20190412x2.png is 20kb", "sku 88-123-4567-1 sold",
+    "2021-03-15T10:45:10Z started", "id 550e8400-e29b-41d4-a716-446655440000 is new", "host 10.20.30.40 and 126.40.69.100 answer", "<a href=/p/2019/07/item-4471.html>",
 )
 
 
@@ -57,21 +66,35 @@ def shape(word: str) -> str:
     return word.replace("\0", "")
 
 
+def outline(word: str) -> str:
+    """A coarser form that unseen words share with known ones: the kinds of the first five characters, and the length in fives."""
+    start = "".join("9" if c.isdigit() else ("X" if c.isupper() else "x") if c.isalpha() else "-" for c in word[:5])
+    return f"{start} {min(len(word) // 5, 7)} {word.isalnum()}"
+
+
+def _word_start(text: str, at: int, end: int) -> int:
+    """Where the word that ends at ``end`` starts, not before ``at``."""
+    joined = end > at and bool(_JOINED.match(text[end - 1]))
+    while end > at and not _between(text[end - 1]) and bool(_JOINED.match(text[end - 1])) == joined:
+        end -= 1
+    return end
+
+
+def _between(char: str) -> bool:
+    return char.isspace() or char in ":=<>"
+
+
 def digit_runs(text: str) -> list[list[tuple[int, int]]]:
     """Runs of words with a digit, each with the word before and after it: everything that a personal number can touch."""
     runs: list[list[tuple[int, int]]] = []
     at = 0
     while (digit := _DIGIT.search(text, at)) is not None:
-        start = digit.start()
-        while start > at and not text[start - 1].isspace():
-            start -= 1
+        start = _word_start(text, at, digit.end())
         words = []
-        before = start
-        while before > at and text[before - 1].isspace():
-            before -= 1
-        end, before = before, before
-        while before > at and not text[before - 1].isspace():
-            before -= 1
+        end = start
+        while end > at and _between(text[end - 1]):
+            end -= 1
+        before = _word_start(text, at, end)
         if before < end:
             words.append((before, end))
         for word in _TOKEN.finditer(text, start):
@@ -108,7 +131,7 @@ class Tagger:
                 for start, end in words:
                     kind, first = next(((k, s) for k, s, e in marks if s <= start and end <= e), ("", 0))
                     truth.append(self.labels.index(kind and ("B" if start == first else "I") + kind))
-                sequences.append(self._features([shape(text[s:e]) for s, e in words], learn=True))
+                sequences.append(self._features([text[s:e] for s, e in words], learn=True))
                 truths.append(truth)
         self.model = ChainModel(len(self.ids) + 1, len(self.labels))
         features, sizes = self._padded(sequences)
@@ -128,19 +151,20 @@ class Tagger:
                 text += span
         return text, marks
 
-    def _features(self, shapes: list[str], learn: bool = False) -> list[list[int]]:
-        """Ids of each word's own shape, its neighbours' and the pair with the next; 0 for what was not seen in training."""
-        around = ["^", *shapes, "$"]
+    def _features(self, words: list[str], learn: bool = False) -> list[list[int]]:
+        """Ids of each word's own shape, its neighbours', the pair with the next, its outline and what all words share; 0 for what was not seen in training."""
+        around = ["^", *map(shape, words), "$"]
         rows = []
         for i in range(1, len(around) - 1):
-            keys = [(0, around[i]), (1, around[i - 1]), (2, around[i + 1]), (3, around[i] + " " + around[i + 1])]
+            keys = [(0, around[i]), (1, around[i - 1]), (2, around[i + 1]), (3, around[i] + " " + around[i + 1]),
+                    (4, outline(words[i - 1])), (5, "")]
             rows.append([self.ids.setdefault(k, len(self.ids) + 1) if learn else self.ids.get(k, 0) for k in keys])
         return rows
 
     @staticmethod
     def _padded(sequences: list[list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(s) for s in sequences])
-        features = np.zeros((len(sequences), sizes.max(), 4), np.int64)
+        features = np.zeros((len(sequences), sizes.max(), len(sequences[0][0])), np.int64)
         for row, sequence in zip(features, sequences):
             row[:len(sequence)] = sequence
         return features, sizes
@@ -152,16 +176,14 @@ class Tagger:
         for i, text in enumerate(texts):
             for run in digit_runs(text):
                 words = [_core(text, w) for w in run]
-                features = self._features([shape(text[s:e]) for s, e in words])
-                if any(row[0] for row in features):
-                    runs.append((i, words, features))
+                runs.append((i, words, self._features([text[s:e] for s, e in words])))
         runs.sort(key=lambda run: len(run[1]))  # neighbours have about the same length, so padding stays small
         for at in range(0, len(runs), 256):
             some = runs[at:at + 256]
-            for (i, words, features), row in zip(some, self.model.decode(*self._padded([r[2] for r in some]))):
+            for (i, words, _), row in zip(some, self.model.decode(*self._padded([r[2] for r in some]))):
                 current = None
-                for (start, end), own, label in zip(words, features, row):
-                    name = self.labels[label] if own[0] else ""
+                for (start, end), label in zip(words, row):
+                    name = self.labels[label]
                     if name.startswith("I") and current and current[0] == name[1:]:
                         current[2] = end
                         continue

@@ -41,6 +41,15 @@ def test_personal_data(texts):
     assert found(find_personal_data(texts(*alone)), alone) == {1: [("card", alone[0])]}
 
 
+def test_personal_numbers_of_new_forms_and_joined_to_other_text(texts):
+    # Made-up numbers.
+    rows = {"pay GB29NWBK60161331926819 now": "GB29NWBK60161331926819", "to CH9300762011623852957 please": "CH9300762011623852957",
+            "SSN:219-45-6780": "219-45-6780", "ssn=219-45-6780": "219-45-6780", "<td>219-45-6780</td>": "219-45-6780",
+            "他的号码是219-45-6780。谢谢": "219-45-6780", "番号は555-867-5309です": "555-867-5309", "on 2024-11-05 at 12:30 we sold 1,200 of item 77-120": None}
+    spans = found(find_personal_data(texts(*rows)), list(rows))
+    assert [[text for _, text in s] for s in spans.values()] == [[n] if n else [] for n in rows.values()]
+
+
 def test_secrets_and_passed_on_constants(texts):
     # Made-up credentials.
     rows = ['KEY_A = "q8Zr4TxL09vw"\ndb_password = KEY_A', "AKIA" + "Z9" * 8, "token: short", None, "f" * 32 + "0", "see note: 12345678 apples"]
