@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.decontamination import benchmark_overlap, with_hit_words
 from starsieve.llm.exact_duplicates import exact_duplicates
+from starsieve.llm.filter_audit import audit_filters
 from starsieve.llm.language_id import fold, identify_languages, language_profiles
 from starsieve.llm.license_scan import license_notices
 from starsieve.llm.near_duplicates import near_duplicates
@@ -14,10 +15,13 @@ from starsieve.llm.packing import packed_documents
 from starsieve.llm.personal_data import find_personal_data
 from starsieve.llm.secret_scan import find_secrets
 from starsieve.llm.spans import base_spans, count_kind, listed
+from starsieve.llm.tables import table_stream
 from starsieve.llm.toxicity import learn_lexicon, score_toxicity
 from starsieve.llm.warc import archived
 from starsieve.session import read_table
 
+AUDIT_BATCHES = 4  # the filter audit reads its state once a batch
+
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, and whether it stays."""
@@ -87,3 +91,8 @@ def find_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its WARC record tells after a round trip through normalised archives."""
     return archived(read_table(spark, data_dir, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language at every step of every order of applying them."""
+    return audit_filters(table_stream(spark, data_dir, "documents", AUDIT_BATCHES), read_table(spark, data_dir, "labels"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.session import work_path
+from starsieve.session import read_table, table_path, work_path
 
 BLOCK_BITS = 4096
 MAX_FILTER_BITS = 1 << 30
@@ -18,6 +18,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
+    """One table of a data folder as a file stream that takes about ``batches`` micro-batches.
+
+    The table is a folder of part files or a single file; streams read folders
+    only, so a single file is picked from the data folder by its name.
+    """
+    found = read_table(spark, data_dir, table)
+    files = found.inputFiles()
+    path, name = table_path(data_dir, table), table_path("", table).lstrip("/")
+    reader = spark.readStream.schema(found.schema).option("maxFilesPerTrigger", max(1, -(-len(files) // batches)))
+    if any(file.rpartition("/")[2] == name for file in files):
+        return reader.option("pathGlobFilter", name).parquet(data_dir)
+    return reader.parquet(path)
+
+
 def filter_blocks(n_keys: int) -> int:
     """Blocks of a Bloom filter with 16 bits a key, at most 128 MB; beyond that it only lets more rows through."""
     return max(1, min(16 * n_keys, MAX_FILTER_BITS) // BLOCK_BITS)
