@@ -11,6 +11,7 @@ from starsieve.llm.filter_audit import audit_filters
 from starsieve.llm.language_id import fold, identify_languages, language_profiles
 from starsieve.llm.license_scan import license_notices
 from starsieve.llm.near_duplicates import near_duplicates
+from starsieve.llm.nearest_vectors import nearest_vectors
 from starsieve.llm.packing import packed_documents
 from starsieve.llm.personal_data import find_personal_data
 from starsieve.llm.secret_scan import find_secrets
@@ -96,3 +97,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from each language at every step of every order of applying them."""
     return audit_filters(table_stream(spark, data_dir, "documents", AUDIT_BATCHES), read_table(spark, data_dir, "labels"))
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
