@@ -39,19 +39,20 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of every file under ``path`` as ``(source_file, line_no, line)``.
 
     A file is named by its folder ``source_file=NAME`` if it lies in one.
-    ``line_no`` is 1-based within the file, empty lines included.  Large files
-    are split across tasks: each split's lines are counted, the counts are
-    turned into per-file offsets over the (file, split) table -- one row per
-    split, never per line -- and added to each line's position in its split.
+    ``line_no`` is 1-based within the file, empty lines included.  Spark splits
+    large files across tasks, and differently whenever its settings or cores
+    change, so the text is read once and stored with each line's split and
+    position.  The stored splits' line counts give every split's offset in its
+    file: one row per split, never per line.
     """
     text = spark.read.text(path)
-    raw = text.select(
+    raw = _stored(text.select(
         F.col("source_file" if "source_file" in text.columns else "_metadata.file_name").cast("string").alias("source_file"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("__row"),
-    )
+    ), "csv-lines")
     splits = raw.groupBy("__path", "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     offsets = _stored(splits.select(

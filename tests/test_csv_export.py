@@ -49,13 +49,27 @@ def test_line_numbers_survive_file_splits(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
         df = csv_export.read_csv_lines(spark, scratch)
-        assert df.rdd.getNumPartitions() > 1
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 1
         got = sorted((r["line_no"], r["line"]) for r in df.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, text) for i, text in enumerate(lines)]
 
 
+def test_no_line_is_lost_when_files_are_split_differently_later(spark, scratch):
+    lines = ["h"] + [f"line {i}" for i in range(2, 5001)]
+    _write(scratch, "big.csv", lines)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for built, run in (("2048", "5000"), ("1g", "3000")):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", built)
+            df = csv_export.read_csv_lines(spark, scratch)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", run)
+            assert sorted((r["line_no"], r["line"]) for r in df.collect()) == list(enumerate(lines, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_type_inference_per_file(spark):
     lines = spark.createDataFrame([
         ("f.csv", 1, "a,b,c,d"), ("f.csv", 2, "1,1.5,x,NA"), ("f.csv", 3, "-2,3,y,"), ("f.csv", 4, ""),
