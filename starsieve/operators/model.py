@@ -11,13 +11,16 @@ duration of the fit and released afterwards.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.rules import verdict
@@ -172,9 +175,9 @@ def mllib_loss_by_round(model: PipelineModel, df: DataFrame) -> list[float]:
 def log_loss_by_round(model: PipelineModel, df: DataFrame, eps: float = 1e-15) -> list[float]:
     """Mean log-loss on ``df`` after each boosting round, probabilities clipped to ``[eps, 1 - eps]``.
 
-    Each tree's prediction is added as a column (JVM-side), the running
-    margins give every round's class-1 probability ``sigmoid(2F)`` per row, and
-    one aggregation averages the clipped losses per round.
+    Each tree's prediction is added as a column.  Their running sum is the
+    margin ``F`` after each round, which gives the class-1 probability
+    ``sigmoid(2F)``.  Losses are summed per batch of rows and round first.
     """
     gbt = trees(model)
     scored = _prepared_for_trees(model, df)
@@ -184,25 +187,25 @@ def log_loss_by_round(model: PipelineModel, df: DataFrame, eps: float = 1e-15) -
         scored = tree.copy().setFeaturesCol(gbt.getFeaturesCol()).setPredictionCol(name).transform(scored)
         names.append(name)
     steps = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, gbt.treeWeights)])
-    running = F.transform(
-        F.sequence(F.lit(1), F.lit(len(names))),
-        lambda r: F.aggregate(F.slice(steps, 1, r), F.lit(0.0), lambda acc, x: acc + x),
-    )
-    y = F.col(LABEL_COL).cast("double")
-    losses = F.transform(running, lambda m: _clipped_loss(y, m, eps))
+
+    def batch_losses(batches):
+        for batch in batches:
+            if len(batch):
+                label = batch[LABEL_COL].to_numpy()[:, None]
+                margin = np.stack(batch["steps"].to_numpy()).cumsum(axis=1)
+                p = np.clip(1 / (1 + np.exp(-2 * margin)), eps, 1 - eps)
+                loss = -(label * np.log(p) + (1 - label) * np.log(1 - p)).sum(axis=0)
+                yield pd.DataFrame({"round": np.arange(len(loss)), "loss": loss, "rows": len(batch)})
+
     per_round = (
-        scored.select(F.posexplode(losses).alias("round", "loss"))
-        .groupBy("round").agg(F.avg("loss").alias("loss"))
+        scored.select(F.col(LABEL_COL).cast("double").alias(LABEL_COL), steps.alias("steps"))
+        .mapInPandas(batch_losses, "round int, loss double, rows long")
+        .groupBy("round").agg((F.sum("loss") / F.sum("rows")).alias("loss"))
         .collect()
     )
     return [r["loss"] for r in sorted(per_round, key=lambda r: r["round"])]
 
 
-def _clipped_loss(y, margin, eps):
-    p = F.least(F.greatest(F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin)), F.lit(eps)), F.lit(1.0 - eps))
-    return -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
-
-
 @dataclass(frozen=True)
 class EarlyStoppedFit:
     model: PipelineModel
@@ -268,8 +271,7 @@ def fit_with_early_stopping(train: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
     With ``enabled="auto"`` early stopping applies above 10,000 training rows:
     a share of the rows is held back (see :func:`hold_back`) and never used to
     fit.  Trees are fitted for all rounds, the validation loss of every round is
-    computed in one pass, and the kept round count follows the patience rule;
-    the model is refitted to that many rounds when it is smaller.
+    computed in one pass, and the patience rule says how many of the trees stay.
     """
     data = _training_input(train, spec)
     n = data.count()
@@ -281,14 +283,39 @@ def fit_with_early_stopping(train: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
     losses = log_loss_by_round(model, val_rows)
     baseline = math.log(2.0)  # the trees start from a zero margin: probability 0.5
     rounds = stopping_round(losses, baseline, params.patience, params.tolerance)
-    if rounds < params.rounds:
-        model = fit_classifier(fit_rows, spec, params, rounds=rounds)
-    return EarlyStoppedFit(model, n, m, rounds)
+    return EarlyStoppedFit(first_rounds(model, rounds), n, m, rounds)
+
+
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model as it was after the first ``rounds`` boosting rounds: later trees only correct earlier ones."""
+    full = trees(model)
+    grown = full.trees
+    if rounds >= len(grown):
+        return model
+    gateway = SparkSession.active().sparkContext._gateway
+    spark_ml = gateway.jvm.org.apache.spark.ml
+    kept = gateway.new_array(spark_ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i in range(rounds):
+        kept[i], weights[i] = grown[i]._java_obj, float(full.treeWeights[i])
+    cut = GBTClassificationModel(spark_ml.classification.GBTClassificationModel(full.uid, kept, weights, full.numFeatures, full.numClasses))
+    full._copyValues(cut)
+    return PipelineModel([cut if s is full else s for s in model.stages])
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save every fitted value (means, modes, vocabularies, bins, trees) to a new folder ``path``."""
-    model.write().save(path)
+    """Save every fitted value (means, modes, vocabularies, bins, trees) to a new folder ``path``.
+
+    The model is written beside ``path`` and renamed when it is whole, so a
+    save that was interrupted leaves nothing there.
+    """
+    unfinished = f"{path.rstrip('/')}-unfinished-{uuid.uuid4().hex[:12]}"
+    model.write().save(unfinished)
+    context = SparkSession.active().sparkContext
+    source, target = (context._jvm.org.apache.hadoop.fs.Path(p) for p in (unfinished, path))
+    files = source.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"{path} exists already; the model stays in {unfinished}")
 
 
 def load_model(path: str) -> PipelineModel:

@@ -81,13 +81,18 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, test: bool = True, repo
     return metrics.classification_report(scored) if report else scored
 
 
+def _exported_catalogue(spark: SparkSession, csv_path: str, spec: CatalogSpec) -> DataFrame:
+    """Training rows of a folder of catalogue CSV exports, all files together."""
+    path = work_path(spark, "exported-catalogue")
+    write_table(load_catalog_csv(spark, csv_path, spec).select(*spec.column_names), path)
+    return prepare_training_table({"exports": read_output(spark, path)}, spec)
+
+
 def evaluate_csv_exports(spark: SparkSession, csv_path: str, params: BoostingParams = BoostingParams(),
                          test_share: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> DataFrame:
     """Train on a folder of catalogue CSV exports and report on the held-out planets in them."""
     spec = DEFAULT_SPEC
-    path = work_path(spark, "exported-catalogue")
-    write_table(load_catalog_csv(spark, csv_path, spec).select(*spec.column_names), path)
-    data = held_out(prepare_training_table({"exports": read_output(spark, path)}, spec), spec, test_share, seed)
+    data = held_out(_exported_catalogue(spark, csv_path, spec), spec, test_share, seed)
     scored = work_path(spark, "holdout-predictions")
     write_table(predict(fit_pipeline(data.train, spec, params), data.test, keep=("label",)), scored)
     return metrics.classification_report(read_output(spark, scored))
@@ -184,20 +189,32 @@ def score_accepted(model, accepted: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
     return with_verdict(scored, spec).select(spec.candidate_key, *keep, "prediction", "verdict")
 
 
-def classify_candidates(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
-                        verdict_path: str | None = None, quarantine_path: str | None = None,
-                        early_stopping: bool = False) -> DataFrame:
-    """Fit once on the catalogue, quarantine bad submissions, write one verdict per accepted one."""
+def _classified(spark: SparkSession, data_dir: str, fit, verdict_path: str | None, quarantine_path: str | None) -> DataFrame:
+    """Quarantine bad submissions, then write one verdict of the model that ``fit`` gives per accepted one."""
     checked_path = work_path(spark, "checked-candidates")
     write_table(intake.checked_submissions(raw_candidates(spark, data_dir)), checked_path)
     checked = read_output(spark, checked_path)
     write_table(intake.rejected_rows(checked), quarantine_path or work_path(spark, "quarantine"))
-    model = fit_on_catalogue(spark, data_dir, params, early_stopping=early_stopping)
     path = verdict_path or work_path(spark, "verdicts")
-    write_table(score_accepted(model, intake.accepted_rows(checked)), path)
+    write_table(score_accepted(fit(), intake.accepted_rows(checked)), path)
     return read_output(spark, path)
 
 
+def classify_candidates(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
+                        verdict_path: str | None = None, quarantine_path: str | None = None,
+                        early_stopping: bool = False) -> DataFrame:
+    """Fit once on the catalogue, quarantine bad submissions, write one verdict per accepted one."""
+    return _classified(spark, data_dir, lambda: fit_on_catalogue(spark, data_dir, params, early_stopping=early_stopping),
+                       verdict_path, quarantine_path)
+
+
+def classify_from_csv_exports(spark: SparkSession, csv_path: str, data_dir: str, params: BoostingParams = BoostingParams(),
+                              verdict_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Like :func:`classify_candidates`, with the model fitted on a folder of catalogue CSV exports instead of the tables."""
+    return _classified(spark, data_dir, lambda: fit_pipeline(_exported_catalogue(spark, csv_path, DEFAULT_SPEC), DEFAULT_SPEC, params),
+                       verdict_path, quarantine_path)
+
+
 def saved_model(spark: SparkSession, data_dir: str, path: str, params: BoostingParams = BoostingParams()):
     """The model saved at ``path``; where there is none yet, fit one on the catalogue and save it."""
     try:

@@ -1,7 +1,8 @@
 """Jobs that follow how the classifier does on real intake, and what to look at next.
 
-Each fits one model on the whole catalogue, as ``classify_candidates`` does, and
-scores every accepted candidate with it.
+Each scores every accepted candidate with one model.  With a ``model_path`` that
+is the model saved there, which the first job to run fits and saves, so that any
+number of reports share one fit; without, the job fits a model for itself.
 """
 
 from __future__ import annotations
@@ -14,27 +15,28 @@ from starsieve.operators.features import ONEHOT_SUFFIX
 from starsieve.operators.model import BoostingParams, predict, with_verdict
 from starsieve.operators.order import numbered
 from starsieve.plans.candidates import raw_candidates
-from starsieve.plans.classifier import fit_on_catalogue, utc_day
+from starsieve.plans.classifier import fit_on_catalogue, saved_model, utc_day
 from starsieve.session import read_table
 from starsieve.spec import DEFAULT_SPEC
 
 
-def _scored_candidates(spark: SparkSession, data_dir: str, params: BoostingParams) -> DataFrame:
+def _scored_candidates(spark: SparkSession, data_dir: str, params: BoostingParams, model_path: str | None) -> DataFrame:
     """Accepted candidates: submission_id, day of the first delivery, indicator arrays, probability, prediction, verdict."""
     spec = DEFAULT_SPEC
     accepted = intake.accept_valid_candidates(raw_candidates(spark, data_dir), spec).withColumn("day", utc_day("received_at", spark))
     features = intake.scoring_projection(intake.conform_candidates(accepted, spec, ("day",)), spec, ("day",))
     indicators = [c + ONEHOT_SUFFIX for c in spec.categorical]
-    model = fit_on_catalogue(spark, data_dir, params, spec)
+    model = saved_model(spark, data_dir, model_path, params) if model_path else fit_on_catalogue(spark, data_dir, params, spec)
     return with_verdict(predict(model, features, keep=(spec.candidate_key, "day", *indicators)), spec)
 
 
-def candidate_score_drift(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
+def candidate_score_drift(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
+                          model_path: str | None = None) -> DataFrame:
     """Per day: accepted candidates, and the shares found habitable and with a category unseen in training.
 
     A jump in either share points to a change of intake or to an outdated model.
     """
-    scored = _scored_candidates(spark, data_dir, params)
+    scored = _scored_candidates(spark, data_dir, params, model_path)
     seen = F.lit(True)
     for c in DEFAULT_SPEC.categorical:
         seen = seen & F.array_contains(c + ONEHOT_SUFFIX, 1.0)
@@ -44,7 +46,8 @@ def candidate_score_drift(spark: SparkSession, data_dir: str, params: BoostingPa
                         "unseen", (F.col("unseen") / F.col("candidates")).alias("unseen_share"))
 
 
-def evaluate_confirmed_candidates(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
+def evaluate_confirmed_candidates(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
+                                  model_path: str | None = None) -> DataFrame:
     """Per month of receipt: verdicts against the labels that later follow-ups confirmed.
 
     A candidate's label is its latest follow-up with a valid result.
@@ -52,17 +55,18 @@ def evaluate_confirmed_candidates(spark: SparkSession, data_dir: str, params: Bo
     found = F.col("confirmed_habitability")
     labels = read_table(spark, data_dir, "candidate_followups").where(found.isin(0, 1, 2)).groupBy("submission_id").agg(
         F.max_by(F.least(found, F.lit(1)), F.struct("observed_at", "followup_id")).alias("label"))
-    confirmed = _scored_candidates(spark, data_dir, params).join(labels, "submission_id").withColumn(
+    confirmed = _scored_candidates(spark, data_dir, params, model_path).join(labels, "submission_id").withColumn(
         "month", F.trunc("day", "month"))
     return metrics.binary_quality(confirmed, "month").select(
         "month", F.col("rows").alias("candidates"), (F.col("tp") + F.col("fn")).alias("habitable"),
         "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")
 
 
-def prioritize_followup_targets(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
+def prioritize_followup_targets(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),
+                                model_path: str | None = None) -> DataFrame:
     """Accepted candidates without a valid follow-up result, ranked from 1, most probably habitable first."""
     settled = read_table(spark, data_dir, "candidate_followups").where("confirmed_habitability IN (0, 1, 2)").select("submission_id")
-    candidates = _scored_candidates(spark, data_dir, params).join(settled, "submission_id", "left_anti").select(
+    candidates = _scored_candidates(spark, data_dir, params, model_path).join(settled, "submission_id", "left_anti").select(
         "submission_id", "probability", "verdict")
     ranked = numbered(candidates, [F.desc("probability"), F.asc("submission_id")], "place")
     return ranked.select("submission_id", (F.col("place") + 1).alias("priority"), "probability", "verdict")

@@ -109,3 +109,28 @@ def test_clipped_loss_matches_the_trees_own_evaluation(spark):
     theirs = M.mllib_loss_by_round(model, held_out)
     assert len(ours) == len(theirs) == 5
     assert all(abs(a - b) < 1e-9 for a, b in zip(ours, theirs))
+
+
+def test_first_rounds_equal_a_shorter_fit(spark, scratch):
+    train = training_rows(spark)
+    cut = M.first_rounds(M.fit_classifier(train, SPEC, FAST), 3)
+    short = M.fit_classifier(train, SPEC, FAST, rounds=3)
+    M.save_model(cut, f"{scratch}/cut")
+    results = [sorted(map(tuple, M.predict(m, train, keep=("Planet_Name",)).collect())) for m in (short, cut, M.load_model(f"{scratch}/cut"))]
+    assert results[0] == results[1] == results[2]
+    assert len(M.trees(cut).trees) == 3
+
+
+def test_an_interrupted_save_leaves_no_model(spark, scratch):
+    class Stopped(M.PipelineModel):
+        def write(self):
+            M.PipelineModel(self.stages[:-1]).write().save(f"{scratch}/half")
+            raise InterruptedError
+
+    model, path = M.fit_classifier(training_rows(spark), SPEC, FAST), f"{scratch}/model"
+    with pytest.raises(InterruptedError):
+        M.save_model(Stopped(model.stages), path)
+    M.save_model(model, path)
+    assert len(M.load_model(path).stages) == len(model.stages)
+    with pytest.raises(FileExistsError):
+        M.save_model(model, path)

@@ -11,6 +11,7 @@ from starsieve.operators.model import BoostingParams
 from starsieve.operators.order import numbered
 from starsieve.plans import candidates, catalog, classifier, monitoring
 from starsieve.session import read_table
+from starsieve.sources.csv_export import write_csv_lines
 from starsieve.spec import DEFAULT_SPEC
 
 FAST = BoostingParams(rounds=2, max_depth=2)
@@ -52,6 +53,24 @@ def test_intake_reports_cover_every_accepted_candidate(spark, folder):
     assert order == sorted(order)
 
 
+def test_reports_share_one_saved_model(spark, folder, scratch, monkeypatch):
+    path = f"{scratch}/model"
+    ranked = monitoring.prioritize_followup_targets(spark, folder, FAST, path).count()
+    monkeypatch.setattr(classifier, "fit_on_catalogue", None)
+    monkeypatch.setattr(monitoring, "fit_on_catalogue", None)
+    assert monitoring.prioritize_followup_targets(spark, folder, FAST, path).count() == ranked
+    assert not monitoring.candidate_score_drift(spark, folder, FAST, path).isEmpty()
+    assert not monitoring.evaluate_confirmed_candidates(spark, folder, FAST, path).isEmpty()
+
+
+def test_candidates_are_classified_by_a_model_of_exports(spark, folder, scratch):
+    write_csv_lines(read_table(spark, folder, "catalog_csv_lines"), f"{scratch}/exports")
+    rows = classifier.classify_from_csv_exports(spark, f"{scratch}/exports", folder, FAST).collect()
+    assert sorted(r["submission_id"] for r in rows) == sorted(
+        r[0] for r in candidates.accept_valid_candidates(spark, folder).select("submission_id").collect())
+    assert all((r["verdict"] == "Habitable") == (r["prediction"] == 1) for r in rows)
+
+
 def test_shares_and_folds_split_by_name(spark, folder):
     names = sorted((r[0], r[1]) for r in catalog.holdout_split(spark, folder).collect())
     rows = catalog.prepared(spark, folder).count()
