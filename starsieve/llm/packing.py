@@ -12,8 +12,8 @@ for any number of documents.  Pieces take their places by number, in parallel.
 from __future__ import annotations
 
 import functools
+import json
 import os
-import re
 import zlib
 from collections import Counter
 
@@ -27,16 +27,24 @@ from starsieve.llm.words import text_slices
 
 SEQUENCE = 2048
 GROUP_ROWS = 2_000  # about as many pieces of one length are numbered together
-CACHED_WORDS = 400_000
-# White space around a space on both sides: only there may a token span the space.
-_INNER_SPACE = re.compile(r"\s \s")
+# How byte-level vocabularies cut text before merging bytes.
+PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
 class TokenBytes:
-    """Token ids of texts as little-endian 32-bit integers, remembered word by word.
+    """Token ids of texts as little-endian 32-bit integers, as the ``tokenizers`` library gives them.
 
-    In byte-level vocabularies a word takes the space before it along and no
-    token crosses into the next word, so a text's ids are those of its words.
+    For a byte-level vocabulary whose ids follow its merges, ``tiktoken`` gives
+    the same ids several times faster.  It gives up on very long runs of white
+    space; such texts, and all texts with another kind of vocabulary, go to
+    ``tokenizers`` itself.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,38 +52,38 @@ class TokenBytes:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.after_space = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
-        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        self.known: dict[str, bytes] = {}  # ids of a word with a space before it
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words many at a time; each one's ids begin at a token that begins with a space."""
-        runs = [words[i:i + 1000] for i in range(0, len(words), 1000)]
-        for run, ids in zip(runs, self._encode([" " + " ".join(run) for run in runs])):
-            starts = np.flatnonzero(self.after_space[ids])
-            if len(starts) != len(run):
-                self.known.update(zip(run, (x.tobytes() for x in self._encode([" " + w for w in run]))))
-                continue
-            data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-            self.known.update(zip(run, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        split = [[text] if _INNER_SPACE.search(text) else text.split(" ") for text in texts]
-        heads = self._encode([words.pop(0) for words in split])
-        words = set().union(*split)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {w: self.known[w] for w in words & self.known.keys()}
-        self._learn(list(words - self.known.keys()))
-        return [head.tobytes() + b"".join(map(self.known.__getitem__, rest)) for head, rest in zip(heads, split)]
+        self.fast = self._byte_pairs(json.loads(tokenizer_json))
+
+    @staticmethod
+    def _byte_pairs(file: dict):
+        import tiktoken
+
+        model, cut, special = file["model"], file.get("pre_tokenizer") or {}, {}
+        for token in file["added_tokens"]:
+            special[token["content"]] = token["id"]
+            if token["lstrip"] or token["rstrip"] or token["single_word"]:
+                return None
+        plain = (model["type"] == "BPE" and cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+                 and not file["normalizer"] and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        merged = [model["vocab"].get("".join(pair) if isinstance(pair, list) else pair.replace(" ", "")) for pair in model["merges"]] if plain else [None]
+        if None in merged or merged != sorted(merged):
+            return None
+        letters = _byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+        return tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
+
+    def of(self, text: str) -> bytes:
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:  # too much white space for its pattern search
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @functools.cache
 def _token_bytes(tokenizer_json: str) -> TokenBytes:
-    """One per worker process, so that what it has learned serves the next task too."""
+    """One per worker process: building its tables takes a while."""
     return TokenBytes(tokenizer_json)
 
 
@@ -86,8 +94,8 @@ def _piece_maker(tokenizer, sequence: int, end_id: int, keep_ids: bool):
         for batch in batches:
             for part in text_slices(batch, "_text"):
                 rows = []
-                for row, ids in enumerate(tokens.of([t or "" for t in part.column("_text").to_pylist()])):
-                    ids += end
+                for row, text in enumerate(part.column("_text").to_pylist()):
+                    ids = tokens.of(text or "") + end
                     total = len(ids) // 4
                     start, upto = 0, total % sequence or min(total, sequence)
                     while start < total:

@@ -3,7 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pytest
+from tokenizers import Tokenizer
 
 from starsieve.llm.packing import TokenBytes, fullest, pack, packed_documents, packing_plan
 from starsieve.llm.warc import archived, payload_digest
@@ -31,11 +31,24 @@ def test_pages_without_id_survive_the_archives(spark):
     assert sorted(rows, key=str) == [(1, "revisit", 2, 4), (2, "response", None, 4), *[(None, "response", None, 4)] * 2, (None, "response", None, 5)]
 
 
-@pytest.mark.parametrize("text", ["", "a", " a", "a  b", "a   b", "x \n y\n\n z ", "it's 12 o'clock\t now", "é ü  ñ  ", "<|endoftext|> a", "\n"])
-def test_word_by_word_tokens_equal_whole_text_tokens(text):
+ODD_TEXTS = ["", "a", " a", "a  b", "a   b", "x \n y\n\n z ", "it's 12 o'clock\t now IT'S", "é ü  ñ  ", "<|endoftext|> a<|endoftext|>\n\n b", "\n",
+             "漢字\u3000\x85\xa0x\x00 é́ 𝒳", " " * 1_000_000 + "x", "\n" * 500_000, "ab" * 300_000, "=-" * 100_000]
+
+
+def test_tokens_are_those_of_the_tokenizer_file():
+    whole = Tokenizer.from_file(TOKENIZER)
     tokens = TokenBytes(open(TOKENIZER, encoding="utf-8").read())
-    whole = tokens.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(tokens.of([text])[0], "<u4").tolist() == whole
+    random = np.random.default_rng(0)
+    mixed = ["".join(random.choice(list("ab Z\n\t'sé1漢.-<|>"), 200)) for _ in range(200)]
+    for text in ODD_TEXTS + mixed:
+        assert np.frombuffer(tokens.of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_other_vocabularies_are_read_too():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = TokenBytes(open(path, encoding="utf-8").read())
+    assert tokens.fast is None
+    assert np.frombuffer(tokens.of("Two words"), "<u4").tolist() == Tokenizer.from_file(path).encode("Two words", add_special_tokens=False).ids
 
 
 def test_fullest_combination():
