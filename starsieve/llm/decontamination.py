@@ -7,6 +7,7 @@ are looked up in them, and hits are verified word by word.
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.tables import without_ids, written
+from starsieve.llm.tables import numbered_rows, without_ids, written
 from starsieve.llm.words import Words, ngram_hashes, text_slices, words_of
 
 WINDOW = 13
@@ -92,23 +93,28 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     Null and empty texts have no words; items without words match nothing.  An
     item without id counts as one with an empty id, and items that repeat an id
-    are one.  Repeated documents each get a row.  A benchmark over
-    ``block_bytes`` is searched in blocks, whose spans are then merged.
+    are one.  Every row gets a row, whether its id is null or repeated.  A
+    benchmark over ``block_bytes`` is searched in blocks, whose spans are then
+    merged by row.
     """
-    found = None
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    blocks = _item_blocks(benchmark, item_id_col, item_text_col, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is not None:
+        docs, row = numbered_rows(docs)
+        docs = docs.select(F.struct("_id", row).alias("_id"), "_text")
     kind = docs.schema["_id"].dataType.simpleString()
-    for items in _item_blocks(benchmark, item_id_col, item_text_col, block_bytes):
-        index = spark.sparkContext.broadcast(WindowIndex(items, window))
-        part = docs.mapInArrow(_scanner(index), f"_id {kind}, n_words long, spans array<array<long>>, items array<string>")
-        found = part if found is None else found.unionByName(part)
-        blocks = 1 if found is part else blocks + 1
-    if blocks > 1:
-        # Repeated rows of a document find the same spans, so merging them changes nothing.
+    search = lambda items: docs.mapInArrow(
+        _scanner(spark.sparkContext.broadcast(WindowIndex(items, window))),
+        f"_id {kind}, n_words long, spans array<array<long>>, items array<string>")
+    found = search(first)
+    if second is not None:
+        for items in itertools.chain([second], blocks):
+            found = found.unionByName(search(items))
         found = found.groupBy("_id", "n_words").agg(
             F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).withColumn("_id", F.col("_id._id"))
     return found.withColumnRenamed("_id", id_col)
 
 
@@ -161,5 +167,6 @@ def with_hit_words(overlap: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents of which less than a twentieth lies in benchmark windows, with all their columns."""
-    judged = with_hit_words(benchmark_overlap(docs, benchmark, id_col, text_col))
-    return without_ids(docs, written(judged.where("contaminated").select(id_col), "contaminated"), id_col)
+    rows, row = numbered_rows(docs)
+    judged = with_hit_words(benchmark_overlap(rows, benchmark, row, text_col))
+    return without_ids(rows, written(judged.where("contaminated").select(row), "contaminated"), row).drop(row)

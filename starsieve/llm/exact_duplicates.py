@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.tables import bloom_filter, filter_blocks, with_membership, without_ids, written
+from starsieve.llm.tables import bloom_filter, filter_blocks, numbered_rows, with_membership, without_ids, written
 
 
 def normalized(text: Column) -> Column:
@@ -44,6 +44,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    copies = written(exact_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col), "exact-copies")
-    return without_ids(docs, copies, id_col)
+    """One row of each group of equal texts, with all its columns: that with the smallest id, and of rows with one id any."""
+    rows, row = numbered_rows(docs)
+    place = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row"))  # rows without an id come last
+    copies = exact_duplicates(rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text")
+    surplus = written(copies.where("NOT kept").select("place.row"), "exact-copies")
+    return without_ids(rows, surplus, row).drop(row)

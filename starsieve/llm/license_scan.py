@@ -69,10 +69,11 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Per document: id, n_words, phrases (start, label) and notices (start, label, share found).
 
     Starts are word numbers from 0.  A null or empty text has no words and no
-    notices.  Rows that repeat an id are one document.
+    notices.  Every row gets a row, whether its id is null or repeated.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), _SEPARATORS), "")
-    texts = docs.select(F.col(id_col).alias("_id"), words.alias("words"))
+    # Rows are told apart by their number, as ids may repeat or be null.
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")).alias("_id"), words.alias("words"))
     pairs = F.when(F.size("words") > 1, F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda i: F.struct(
         i.alias("pos"), F.concat_ws(" ", F.col("words")[i], F.col("words")[i + 1]).alias("pair"))))
     single = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("pos"), w.alias("pair"))), lambda s: s["pair"].isin(*TELLING))
@@ -101,5 +102,5 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.collect_list(F.when(~F.col("exact") & (F.col("share") >= least_share), F.struct(
             "start", "label", "share", "notice", "start_word", "end_word"))).alias("notices"))
     verified = F.filter("notices", lambda s: _verified(s, F.col("signs"), phrases, notices)) if notices else F.col("notices")
-    return spans.select(F.col("_id").alias(id_col), "n_words", "phrases", F.transform(verified, lambda s: F.struct(
+    return spans.select(F.col("_id.id").alias(id_col), "n_words", "phrases", F.transform(verified, lambda s: F.struct(
         s["start"].alias("start"), s["label"].alias("label"), s["share"].alias("share"))).alias("notices"))

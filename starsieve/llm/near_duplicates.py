@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm.components import connected_components
-from starsieve.llm.tables import with_ids, without_ids, written
+from starsieve.llm.tables import numbered_rows, with_ids, without_ids, written
 from starsieve.llm.words import Words, mix, ngram_hashes, text_slices, words_of
 
 SHINGLE = 5
@@ -256,6 +256,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id, with all its columns."""
-    surplus = written(near_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col), "near-copies")
-    return without_ids(docs, surplus, id_col)
+    """One row of each class of near duplicates, with all its columns: that with the smallest id, and of rows with one id any."""
+    rows, row = numbered_rows(docs)
+    classes = written(near_duplicates(rows, row, text_col), "near-classes")
+    shared = classes.where("NOT kept").select("class_id").distinct()
+    members = written(classes.join(shared, "class_id", "left_semi").select(F.col(row).alias("row"), "class_id"), "near-members")
+    placed = members.join(rows.select(F.col(row).alias("row"), F.col(id_col).alias("id")), "row")
+    first = placed.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row")
+    return without_ids(rows, written(members.join(first, "row", "left_anti").select("row"), "near-copies"), row).drop(row)

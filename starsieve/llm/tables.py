@@ -33,6 +33,25 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, batches: int) -
     return reader.parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes for ``df`` to have no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered_rows(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` written once with a column that numbers its rows, and that column's name.
+
+    Rows can thus be told apart though they repeat an id, have none, or are
+    equal.  The numbers are stored, as they would change with the way Spark
+    splits the table.
+    """
+    name = unused(df, "row")
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
+
+
 def filter_blocks(n_keys: int) -> int:
     """Blocks of a Bloom filter with 16 bits a key, at most 128 MB; beyond that it only lets more rows through."""
     return max(1, min(16 * n_keys, MAX_FILTER_BITS) // BLOCK_BITS)
@@ -72,15 +91,15 @@ def with_membership(df: DataFrame, key: Column, bloom: DataFrame, blocks: int, n
 
     The filter has a bounded size, so it is broadcast and ``df`` stays where it is.
     """
-    block, bits = _cells(key, blocks)
-    columns = df.columns
-    tested = df.withColumns({"_at": block, "_bits": bits}).join(
-        F.broadcast(bloom), F.col("_at") == F.col("_block"), "left")
+    at, bits, own, words = (unused(df, column) for column in ("at", "bits", "block", "words"))
+    block, positions = _cells(key, blocks)
+    bloom = bloom.select(F.col("_block").alias(own), F.col("_words").alias(words))
+    tested = df.withColumns({at: block, bits: positions}).join(F.broadcast(bloom), F.col(at) == F.col(own), "left")
     held = F.lit(True)
     for i in (0, 1):
-        bit = F.col("_bits")[i]
-        held = held & (F.getbit(F.col("_words")[F.shiftright(bit, 6)], bit.bitwiseAND(F.lit(63))) == 1)
-    return tested.select(*columns, F.coalesce(held, F.lit(False)).alias(name))
+        bit = F.col(bits)[i]
+        held = held & (F.getbit(F.col(words)[F.shiftright(bit, 6)], bit.bitwiseAND(F.lit(63))) == 1)
+    return tested.select(*df.columns, F.coalesce(held, F.lit(False)).alias(name))
 
 
 def without_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
@@ -91,13 +110,14 @@ def without_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """
     ids = ids.select(F.col(ids.columns[0]).alias(id_col))
     blocks = filter_blocks(ids.count())
-    marked = with_membership(df, F.col(id_col), bloom_filter(ids, blocks), blocks, "_listed")
-    clear = marked.where(~F.col("_listed")).drop("_listed")
-    return clear.unionByName(marked.where("_listed").drop("_listed").join(ids, id_col, "left_anti"))
+    listed = unused(df, "listed")
+    marked = with_membership(df, F.col(id_col), bloom_filter(ids, blocks), blocks, listed)
+    clear = marked.where(~F.col(listed)).drop(listed)
+    return clear.unionByName(marked.where(listed).drop(listed).join(ids, id_col, "left_anti"))
 
 
 def with_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """Rows of ``df`` whose ``id_col`` may be in the one column of ``ids``: all that are, and few others."""
     blocks = filter_blocks(ids.count())
-    marked = with_membership(df, F.col(id_col), bloom_filter(ids, blocks), blocks, "_listed")
-    return marked.where("_listed").drop("_listed")
+    listed = unused(df, "listed")
+    return with_membership(df, F.col(id_col), bloom_filter(ids, blocks), blocks, listed).where(listed).drop(listed)
