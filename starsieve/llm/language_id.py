@@ -20,6 +20,7 @@ from starsieve.llm.words import text_slices
 DIMENSIONS = 1024
 SAMPLE_TEXTS = 2000  # texts per language that a profile is learned from
 SYMBOLS = 512
+BLOCK = 1 << 21  # characters whose trigrams are counted at a time
 UNKNOWN = "und"
 
 
@@ -36,28 +37,33 @@ def _letters() -> np.ndarray:
 
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
-    """One vector of length 1 per text; zeros for a text without letters."""
-    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
-    # A space between the texts, before the first and after the last.
-    points = np.frombuffer((" " + " ".join(t or "" for t in texts) + " ").encode("utf-32-le", "replace"), np.uint32)
-    symbol = _symbols()[points]
+    """One vector of length 1 per text; zeros for a text without letters.  Memory does not grow with a text's length."""
+    vectors = np.zeros((len(texts), DIMENSIONS))
+    joined = " ".join(t or "" for t in texts) + " "
     ends = np.cumsum([len(t or "") + 1 for t in texts])
-    text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    text = np.append(text, len(texts) - 1)
-    keep = np.append(True, (symbol[1:] > 0) | (symbol[:-1] > 0))  # a run of other characters is one boundary
-    symbol, text = symbol[keep], text[keep]
+    symbol, text = np.zeros(1, np.int64), np.zeros(1, np.int64)  # a boundary before the first text
+    for at in range(0, len(joined), BLOCK):
+        points = np.frombuffer(joined[at:at + BLOCK].encode("utf-32-le", "replace"), np.uint32)
+        new = _symbols()[points]
+        follows = np.append(symbol[-1], new[:-1])
+        keep = np.flatnonzero((new > 0) | (follows > 0))  # a run of other characters is one boundary
+        symbol = np.append(symbol[-2:], new[keep])
+        text = np.append(text[-2:], np.searchsorted(ends, at + keep, "right"))
+        _add_trigrams(vectors, symbol, text)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def _add_trigrams(vectors: np.ndarray, symbol: np.ndarray, text: np.ndarray) -> None:
+    """Add the vectors of all trigrams around a letter to those of the letter's text."""
     a, b, c = symbol[:-2], symbol[1:-1], symbol[2:]
     grams = ((text[1:-1] * SYMBOLS + a) * SYMBOLS + b) * SYMBOLS + c
     grams, counts = np.unique(grams[b > 0], return_counts=True)
     kinds, kind = np.unique(grams % SYMBOLS ** 3, return_inverse=True)
     letters = _letters()
     bound = letters[kinds // SYMBOLS ** 2] * np.roll(letters, 1, 1)[kinds // SYMBOLS % SYMBOLS] * np.roll(letters, 2, 1)[kinds % SYMBOLS]
-    bounds = np.searchsorted(grams // SYMBOLS ** 3, np.arange(len(texts) + 1))
-    for i, (s, e) in enumerate(zip(bounds, bounds[1:])):
-        if s < e:
-            vector = counts[s:e].astype(np.float32) @ bound[kind[s:e]].astype(np.float32)
-            vectors[i] = vector / max(float(np.linalg.norm(vector)), 1e-9)
-    return vectors
+    owner, first = np.unique(grams // SYMBOLS ** 3, return_index=True)
+    for i, s, e in zip(owner, first, np.append(first[1:], len(grams))):
+        vectors[i] += counts[s:e].astype(np.float32) @ bound[kind[s:e]].astype(np.float32)
 
 
 def _summed(batches):

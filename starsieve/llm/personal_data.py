@@ -17,11 +17,13 @@ from starsieve.llm.sequence_model import ChainModel
 from starsieve.llm.spans import scan_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
+DECODED_WORDS = 4096  # words of runs, padding included, that are decoded together
+
 KINDS = (*BASE_KINDS, "ssn", "iban", "local_phone")
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -178,8 +180,10 @@ class Tagger:
                 words = [_core(text, w) for w in run]
                 runs.append((i, words, self._features([text[s:e] for s, e in words])))
         runs.sort(key=lambda run: len(run[1]))  # neighbours have about the same length, so padding stays small
-        for at in range(0, len(runs), 256):
-            some = runs[at:at + 256]
+        while runs:
+            # As many as fit when padded to the longest one.  That is the last, so a long run is decoded by itself.
+            some = runs[-max(1, DECODED_WORDS // len(runs[-1][1])):]
+            del runs[-len(some):]
             for (i, words, _), row in zip(some, self.model.decode(*self._padded([r[2] for r in some]))):
                 current = None
                 for (start, end), label in zip(words, row):
@@ -216,7 +220,7 @@ def base_spans_in(text: str) -> list[tuple]:
             last = m.end()
             spans.append(("email", start, last))
     if _DIGIT.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split("."))]
         spans += [("card", *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return [(*span, True, 1.0) for span in spans]

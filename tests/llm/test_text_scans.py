@@ -1,7 +1,9 @@
 import hashlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from starsieve.llm import language_id
 from starsieve.llm.decontamination import benchmark_overlap, drop_contaminated, with_hit_words
 from starsieve.llm.language_id import identify_languages, language_profiles
 from starsieve.llm.license_scan import license_notices
@@ -41,6 +43,12 @@ def test_personal_data(texts):
     assert found(find_personal_data(texts(*alone)), alone) == {1: [("card", alone[0])]}
 
 
+def test_very_long_texts_of_numbers(texts):
+    # Made-up numbers.
+    rows = ["7" * 1_000_000 + ".1.2.3 at 10.0.0.1", "12345 " * 60_000 + "ssn 219-45-6780", "0" * 5000 + "1.2.3.4"]
+    assert [[s[0] for s in spans] for spans in found(find_personal_data(texts(*rows)), rows).values()] == [["ip"], ["ssn"], ["ip"]]
+
+
 def test_personal_numbers_of_new_forms_and_joined_to_other_text(texts):
     # Made-up numbers.
     rows = {"pay GB29NWBK60161331926819 now": "GB29NWBK60161331926819", "to CH9300762011623852957 please": "CH9300762011623852957",
@@ -93,6 +101,14 @@ def test_language_profiles(spark, texts):
     assert {r.lang_pred for r in identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_language_of_a_long_text_is_counted_in_blocks(monkeypatch):
+    rows = ["Où est-ce que   l'été?", None, "--- 12", "x", "¡Señor! " * 50]
+    whole = language_id.text_vectors(rows)
+    monkeypatch.setattr(language_id, "BLOCK", 7)
+    assert np.abs(language_id.text_vectors(rows) - whole).max() < 1e-6
+    assert whole.any(axis=1).tolist() == [True, False, False, True, True]
+
+
 def test_toxic_words_are_found_in_disguise(spark, texts):
     rows = ["you are a grumblix"] * 30 + ["you are a friend"] * 100  # a made-up word of abuse
     labels = spark.createDataFrame([(i, int(i <= 30)) for i in range(1, 131)], "doc_id long, toxic int")
