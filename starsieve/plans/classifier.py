@@ -36,7 +36,7 @@ from starsieve.plans.candidates import raw_candidates
 from starsieve.plans.catalog import HOLDOUT_FRACTION, HOLDOUT_SEED, feature_layout_rows, held_out, holdout_data, prepared
 from starsieve.session import work_path
 from starsieve.sources.csv_export import load_catalog_csv
-from starsieve.sources.sinks import merge_partition, read_table as read_output, write_table
+from starsieve.sources.sinks import merge_partition, read_or_empty, read_table as read_output, write_table
 from starsieve.spec import DEFAULT_SPEC, CatalogSpec
 
 
@@ -253,12 +253,28 @@ def _scored_and_rejected(spark: SparkSession, model, firsts: DataFrame, spec: Ca
             intake.rejected_rows(firsts, spec).withColumn("day", day))
 
 
+FIRST_DAYS = "submission_id bigint, day date, id_range bigint"
+ID_RANGE = 1 << 22  # submissions are numbered as they come in, so a day's ids lie in few ranges of this length
+
+
+def _first_days_path(verdict_path: str) -> str:
+    """Where the first day of every submission is kept, beside the verdicts."""
+    return f"{verdict_path.rstrip('/')}-first-days"
+
+
+def _first_days(rows: DataFrame, spec: CatalogSpec) -> DataFrame:
+    key = F.col(spec.candidate_key)
+    return rows.select(key.alias("submission_id"), "day", F.floor(key / ID_RANGE).alias("id_range"))
+
+
 def score_all_days(spark: SparkSession, model, raw: DataFrame, verdict_path: str, quarantine_path: str,
                    spec: CatalogSpec = DEFAULT_SPEC) -> None:
     """Write the verdicts and the quarantine of every day at once, replacing both tables."""
     verdicts, rejected = _scored_and_rejected(spark, model, intake.checked_submissions(raw, spec), spec)
     write_table(verdicts, verdict_path, ["day"])
     write_table(rejected, quarantine_path, ["day"])
+    keys = [read_output(spark, path, f"{spec.candidate_key} bigint, day date") for path in (verdict_path, quarantine_path)]
+    write_table(_first_days(keys[0].union(keys[1]), spec), _first_days_path(verdict_path), ["id_range"])
 
 
 def score_day(spark: SparkSession, model, raw: DataFrame, verdict_path: str, quarantine_path: str, day: dt.date,
@@ -267,20 +283,38 @@ def score_day(spark: SparkSession, model, raw: DataFrame, verdict_path: str, qua
 
     A submission belongs to the day of its earliest delivery.  If an earlier
     delivery turns up later, running that day moves the submission there, so
-    days can be run in any order and any number of times.  Only the day's
-    deliveries are read in full (a timestamp range that reaches the Parquet
-    scan); of earlier ones, only keys and times.
+    days can be run in any order and any number of times.
+
+    Only the day's deliveries are read (a timestamp range that reaches the
+    Parquet scan).  A table beside the verdicts tells the first day of every
+    submission so far; it is kept by ranges of ids, and only the ranges that the
+    day touches are read and rewritten, after the verdicts: a run that stops
+    halfway is completed by the next.
     """
-    key, received = spec.candidate_key, F.col("received_at")
+    key, received, seen_path = spec.candidate_key, F.col("received_at"), _first_days_path(verdict_path)
     today = raw.where((received >= _utc_midnight(day)) & (received < _utc_midnight(day + dt.timedelta(days=1))))
-    earlier = raw.where(received < _utc_midnight(day)).select(key).distinct()
-    firsts = intake.checked_submissions(today, spec).join(earlier, key, "left_anti").persist()
+    checked = intake.checked_submissions(today, spec).persist()
     try:
+        before = [read_or_empty(spark, path, f"{key} bigint, day date").where(F.col("day") == F.lit(day)).select(key)
+                  for path in (verdict_path, quarantine_path)]
+        touched = _first_days(checked.select(key).union(before[0]).union(before[1]).withColumn("day", F.lit(day)), spec)
+        ranges = [r[0] for r in touched.select("id_range").distinct().collect()]
+        known = read_or_empty(spark, seen_path, FIRST_DAYS).where(F.col("id_range").isin(ranges)).withColumnRenamed("submission_id", key)
+        firsts = checked.join(known.where(F.col("day") < F.lit(day)), key, "left_anti").persist()
+        moved_from = [r[0] for r in known.where(F.col("day") > F.lit(day)).join(firsts, key, "left_semi").select("day").distinct().collect()]
         verdicts, rejected = _scored_and_rejected(spark, model, firsts, spec)
-        merge_partition(verdicts, verdict_path, "day", day, key, keys=firsts)
-        merge_partition(rejected, quarantine_path, "day", day, key, keys=firsts)
-    finally:
+        merge_partition(verdicts, verdict_path, "day", day, key, keys=firsts, others=moved_from)
+        merge_partition(rejected, quarantine_path, "day", day, key, keys=firsts, others=moved_from)
+
+        others = known.where(F.col("day") != F.lit(day)).join(firsts, key, "left_anti")
+        staged = work_path(spark, "first-days")
+        write_table(_first_days(others.select(key, "day").union(firsts.select(key, F.lit(day))), spec), staged)
+        renewed = read_output(spark, staged, FIRST_DAYS)
+        for id_range in ranges:
+            write_table(renewed.where(F.col("id_range") == id_range).drop("id_range"), f"{seen_path}/id_range={id_range}")
         firsts.unpersist()
+    finally:
+        checked.unpersist()
 
 
 def score_candidates_by_day(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams(),

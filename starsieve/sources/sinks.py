@@ -23,22 +23,21 @@ def write_table(df: DataFrame, path: str, partition_by=()) -> None:
     writer.parquet(path)
 
 
-def merge_partition(df: DataFrame, path: str, column: str, value, key: str, keys: DataFrame | None = None) -> None:
+def merge_partition(df: DataFrame, path: str, column: str, value, key: str, keys: DataFrame | None = None,
+                    others: list | None = None) -> None:
     """Make ``df`` all that the partition ``column = value`` of ``path`` holds.
 
     ``keys`` (by default those of ``df``) are removed from the other
     partitions; only partitions that hold one of them are rewritten.  They are
     removed first: if the run stops halfway, a rerun completes it.  Without
-    rows the partition is emptied.
+    rows the partition is emptied.  ``others`` names the partitions that may
+    hold one of the keys, where that is known; no other one is then read.
     """
     spark = df.sparkSession
     keys = (df if keys is None else keys).select(key).distinct()
-    try:
-        others = read_table(spark, path, df.schema).where(F.col(column) != F.lit(value))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
+    if others is None or others:
+        held = read_or_empty(spark, path, df.schema).where(F.col(column) != F.lit(value))
+        others = held if others is None else held.where(F.col(column).isin(others))
         touched = [r[0] for r in others.join(keys, key, "left_semi").select(column).distinct().collect()]
         if touched:
             staged = work_path(spark, "unmoved")
@@ -54,3 +53,13 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, without rows where nothing has been written yet."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starsieve.operators import intake
 from starsieve.operators import model as M
+from starsieve.plans import classifier
 from starsieve.plans.classifier import score_all_days, score_day
 from starsieve.spec import CatalogSpec
 from test_model import FAST, training_rows
@@ -67,3 +68,21 @@ def test_a_late_earlier_delivery_moves_its_submission(spark, scratch):
     # A day without deliveries any more is emptied.
     score_day(spark, model, late.where("day(received_at) > 2"), vpath, qpath, dt.date(2026, 3, 2))
     assert spark.read.parquet(vpath).isEmpty() and spark.read.parquet(qpath).isEmpty()
+
+
+def test_a_day_reads_its_own_deliveries_and_id_ranges_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(classifier, "ID_RANGE", 10)
+    model = M.fit_classifier(training_rows(spark), SPEC, FAST)
+    forms = _forms(spark)
+    vpath, qpath = f"{scratch}/verdicts", f"{scratch}/quarantine"
+    for day in (1, 2, 3, 4):
+        # Earlier deliveries are not even given to the run.
+        rows = forms.where(f"day(received_at) = {day}")
+        score_day(spark, model, rows.where("submission_id < 20") if day == 4 else rows, vpath, qpath, dt.date(2026, 3, day))
+    got = sorted((r["submission_id"], r["day"].day) for path in (vpath, qpath) for r in spark.read.parquet(path).collect())
+    assert got == [(i, 1 + i % 4) for i in range(40) if i % 4 < 3 or i < 20]
+    # A submission whose first delivery is withdrawn belongs to the next one.
+    score_day(spark, model, forms.where("submission_id <> 0"), vpath, qpath, dt.date(2026, 3, 1))
+    score_day(spark, model, forms, vpath, qpath, dt.date(2026, 3, 4))
+    days = {r["submission_id"]: r["day"].day for path in (vpath, qpath) for r in spark.read.parquet(path).collect()}
+    assert days == {i: 1 + i % 4 for i in range(40)} | {0: 4}
