@@ -75,6 +75,22 @@ def test_secrets_of_typed_and_dollar_names():
     assert secrets_in("db_pwd: str = OTHER\nDB_PWD=${DB_PWD_2}\nif pwd: x == 12345678") == []
 
 
+def test_secrets_in_longer_forms_of_literals():
+    # Made-up credentials.
+    value, phrase = "q8Zr4TxL09vw", "correct horse battery staple"
+    for text in (f'db_pwd = """{value}"""', f"db_pwd = '''\n{value}\n'''", f"db_pwd: |\n  {value}\nnext: 1", f"db_pwd: >-\n    {value}",
+                 f'<add key="DbPwd" value="{value}" />', f'{{"name": "DB_PWD", "value": "{value}"}}', f"- name: 'DB_PWD'\n  value: '{value}'"):
+        assert [text[s[1]:s[2]] for s in secrets_in(text)] == [value], text
+    for text in (f'db_pwd = "{phrase}"', f"passphrase: '{phrase}'"):
+        assert [text[s[1]:s[2]] for s in secrets_in(text)] == [phrase], text
+    for text in ('db_pwd = "q8Zr4" "TxL09vw"', 'db_pwd = "q8Zr4" +\n  "TxL09vw"', "db_pwd = 'q8Zr4' \\\n 'TxL09vw'"):
+        (span,) = secrets_in(text)
+        assert text[span[1]:span[2]].startswith("q8Zr4") and text[:span[2]].endswith("TxL09vw"), text
+    for text in ('pwd = "Please enter your password"', 'title = """q8Zr4TxL09vw"""', '"pwd": "a"\n"b": "q8Zr4TxL09vw"', 'key="colour" value="q8Zr4TxL09vw"'):
+        assert secrets_in(text) == [], text
+    assert secrets_in("pwd = \"\"\" " * 50_000) is not None  # in linear time
+
+
 def test_license_phrases_and_notices(texts):
     df = license_notices(texts("CC-BY, cc by", "Licensed under the (new) Apache License, Version 2.0", "all rights", None, "General\nPublic License x"))
     got = {r.doc_id: (r.n_words, [s.start for s in r.phrases], [s.label for s in r.notices]) for r in df.collect()}
