@@ -15,7 +15,7 @@ import math
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import Bucketizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
@@ -28,6 +28,7 @@ from starsieve.functions.numbers import nan_to_null
 from starsieve.operators.order import numbered
 
 ONEHOT_SUFFIX = "_onehot"
+SPARSE_SUFFIX = "__sparse"
 # Vocabularies up to this size are encoded by direct comparisons, larger ones by a map lookup.
 INLINE_CATEGORIES = 16
 BIN_SUFFIX = "_bin"
@@ -260,7 +261,16 @@ class OneHotVocabularyModel(Model, _OneHotParams, DefaultParamsReadable, Default
                            lambda i: F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0)))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.select("*", *[self.encode(c).alias(c + ONEHOT_SUFFIX) for c in self.vocab])
+        """Add each column's indicators twice: as an array, and as a vector that stores only its one."""
+        vocab = self.vocab
+        out = df.select("*", *[self.encode(c).alias(c + ONEHOT_SUFFIX) for c in vocab])
+        for c, categories in vocab.items():
+            if categories:
+                given = c + "__given"
+                value = F.when(F.col(c).isNotNull(), F.array(F.col(c).cast("string"))).otherwise(F.array().cast("array<string>"))
+                counter = CountVectorizerModel.from_vocabulary(categories, inputCol=given, outputCol=c + SPARSE_SUFFIX)
+                out = counter.transform(out.withColumn(given, value)).drop(given)
+        return out
 
 
 # ---------------------------------------------------------------------------
@@ -390,7 +400,8 @@ class FeatureAssembler(Transformer, HasInputCols, DefaultParamsReadable, Default
     ``inputCols`` lists numeric feature names; for each, the binned column is
     used when present (``binned=True``), else the value itself.  Features
     absent from the input (dropped at fit time) are skipped.  Writes
-    ``features`` (array<double>) and ``features_vec`` (vector).
+    ``features`` (array<double>) and ``features_vec``, a vector that is sparse
+    where that is smaller, so its size does not grow with the vocabularies.
     """
 
     categoricalCols = Param(Params._dummy(), "categoricalCols", "categorical columns",
@@ -425,4 +436,11 @@ class FeatureAssembler(Transformer, HasInputCols, DefaultParamsReadable, Default
             parts.append(F.array(checked))
         features = F.concat(*parts) if parts else F.array().cast("array<double>")
         out = df.withColumn("features", features)
-        return out.withColumn("features_vec", array_to_vector(F.col("features")))
+        columns = [c + BIN_SUFFIX if binned else c for c in numeric]
+        columns += [c + SPARSE_SUFFIX for c in self.getOrDefault(self.categoricalCols) if c + SPARSE_SUFFIX in df.columns]
+        columns += self.getOrDefault(self.passthroughCols)
+        if not columns:
+            return out.withColumn("features_vec", array_to_vector(F.col("features")))
+        assembled = VectorAssembler(inputCols=columns, outputCol="__assembled", handleInvalid="keep").transform(out)
+        # Without the column notes of the steps before: trees would take bins for categories.
+        return assembled.withColumn("features_vec", F.col("__assembled").alias("features_vec", metadata={})).drop("__assembled")

@@ -155,3 +155,18 @@ def test_long_vocabulary_encodes_like_a_short_one(spark):
     assert all(len(v) == 100 for v in vectors)
     assert [v.index(1.0) if 1.0 in v else None for v in vectors] == [7, None, 99]
     assert sum(vectors[1]) == 0.0
+
+
+def test_feature_vectors_hold_the_arrays_values_sparsely(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from starsieve.operators.features import FeatureAssembler, OneHotVocabulary, QuantileBinner
+
+    rows = [(float(i % 7), f"kind {i % 90}" if i % 11 else None, i % 2 == 0) for i in range(400)]
+    df = spark.createDataFrame(rows, "x double, kind string, flag boolean")
+    prepared = QuantileBinner(inputCols=["x"], maxBins=4).fit(df).transform(OneHotVocabulary(inputCols=["kind"]).fit(df).transform(df))
+    out = FeatureAssembler(inputCols=["x"], categoricalCols=["kind"], passthroughCols=["flag"], binned=True).transform(prepared)
+    got = out.select("features", "features_vec", vector_to_array("features_vec").alias("same")).collect()
+    assert all(r["features"] == r["same"] and len(r["same"]) == 92 for r in got)
+    assert all(type(r["features_vec"]).__name__ == "SparseVector" and len(r["features_vec"].indices) <= 3 for r in got)
+    assert out.schema["features_vec"].metadata == {}
