@@ -353,3 +353,10 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     from starsieve.sources.csv_export import infer_csv_types
 
     return infer_csv_types(read_table(spark, data_dir, "catalog_csv_lines"))
+
+
+def check_csv_exports(spark: SparkSession, data_dir: str, problems_path: str | None = None) -> DataFrame:
+    """Per export file, what would keep it from being loaded; every single problem goes to ``problems_path``."""
+    from starsieve.sources.csv_export import check_csv_exports as check
+
+    return check(read_table(spark, data_dir, "catalog_csv_lines"), problems_path or work_path(spark, "csv-problems"))

@@ -10,7 +10,7 @@ and broadcasts them only while they are below its threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, typed_cell
@@ -136,6 +136,70 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _bad_cell(cell: Column, kind: Column) -> Column:
+    """Whether a cell's text cannot stand in a column of this kind: name, label, double, bigint or other text."""
+    missing, number = cell.isin(*MISSING_TOKENS), F.btrim(cell, F.lit(" \t"))
+    decimal = F.when(number.rlike(DECIMAL_PATTERN), number.try_cast("double"))
+    whole = F.when(number.rlike(INTEGER_PATTERN), number.try_cast("bigint"))
+    return (F.when(kind == "name", missing)
+            .when(kind == "label", missing | ~F.coalesce(whole.isin(0, 1, 2), F.lit(False)))
+            .when(kind == "double", ~missing & ~F.coalesce(F.abs(decimal) < float("inf"), F.lit(False)))
+            .when(kind == "bigint", ~missing & whole.isNull())
+            .otherwise(False))
+
+
+def _header_check(lines: DataFrame, spec: CatalogSpec) -> DataFrame:
+    """Per file with a header: its names, the kind of each, and the missing and unexpected columns."""
+    kinds = {name: kind for name, kind in spec.columns} | {spec.name_col: "name", spec.label_col: "label"}
+    kind_of = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+    header = F.col("header")
+    first_known = lambda name, i: F.array_contains(F.lit(spec.column_names), name) & (F.array_position(header, name) == i + 1)
+    return _headers(lines.where(F.col("line") != "")).select(
+        "source_file", "header",
+        F.transform(header, lambda name, i: F.when(first_known(name, i), F.try_element_at(kind_of, name))).alias("kinds"),
+        F.filter(F.lit(spec.column_names), lambda name: ~F.array_contains(header, name)).alias("missing_columns"),
+        F.filter(header, lambda name, i: ~first_known(name, i)).alias("unexpected_columns"))
+
+
+def csv_problems(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line whose cell count differs from its header, and every bad cell of the other lines.
+
+    A ragged line has one row without a column.  ``headers`` comes from the
+    same lines; a file without one has only ragged lines.
+    """
+    cells = F.col("cells")
+    rows = _data_lines(lines).join(headers, "source_file", "left").select(
+        "source_file", "line_no", "line", "header", "kinds", F.split("line", ",", -1).alias("cells"))
+    ragged = ~F.coalesce(F.size(cells) == F.size("header"), F.lit(False))
+    problem = lambda column, value: F.struct(column.cast("string").alias("column_name"), value.alias("value"))
+    bad = F.filter(
+        F.transform(cells, lambda cell, i: F.when(_bad_cell(cell, F.get("kinds", i)), problem(F.get("header", i), cell))),
+        lambda found: found.isNotNull())
+    return rows.select("source_file", "line_no", F.inline(F.when(ragged, F.array(problem(F.lit(None), F.col("line")))).otherwise(bad)))
+
+
+def check_csv_exports(lines: DataFrame, problems_path: str, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per export file: what would keep it from being loaded.
+
+    All problems are written to ``problems_path`` first, each with its file,
+    line, column and text, and counted from there.
+    """
+    headers = _stored(_header_check(lines, spec), "header-check")
+    found = csv_problems(lines, headers)
+    write_table(found, problems_path)
+    counted = read_table(lines.sparkSession, problems_path, found.schema).groupBy("source_file").agg(
+        F.count_if(F.col("column_name").isNull()).alias("ragged_lines"), F.count("column_name").alias("bad_cells"),
+        F.min("line_no").alias("first_bad_line"))
+    files = lines.groupBy("source_file").agg(F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).alias("data_lines"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    report = files.join(headers, "source_file", "left").join(counted, "source_file", "left").select(
+        "source_file", "data_lines", F.coalesce("missing_columns", F.lit(spec.column_names)).alias("missing_columns"),
+        F.coalesce("unexpected_columns", F.array().cast("array<string>")).alias("unexpected_columns"),
+        count("ragged_lines"), count("bad_cells"), "first_bad_line")
+    needed_missing = F.arrays_overlap("missing_columns", F.lit([spec.name_col, spec.label_col]))
+    return report.withColumn("loadable", F.col("first_bad_line").isNull() & (F.size("unexpected_columns") == 0) & ~needed_missing)
+
+
 def load_catalog_csv(spark: SparkSession, path: str, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """Read a folder of catalogue CSV exports into one typed table."""
     return parse_catalog_lines(read_csv_lines(spark, path), spec)

@@ -1,5 +1,6 @@
 """Jobs on real intake and on shares, folds and exports of the catalogue, with small models."""
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -7,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.operators.model import BoostingParams
+from starsieve.operators.model import BoostingParams, load_model, predict
 from starsieve.operators.order import numbered
 from starsieve.plans import candidates, catalog, classifier, monitoring
 from starsieve.session import read_table
@@ -63,6 +64,54 @@ def test_reports_share_one_saved_model(spark, folder, scratch, monkeypatch):
     assert not monitoring.evaluate_confirmed_candidates(spark, folder, FAST, path).isEmpty()
 
 
+def test_one_scoring_gives_all_reports(spark, folder, scratch):
+    path, reports = f"{scratch}/model", f"{scratch}/reports"
+    rows = monitoring.monitor_candidates(spark, folder, FAST, path, reports).collect()
+    assert sorted(r["submission_id"] for r in rows) == sorted(
+        r[0] for r in candidates.accept_valid_candidates(spark, folder).select("submission_id").collect())
+    assert all((r["truth"] is None) != (r["priority"] is None) for r in rows)
+    for name, job in (("score_drift", monitoring.candidate_score_drift), ("confirmed_quality", monitoring.evaluate_confirmed_candidates),
+                      ("followup_targets", monitoring.prioritize_followup_targets)):
+        assert sorted(map(tuple, spark.read.parquet(f"{reports}/{name}").collect())) == sorted(map(tuple, job(spark, folder, FAST, path).collect()))
+
+    for r in monitoring.choose_followup_cutoff(spark, folder, (0.0, 0.3, 0.5), FAST, path).collect():
+        above = [x for x in rows if x["probability"] > r["cutoff"]]
+        found, habitable = sum(x["truth"] == 1 for x in above), sum(x["truth"] == 1 for x in rows)
+        settled = sum(x["truth"] is not None for x in above)
+        assert (r["habitable"], r["selected"], r["found"], r["pending"]) == (habitable, settled, found, len(above) - settled)
+        assert r["precision"] == (found / settled if settled else 0) and r["recall"] == (found / habitable if habitable else 0)
+
+
+def test_effects_compare_with_the_value_left_out(spark, folder, scratch):
+    path = f"{scratch}/model"
+    rows = monitoring.explain_candidate_verdicts(spark, folder, BoostingParams(rounds=5, max_depth=3), path).collect()
+    accepted = {r["submission_id"]: r for r in candidates.accept_valid_candidates(spark, folder).collect()}
+    assert len({(r["submission_id"], r["feature"]) for r in rows}) == len(rows) == 24 * len(accepted)
+    assert all(r["missing"] == (accepted[r["submission_id"]][r["feature"]] is None) for r in rows)
+    assert all(r["effect"] == 0 for r in rows if r["missing"]) and any(r["effect"] for r in rows)
+
+    feature = max(rows, key=lambda r: abs(r["effect"]))["feature"]
+    model = load_model(path)
+    without = candidates.scoring_projection(spark, folder).withColumn(feature, F.lit(None).cast(dict(DEFAULT_SPEC.columns)[feature]))
+    expected = {r[0]: r[1] for r in predict(model, without, keep=("submission_id",)).select("submission_id", "probability").collect()}
+    assert all(r["probability"] - r["effect"] == pytest.approx(expected[r["submission_id"]]) for r in rows if r["feature"] == feature)
+
+
+def test_retraining_learns_only_from_what_was_known_before(spark, folder, scratch):
+    cutoff = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    first, second = monitoring.retrain_with_confirmed_candidates(spark, folder, cutoff, FAST, f"{scratch}/model").orderBy("model").collect()
+    received = {r[0]: r[1] for r in candidates.accept_valid_candidates(spark, folder).select(
+        "submission_id", F.unix_timestamp("received_at")).collect()}
+    results = read_table(spark, folder, "candidate_followups").where("confirmed_habitability IN (0, 1, 2)").select(
+        "submission_id", F.unix_timestamp("observed_at")).collect()
+    early = {i for i, seen in results if received.get(i, math.inf) < cutoff.timestamp() and seen < cutoff.timestamp()}
+    late = {i for i, _ in results if received.get(i, 0) >= cutoff.timestamp()}
+    assert first["training_rows"] == catalog.prepared(spark, folder).count()
+    assert second["training_rows"] == first["training_rows"] + len(early)
+    assert first["candidates"] == second["candidates"] == len(late)
+    load_model(f"{scratch}/model")
+
+
 def test_candidates_are_classified_by_a_model_of_exports(spark, folder, scratch):
     write_csv_lines(read_table(spark, folder, "catalog_csv_lines"), f"{scratch}/exports")
     rows = classifier.classify_from_csv_exports(spark, f"{scratch}/exports", folder, FAST).collect()
