@@ -26,6 +26,10 @@ NOTICES = (
     ("this source code form is subject to the terms of the mozilla public license", "mpl-2.0"),
     ("licensed under the gnu general public license version 3", "gpl"),
     ("you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
+    ("you can redistribute it and or modify it under the terms of the gnu lesser general public license", "lgpl"),
+    ("you can redistribute it and or modify it under the terms of the gnu affero general public license", "agpl"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
     *((f"licensed under cc by {short} 4 0", f"cc-by-{short.replace(' ', '-')}") for short in ("nc", "sa", "nd", "nc sa", "nc nd")),
     *((f"licensed under a creative commons attribution {terms}4 0 international license", label) for terms, label in (
         ("", "cc-by"), ("noncommercial ", "cc-by-nc"), ("sharealike ", "cc-by-sa"), ("noderivatives ", "cc-by-nd"),

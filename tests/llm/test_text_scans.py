@@ -159,3 +159,12 @@ def test_exception_phrases_spare_their_words():
 
 def test_digest_of_no_items_is_that_of_empty_text(spark):
     assert spark.sql("select sha2('', 256)").first()[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_notices_of_related_licences_are_told_apart(texts):
+    terms = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License."
+    df = texts(terms.format(""), terms.format("Lesser "), terms.format("Affero "),
+               "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+               "This is free and unencumbered software released into the public domain.", "free software for any purpose")
+    found = {r["doc_id"]: {n["label"] for n in r["notices"]} for r in license_notices(df).collect()}
+    assert found == {1: {"gpl"}, 2: {"lgpl"}, 3: {"agpl"}, 4: {"isc"}, 5: {"unlicense"}, 6: set()}
