@@ -13,6 +13,9 @@ from __future__ import annotations
 import json
 import math
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import Bucketizer, CountVectorizerModel, VectorAssembler
@@ -32,6 +35,8 @@ SPARSE_SUFFIX = "__sparse"
 # Vocabularies up to this size are encoded by direct comparisons, larger ones by a map lookup.
 INLINE_CATEGORIES = 16
 BIN_SUFFIX = "_bin"
+# Rows that a task sorts at a time to find approximate quantiles.
+SORTED_ROWS = 1 << 20
 
 
 def _present(df: DataFrame, cols) -> list[str]:
@@ -289,31 +294,58 @@ def approximate_thresholds(df: DataFrame, cols, max_bins: int, relative_error: f
 
     Columns with at most ``max_bins`` distinct values get the exact midpoints of
     consecutive distinct values; others get approximate quantiles at
-    ``k / max_bins`` from a mergeable sketch, with rank error bounded by
-    ``relative_error``.  One aggregation pass, plus one over the few columns
-    whose distinct count is small enough to matter.
+    ``k / max_bins``, with rank error bounded by ``relative_error``.  One pass:
+    tasks sort their values a stretch at a time and pass on evenly spaced ones,
+    each standing for the values up to it, and these are merged per column.
     """
     if not cols:
         return {}
-    accuracy = max(1, int(math.ceil(1.0 / relative_error)))
-    probs = [k / max_bins for k in range(1, max_bins)]
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [
-            F.approx_count_distinct(F.col(c)).alias(f"d{i}"),
-            F.percentile_approx(F.col(c), probs, accuracy).alias(f"q{i}"),
-        ]
-    row = df.agg(*aggs).collect()[0]
-    out: dict[str, list[float]] = {}
-    few = [c for i, c in enumerate(cols) if row[f"d{i}"] is not None and row[f"d{i}"] <= 4 * max_bins]
-    exact = distinct_small(df, few, max_bins)
-    for i, c in enumerate(cols):
-        if c in exact:
-            out[c] = midpoints(exact[c])
-        else:
-            qs = [q for q in (row[f"q{i}"] or []) if q is not None]
-            out[c] = sorted(set(qs))
-    return out
+    spaced = max(1, int(math.ceil(1.0 / relative_error)))
+
+    def summaries(held):
+        table = pa.Table.from_batches(held)
+        for name in table.column_names:
+            values = table[name].drop_null().to_numpy()
+            values = np.sort(values[~np.isnan(values)]) + 0.0
+            if len(values):
+                ends = np.unique(np.linspace(0, len(values), min(spaced, len(values)) + 1).round().astype(np.int64))
+                distinct = values[np.append(True, values[1:] != values[:-1])]
+                yield {"column_name": name, "values": values[ends[1:] - 1], "counts": np.diff(ends),
+                       "distinct": distinct if len(distinct) <= max_bins else None}
+
+    def summarise(batches):
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= SORTED_ROWS:
+                yield from map(one_row, summaries(held))
+                held, n = [], 0
+        if n:
+            yield from map(one_row, summaries(held))
+
+    def one_row(summary):
+        return pa.RecordBatch.from_pydict({name: [value] for name, value in summary.items()}, schema=pa.schema([
+            ("column_name", pa.string()), ("values", pa.list_(pa.float64())), ("counts", pa.list_(pa.int64())), ("distinct", pa.list_(pa.float64()))]))
+
+    def merged(parts):
+        if parts["distinct"].notna().all():
+            distinct = np.unique(np.concatenate(parts["distinct"].to_list()))
+            if len(distinct) <= max_bins:
+                return pd.DataFrame({"column_name": parts["column_name"][:1], "thresholds": [(distinct[1:] + distinct[:-1]) / 2.0]})
+        values, counts = (np.concatenate(parts[c].to_list()) for c in ("values", "counts"))
+        order = np.argsort(values)
+        upto = np.cumsum(counts[order])
+        ranks = [math.ceil(k / max_bins * upto[-1]) for k in range(1, max_bins)]
+        return pd.DataFrame({"column_name": parts["column_name"][:1], "thresholds": [np.unique(values[order][np.searchsorted(upto, ranks)])]})
+
+    found = (
+        df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+        .mapInArrow(summarise, "column_name string, values array<double>, counts array<bigint>, distinct array<double>")
+        .groupBy("column_name").applyInPandas(merged, "column_name string, thresholds array<double>").collect()
+    )
+    thresholds = {r["column_name"]: list(r["thresholds"]) for r in found}
+    return {c: thresholds.get(c, []) for c in cols}
 
 
 def distinct_small(df: DataFrame, cols, limit: int) -> dict:

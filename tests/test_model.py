@@ -134,3 +134,22 @@ def test_an_interrupted_save_leaves_no_model(spark, scratch):
     assert len(M.load_model(path).stages) == len(model.stages)
     with pytest.raises(FileExistsError):
         M.save_model(model, path)
+
+
+def test_a_fit_is_the_same_however_rows_are_partitioned(spark, monkeypatch):
+    monkeypatch.setattr("starsieve.operators.boosting.TASK_ROWS", 100)
+    monkeypatch.setattr("starsieve.operators.boosting.RENEW_ROUNDS", 2)
+    train = training_rows(spark, 900).persist()
+    fits = [M.trees(M.fit_classifier(train.repartition(n, "Planet_Name"), SPEC, FAST)) for n in (1, 7)]
+    assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
+
+
+def test_trees_predict_as_sparks_own(spark):
+    spec = CatalogSpec(passthrough=("extra",))
+    train = training_rows(spark, 900).withColumn("extra", F.length("Planet_Name") * 1.5)
+    model, other = M.fit_classifiers([train, train.where("Planet_Flux > 0.5")], spec, FAST)
+    ready = M._prepared_for_trees(model, train).withColumn("label", F.col("label").cast("double"))
+    spark_trees = M.tree_settings(FAST).fit(ready)
+    ours, theirs = ([r[0][1] for r in m.transform(ready).select("probability").collect()] for m in (M.trees(model), spark_trees))
+    assert max(abs(a - b) for a, b in zip(ours, theirs)) < 1e-6
+    assert M.trees(other).numFeatures == M.trees(model).numFeatures
