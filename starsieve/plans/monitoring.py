@@ -18,7 +18,7 @@ from starsieve.operators import intake, metrics
 from starsieve.operators.completion import complete_measurements
 from starsieve.operators.distance import share_distances
 from starsieve.operators.features import ONEHOT_SUFFIX
-from starsieve.operators.model import BoostingParams, fit_classifier, predict, save_model, with_verdict
+from starsieve.operators.model import BoostingParams, fit_classifiers, predict, save_model, with_verdict
 from starsieve.operators.order import numbered
 from starsieve.plans.candidates import raw_candidates
 from starsieve.plans.catalog import prepared
@@ -170,8 +170,8 @@ def retrain_with_confirmed_candidates(spark: SparkSession, data_dir: str,
     tested = candidates.where(F.col("received_at") >= since).join(_confirmed_labels(followups), "submission_id")
 
     reports = []
-    for name, rows in (("catalogue", catalogue), ("catalogue and follow-ups", catalogue.unionByName(learned))):
-        model = fit_classifier(rows, spec, params)
+    tables = {"catalogue": catalogue, "catalogue and follow-ups": catalogue.unionByName(learned)}
+    for (name, rows), model in zip(tables.items(), fit_classifiers(list(tables.values()), spec, params)):
         scored = work_path(spark, "later-candidates")
         write_table(predict(model, tested, keep=("truth",)), scored)
         reports.append(_quality(read_output(spark, scored)).select(
