@@ -7,6 +7,10 @@ exact counts per sub-range, level by level, until the range holds at most
 value gets its own exact-value range, so a value repeated on a third of all
 rows is resolved by its count alone and never lands in one task.  Only
 per-range counts and the requested values come back to the driver.
+
+:func:`exact_thresholds` first divides all columns of a table at once: tasks
+count the values of every batch per range between approximate quantiles, and
+only values in a range that holds a wanted rank leave the table's rows.
 """
 
 from __future__ import annotations
@@ -14,13 +18,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.operators.features import distinct_small, long_values, midpoints
+from starsieve.operators.features import approximate_thresholds, distinct_small, midpoints
 
 GRID = 256
 MAX_RANKED = 1_000_000
+# Ranges that a column is divided into before values are ranked.
+RANGES = 1024
 
 
 @dataclass
@@ -53,6 +61,18 @@ def _segment_id(segments: list[_Segment]):
     return expr.otherwise(F.lit(-1)) if expr is not None else F.lit(-1)
 
 
+def _ranked(tagged: DataFrame, wanted: list[tuple[int, int]]) -> dict[tuple[int, int], float]:
+    """The values at the ``wanted`` (seg, rank) pairs of the rows (seg, value), ranks from 0 within a segment."""
+    ranks = tagged.sparkSession.createDataFrame(wanted, "seg int, local_rank int")
+    rows = (
+        tagged.withColumn("local_rank", F.row_number().over(Window.partitionBy("seg").orderBy("value")) - 1)
+        .join(F.broadcast(ranks), ["seg", "local_rank"])
+        .select("seg", "local_rank", "value")
+        .collect()
+    )
+    return {(r["seg"], r["local_rank"]): r["value"] for r in rows}
+
+
 def order_statistics(values: DataFrame, requests: dict[str, list[int]], counts: dict[str, int],
                      grid: int = GRID, max_ranked: int = MAX_RANKED) -> dict[tuple[str, int], float]:
     """Values at the requested 0-based ranks of each column.
@@ -73,18 +93,9 @@ def order_statistics(values: DataFrame, requests: dict[str, list[int]], counts:
         small = [i for i, s in enumerate(segments) if s.count <= max_ranked]
         big = [i for i, s in enumerate(segments) if s.count > max_ranked]
         if small:
-            wanted = spark.createDataFrame(
-                [(i, r - segments[i].offset) for i in small for r in segments[i].ranks], "seg int, local_rank int")
-            ranked = (
-                tagged.where(F.col("seg").isin(*small))
-                .withColumn("local_rank", F.row_number().over(Window.partitionBy("seg").orderBy("value")) - 1)
-                .join(F.broadcast(wanted), ["seg", "local_rank"])
-                .select("seg", "local_rank", "value")
-                .collect()
-            )
-            for r in ranked:
-                s = segments[r["seg"]]
-                results[(s.column, r["local_rank"] + s.offset)] = r["value"]
+            wanted = [(i, r - segments[i].offset) for i in small for r in segments[i].ranks]
+            for (i, rank), value in _ranked(tagged.where(F.col("seg").isin(*small)), wanted).items():
+                results[(segments[i].column, rank + segments[i].offset)] = value
         if not big:
             break
         probs = [k / grid for k in range(1, grid)]
@@ -128,6 +139,70 @@ def order_statistics(values: DataFrame, requests: dict[str, list[int]], counts:
     return results
 
 
+def _range_of(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """``2 j`` for a value between the cuts ``j - 1`` and ``j``, ``2 j + 1`` for one equal to cut ``j``."""
+    below = np.searchsorted(cuts, values)
+    return 2 * below + (np.append(cuts, np.nan)[below] == values)
+
+
+def values_at_ranks(df: DataFrame, requests: dict[str, list[int]], max_ranked: int = MAX_RANKED) -> dict[tuple[str, int], float]:
+    """Values at the requested 0-based ranks of each column of ``df``, among its finite values."""
+    names = list(requests)
+    finite = df.select(*[F.when(F.abs(F.col(c).cast("double")) < math.inf, F.col(c).cast("double")).alias(c) for c in names])
+    cuts = [np.array(found) for found in approximate_thresholds(finite, names, RANGES).values()]
+
+    def ranges(batch):
+        for i, column in enumerate(batch.columns):
+            values = column.drop_null().to_numpy(zero_copy_only=False)
+            yield i, values, _range_of(values, cuts[i])
+
+    def count(batches):
+        found = [np.zeros(2 * len(c) + 1, np.int64) for c in cuts]
+        for batch in batches:
+            for i, _, places in ranges(batch):
+                found[i] += np.bincount(places, minlength=len(found[i]))
+        for i, counts in enumerate(found):
+            held = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_pydict({"i": np.full(len(held), i, np.int32), "range": held.astype(np.int32), "n": counts[held]})
+
+    counted = finite.mapInArrow(count, "i int, range int, n bigint").groupBy("i", "range").agg(F.sum("n").alias("n")).toPandas()
+    results, segments = {}, []
+    chosen = [np.full(2 * len(c) + 1, -1, np.int32) for c in cuts]
+    for i, part in counted.sort_values(["i", "range"]).groupby("i"):
+        ends, places = part["n"].to_numpy().cumsum(), part["range"].to_numpy()
+        ranks = np.array(sorted(set(requests[names[i]])))
+        for k in np.unique(np.searchsorted(ends, ranks, side="right")):
+            before = int(ends[k - 1]) if k else 0
+            inside = [int(r) for r in ranks if before <= r < ends[k]]
+            if places[k] % 2:
+                results.update({(names[i], r): float(cuts[i][places[k] // 2]) for r in inside})
+            else:
+                chosen[i][places[k]] = len(segments)
+                segments.append(_Segment(names[i], -math.inf, math.inf, before, int(ends[k]) - before, inside))
+    if not segments:
+        return results
+
+    def pick(batches):
+        for batch in batches:
+            for i, values, places in ranges(batch):
+                segment = chosen[i][places]
+                yield pa.RecordBatch.from_pydict({"seg": segment[segment >= 0], "value": values[segment >= 0]})
+
+    picked = finite.mapInArrow(pick, "seg int, value double")
+    small = [k for k, s in enumerate(segments) if s.count <= max_ranked]
+    if small:
+        wanted = [(k, r - segments[k].offset) for k in small for r in segments[k].ranks]
+        for (k, rank), value in _ranked(picked.where(F.col("seg").isin(*small)), wanted).items():
+            results[(segments[k].column, rank + segments[k].offset)] = value
+    large = {str(k): s for k, s in enumerate(segments) if s.count > max_ranked}
+    if large:
+        found = order_statistics(picked.select(F.col("seg").cast("string").alias("column_name"), "value"),
+                                 {k: [r - s.offset for r in s.ranks] for k, s in large.items()}, {k: s.count for k, s in large.items()},
+                                 max_ranked=max_ranked)
+        results.update({(large[k].column, rank + large[k].offset): value for (k, rank), value in found.items()})
+    return results
+
+
 def exact_thresholds(df: DataFrame, cols, max_bins: int = 16) -> dict[str, list[float]]:
     """Exact quantile thresholds per column, at most ``max_bins - 1`` of them.
 
@@ -158,8 +233,7 @@ def exact_thresholds(df: DataFrame, cols, max_bins: int = 16) -> dict[str, list[
     ranks = {c: {math.floor(p) - low[c] for p in ps} | {math.ceil(p) - low[c] for p in ps} for c, ps in positions.items()}
     requests = {c: sorted(r for r in rs if 0 <= r < finite[c]) for c, rs in ranks.items()}
     if requests:
-        values = long_values(df, rest, "double").where(F.abs("value") < math.inf)
-        stats = order_statistics(values, requests, finite)
+        stats = values_at_ranks(df, requests)
         for c, ps in positions.items():
             th = []
             for p in ps:

@@ -112,6 +112,20 @@ def test_order_statistics_refine_through_levels(spark):
     assert {r: got[("x", r)] for r in ranks} == {r: ordered[r] for r in ranks}
 
 
+@pytest.mark.parametrize("max_ranked", [1_000_000, 20])
+def test_values_at_ranks_of_several_columns_at_once(spark, monkeypatch, max_ranked):
+    monkeypatch.setattr(quantiles, "RANGES", 32)
+    rng = random.Random(7)
+    rows = [(rng.gauss(0, 1), rng.choice([2.0, 3.0, rng.random()]), None if i % 5 else float(i)) for i in range(4000)]
+    rows += [(math.nan, math.inf, -math.inf)] * 3
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    ranks = [0, 1, 399, 790, 799]
+    got = quantiles.values_at_ranks(df, {c: ranks for c in "abc"}, max_ranked)
+    for i, c in enumerate("abc"):
+        ordered = sorted(r[i] for r in rows if r[i] is not None and math.isfinite(r[i]))
+        assert {r: got[(c, r)] for r in ranks} == {r: ordered[r] for r in ranks}
+
+
 def test_approximate_thresholds_meet_rank_error(spark):
     rng = random.Random(11)
     values = [rng.gauss(0, 1) for _ in range(5000)]
