@@ -1,19 +1,18 @@
 """The first split of a one-round, depth-one boosted tree, found exactly.
 
 With ``y = 2 * label - 1`` the log-loss tree's first split maximises
-``sL^2 / nL + sR^2 / nR`` over cuts between bins.  The job bins every
-feature, aggregates ``(count, sum y)`` per (feature, bin) in one partial
-aggregation -- a table of at most features x bins rows -- and scans cuts with
-running sums over that small table.
+``sL^2 / nL + sR^2 / nR`` over cuts between bins.  Tasks bin whole batches of
+rows and keep ``(count, sum y)`` per (feature, bin) -- at most features x bins
+rows a task -- and cuts are scanned with running sums over their totals.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.operators.features import bin_index
-
 MIN_ROWS_PER_SIDE = 20
 
 
@@ -26,12 +25,26 @@ def best_stump(train: DataFrame, features: list[str], thresholds: dict[str, list
     """
     spark = train.sparkSession
     y = (2 * F.col(label_col) - 1).cast("double")
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("f"), bin_index(F.col(c), thresholds.get(c, [])).alias("bin")) for i, c in enumerate(features)
-    ])
+    limits = [np.array(thresholds.get(c, []), dtype=float) for c in features]
+
+    def sums_per_bin(batches):
+        rows, sums = ([np.zeros(len(t) + 1) for t in limits] for _ in range(2))
+        for batch in batches:
+            target = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+            for i, below in enumerate(limits):
+                bins = np.searchsorted(below, batch.column(i).to_numpy(zero_copy_only=False))
+                rows[i] += np.bincount(bins, minlength=len(below) + 1)
+                sums[i] += np.bincount(bins, target, minlength=len(below) + 1)
+        for i in range(len(limits)):
+            held = np.flatnonzero(rows[i])
+            yield pa.RecordBatch.from_pydict({"f": np.full(len(held), i, np.int32), "bin": held.astype(np.int32),
+                                              "n": rows[i][held].astype(np.int64), "s": sums[i][held]})
+
+    # A missing value counts as the lowest.
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))).alias(f"v{i}") for i, c in enumerate(features)]
     per_bin = (
-        train.select(y.alias("y"), F.inline(entries))
-        .groupBy("f", "bin").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
+        train.select(*values, F.coalesce(y, F.lit(0.0)).alias("y")).mapInArrow(sums_per_bin, "f int, bin int, n bigint, s double")
+        .groupBy("f", "bin").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     )
     totals = per_bin.groupBy("f").agg(F.sum("n").alias("n_all"), F.sum("s").alias("s_all"))
     cuts = spark.createDataFrame(

@@ -15,6 +15,7 @@ from starsieve.operators.features import (
     approximate_thresholds,
     category_slots,
 )
+from starsieve.operators.stump import best_stump
 
 
 def test_mean_of_integers_is_not_truncated(spark):
@@ -126,6 +127,14 @@ def test_values_at_ranks_of_several_columns_at_once(spark, monkeypatch, max_rank
         assert {r: got[(c, r)] for r in ranks} == {r: ordered[r] for r in ranks}
 
 
+def test_stump_counts_rows_where_they_are(spark):
+    rows = [(float(i), None if i % 2 else 1.0, int(i >= 30)) for i in range(100)]
+    best = best_stump(spark.createDataFrame(rows, "a double, b double, label bigint"), ["b", "a"], {"a": [10.0, 29.0, 50.0], "b": [0.5]})
+    assert [tuple(r) for r in best.collect()] == [("a", 1, 29.0, -1.0, 1.0, 30, 70)]
+    # Rows are binned a batch at a time, not copied once per feature.
+    assert "Generate" not in best._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approximate_thresholds_meet_rank_error(spark):
     rng = random.Random(11)
     values = [rng.gauss(0, 1) for _ in range(5000)]
