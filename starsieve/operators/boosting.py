@@ -95,6 +95,12 @@ class Node:
     threshold: float = 0.0
     column: int = -1
     right: np.ndarray | None = None  # per stored number: whether it goes to the right child
+    cut: int = -1  # the same as a comparison: the numbers above ``cut`` or, for a category, those with the bit ``flag``
+    flag: int = 0
+
+    def goes_right(self, codes: np.ndarray) -> np.ndarray:
+        column = codes[self.column]
+        return (column & column.dtype.type(self.flag)) != 0 if self.flag else column > self.cut
 
 
 def binned_blocks(df: DataFrame, label: str, layout: Layout) -> RDD:
@@ -129,16 +135,22 @@ def binned_blocks(df: DataFrame, label: str, layout: Layout) -> RDD:
     return given.mapInArrow(to_blocks, "codes binary, labels binary").repartition(parts).rdd.map(arrays).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _rows_by_leaf(codes: np.ndarray, tree: dict[int, Node]) -> dict[int, np.ndarray]:
-    """The row numbers in every node without a split; node ``k`` has the children ``2k`` and ``2k + 1``."""
-    rows = {1: np.arange(codes.shape[1])}
-    for k in sorted(tree):
-        node = tree[k]
-        if node.right is not None:
-            here = rows.pop(k)
-            right = node.right.take(codes[node.column].take(here))
-            rows[2 * k], rows[2 * k + 1] = here[~right], here[right]
-    return rows
+def _places(codes: np.ndarray, tree: dict[int, Node], wanted: list[int]) -> np.ndarray:
+    """Per row the place in ``wanted``, from 1, of the node that it is in, or 0; node ``k`` has the children ``2k`` and ``2k + 1``.
+
+    Whole columns are compared at a time, which costs far less than following each row.
+    """
+    above = {k >> up for k in wanted for up in range(1, k.bit_length())}
+    inside = {1: np.ones(codes.shape[1], bool)}
+    for k in sorted(above):
+        here, right = inside.pop(k), tree[k].goes_right(codes)
+        right &= here
+        inside[2 * k], inside[2 * k + 1] = here ^ right, right
+    kind = np.min_scalar_type(len(wanted))
+    places = np.zeros(codes.shape[1], kind)
+    for place, k in enumerate(wanted, 1):
+        places |= inside[k].view(np.uint8) * kind.type(place)
+    return places
 
 
 def _residuals(labels: np.ndarray, margins: np.ndarray, first: bool) -> np.ndarray:
@@ -146,27 +158,35 @@ def _residuals(labels: np.ndarray, margins: np.ndarray, first: bool) -> np.ndarr
     return labels * GRID if first else np.rint(4 * GRID * labels / (1 + np.exp(2 * labels * margins)))
 
 
-def _bin_sums(blocks: RDD, tree: dict[int, Node], wanted: list[int], width: int, first: bool) -> np.ndarray:
-    """Rows and residuals per stored column, wanted node and bin."""
+def _bin_sums(blocks: RDD, tree: dict[int, Node], wanted: list[int], width: int, first: bool, rows: np.ndarray | None = None) -> np.ndarray:
+    """Rows and residuals per stored column, wanted node and bin; ``rows`` are the former where they are known."""
+    counted = rows is None
+
     def sums(part):
         found = None
         for codes, labels, margins in part:
-            leaves = _rows_by_leaf(codes, tree)
-            here = np.concatenate([leaves[k] for k in wanted])
-            start = np.repeat(np.arange(len(wanted)) * width, [len(leaves[k]) for k in wanted])
-            residuals = _residuals(labels[here], margins[here], first)
             if found is None:
-                found = np.zeros((2, len(codes), len(wanted) * width))
+                found = np.zeros((1 + counted, len(codes), len(wanted) * width))
+            start = 0
+            if tree:
+                places = _places(codes, tree, wanted)
+                here = np.flatnonzero(places)
+                start = (places[here].astype(np.intp) - 1) * width
+                codes, labels, margins = codes.take(here, axis=1, mode="clip"), labels[here], margins[here]
+            residuals = _residuals(labels, margins, first)
             for c, column in enumerate(codes):
-                place = start + column.take(here)
-                found[0, c] += np.bincount(place, minlength=len(wanted) * width)
-                found[1, c] += np.bincount(place, residuals, minlength=len(wanted) * width)
+                place = column.astype(np.intp)
+                place += start
+                found[-1, c] += np.bincount(place, residuals, minlength=len(wanted) * width)
+                if counted:
+                    found[0, c] += np.bincount(place, minlength=len(wanted) * width)
         if found is not None:
             yield found
 
     parts = blocks.mapPartitions(sums)
     total = parts.treeReduce(np.add) if blocks.getNumPartitions() > MOST_PARTS else parts.reduce(np.add)
-    return total.reshape(2, -1, len(wanted), width)
+    total = total.reshape(1 + counted, -1, len(wanted), width)
+    return total if counted else np.concatenate([rows[None], total])
 
 
 def _best_split(node: Node, sums: np.ndarray, layout: Layout, present: np.ndarray, min_rows: int) -> None:
@@ -192,22 +212,25 @@ def _best_split(node: Node, sums: np.ndarray, layout: Layout, present: np.ndarra
     node.gain = float(gain / node.rows / GRID ** 2)
     if g == 1:
         node.feature, node.column, node.threshold = layout.bins + int(i), layout.bins + int(i) // 8, 0.5
-        node.right = layout.flag_bits[:, i % 8]
+        node.right, node.flag = layout.flag_bits[:, i % 8], 128 >> int(i) % 8
         return
     node.feature = int(i) + (layout.bins + layout.flags if g else 0)
     node.column = int(i) + (first_number if g else 0)
     following = cut + 1 + int(np.argmax(present[node.column, cut + 1:]))
     node.threshold = float(layout.numbers[i][1][cut]) if g else (cut + following) / 2.0
-    node.right = np.arange(layout.width) > cut
+    node.right, node.cut = np.arange(layout.width) > cut, int(cut)
 
 
-def _grow_tree(blocks: RDD, layout: Layout, max_depth: int, min_rows: int, first: bool) -> dict[int, Node]:
+def _grow_tree(blocks: RDD, layout: Layout, max_depth: int, min_rows: int, rows: np.ndarray | None) -> tuple[dict[int, Node], np.ndarray]:
+    """The next tree, and the rows per stored column and bin, which are the same for every tree: ``rows``, but for the first."""
+    first = rows is None
     tree: dict[int, Node] = {}
     level, wanted, above, present = [1], [1], {}, None
     for _ in range(max_depth):
-        found = _bin_sums(blocks, tree, wanted, layout.width, first)
+        found = _bin_sums(blocks, tree, wanted, layout.width, first, None if tree else rows)
         sums = {k: found[:, :, i] for i, k in enumerate(wanted)}
         if not tree:
+            rows = found[0]
             present = sums[1][0] > 0
             tree[1] = Node(int(sums[1][0, 0].sum()), float(sums[1][1, 0].sum()))
         for k in wanted:
@@ -218,24 +241,24 @@ def _grow_tree(blocks: RDD, layout: Layout, max_depth: int, min_rows: int, first
             node = tree[k]
             _best_split(node, sums[k], layout, present, min_rows)
             if node.right is not None:
-                rows, total = sums[k][:, node.column, node.right].sum(axis=1)
-                tree[2 * k], tree[2 * k + 1] = Node(node.rows - int(rows), node.total - float(total)), Node(int(rows), float(total))
+                n, total = sums[k][:, node.column, node.right].sum(axis=1)
+                tree[2 * k], tree[2 * k + 1] = Node(node.rows - int(n), node.total - float(total)), Node(int(n), float(total))
                 children += [2 * k, 2 * k + 1]
                 wanted.append(min(2 * k, 2 * k + 1, key=lambda c: tree[c].rows))
         level, above = children, sums
         if not level:
             break
-    return tree
+    return tree, rows
 
 
 def _with_trees(blocks: RDD, trees: list[dict[int, Node]], weights: list[float]) -> RDD:
     """The blocks with the predictions of ``trees`` added to the margins."""
     def add(block):
         codes, labels, margins = block
-        margins = margins.copy()
         for tree, weight in zip(trees, weights):
-            for k, rows in _rows_by_leaf(codes, tree).items():
-                margins[rows] += weight * (tree[k].total / tree[k].rows / GRID)
+            leaves = [k for k, node in tree.items() if node.right is None]
+            steps = np.array([0.0] + [weight * (tree[k].total / tree[k].rows / GRID) for k in leaves])
+            margins = margins + steps.take(_places(codes, tree, leaves), mode="clip")
         return codes, labels, margins
 
     return blocks.map(add).persist(StorageLevel.MEMORY_AND_DISK)
@@ -243,14 +266,15 @@ def _with_trees(blocks: RDD, trees: list[dict[int, Node]], weights: list[float])
 
 def boost(blocks: RDD, layout: Layout, settings: GBTClassifier) -> GBTClassificationModel:
     """Grow the trees that ``settings`` asks for over ``blocks`` and return them as its fitted model."""
-    trees, weights, current = [], [], blocks
+    trees, weights, current, rows = [], [], blocks, None
     for number in range(settings.getMaxIter()):
         if trees:
             renew = number % RENEW_ROUNDS == 0
             updated = _with_trees(blocks, trees, weights) if renew else _with_trees(current, trees[-1:], weights[-1:])
         else:
             updated = blocks
-        trees.append(_grow_tree(updated, layout, settings.getMaxDepth(), settings.getMinInstancesPerNode(), not trees))
+        tree, rows = _grow_tree(updated, layout, settings.getMaxDepth(), settings.getMinInstancesPerNode(), rows)
+        trees.append(tree)
         weights.append(settings.getStepSize() if number else 1.0)
         if current is not blocks:
             current.unpersist()

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starsieve.operators import model as M
+from starsieve.operators.boosting import FLAG_BITS, Node, _places
 from starsieve.spec import CatalogSpec
 
 SPEC = CatalogSpec()
@@ -153,3 +155,16 @@ def test_trees_predict_as_sparks_own(spark):
     ours, theirs = ([r[0][1] for r in m.transform(ready).select("probability").collect()] for m in (M.trees(model), spark_trees))
     assert max(abs(a - b) for a, b in zip(ours, theirs)) < 1e-6
     assert M.trees(other).numFeatures == M.trees(model).numFeatures
+
+
+def test_rows_are_placed_by_comparing_whole_columns():
+    codes = np.random.default_rng(3).integers(0, 256, (3, 500)).astype(np.uint8)
+    tree = {1: Node(500, 0.0, column=0, cut=90, right=np.arange(256) > 90), 2: Node(1, 0.0),
+            3: Node(1, 0.0, column=2, flag=32, right=FLAG_BITS[:, 2]), 6: Node(1, 0.0), 7: Node(1, 0.0)}
+
+    def leaf(row, k=1):
+        return leaf(row, 2 * k + int(tree[k].right[row[tree[k].column]])) if tree[k].right is not None else k
+
+    expected = [leaf(row) for row in codes.T]
+    assert [[0, 2, 6, 7][p] for p in _places(codes, tree, [2, 6, 7])] == expected
+    assert [[0, 7][p] for p in _places(codes, tree, [7])] == [k if k == 7 else 0 for k in expected]
