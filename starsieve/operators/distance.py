@@ -4,16 +4,34 @@ The distance is the two-sample Kolmogorov-Smirnov statistic, computed exactly
 and for many features and groups at once.  Values are counted before they are
 sorted, and sorted by range over many tasks; running counts are taken within
 each range and shifted by the ranges before, so no task holds a whole group.
+More values are spread over more tasks, so a task's memory does not grow with them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsieve.session import work_path
 from starsieve.sources.sinks import read_table, write_table
 
+# Values that a task counts or sorts, on average, at most.
+TASK_VALUES = 2_000_000
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _shuffled_to(spark: SparkSession, parts: int):
+    """Aggregates that run inside are spread over ``parts`` tasks."""
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, str(parts))
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS, before)
+
 
 def _counted(df: DataFrame, group) -> DataFrame:
     value = F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value"))  # -0.0 is 0.0
@@ -30,10 +48,13 @@ def share_distances(groups: DataFrame, base: DataFrame) -> DataFrame:
     spark = groups.sparkSession
     no_group = F.lit(None).cast(groups.schema["group"].dataType)
     rows = _counted(groups, F.col("group")).unionByName(_counted(base, no_group))
+    usual, parts = int(spark.conf.get(PARTITIONS)), -(-rows.count() // TASK_VALUES)
     path = work_path(spark, "value-counts")
-    write_table(rows.groupBy("feature", "value", "group").agg(F.count("*").alias("n"))
-                .repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()), path)
+    with _shuffled_to(spark, max(usual, parts)):
+        write_table(rows.groupBy("feature", "value", "group").agg(F.count("*").alias("n"))
+                    .repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()), path)
     counts = read_table(spark, path)
+    spread = counts.repartition(parts, "feature", "range") if parts > usual else counts
 
     in_base = F.when(F.col("group").isNull(), F.col("n")).otherwise(0)
     before = (Window.unboundedPreceding, -1)
@@ -46,7 +67,7 @@ def share_distances(groups: DataFrame, base: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n").over(Window.partitionBy("feature", "group").orderBy("range").rowsBetween(*before)), F.lit(0)).alias("group_before"),
         F.sum("n").over(Window.partitionBy("feature", "group")).alias("group_total"))
 
-    running = counts.select(
+    running = spread.select(
         "*",
         F.sum(in_base).over(Window.partitionBy("feature", "range").orderBy("value")).alias("base_upto"),
         F.sum(in_base).over(Window.partitionBy("feature", "range", "value")).alias("base_here"),

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from starsieve.operators import distance
 from starsieve.operators.completion import RELATED_MEASUREMENTS, complete_measurements
 from starsieve.operators.distance import share_distances
 
@@ -67,3 +68,13 @@ def test_distances_match_a_plain_comparison(spark):
     for (f, g), distance in got.items():
         a, b = by_group[f, g], by_feature[f]
         assert distance == pytest.approx(max(abs(share(a, x) - share(b, x)) for x in a + b))
+
+
+def test_more_values_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(distance, "TASK_VALUES", 50)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = spark.range(2000).selectExpr("'a' feature", "cast(id % 2 as int) `group`", "cast(id as double) value")
+    got = share_distances(rows, rows.drop("group").where("value < 1000"))
+    assert "hashpartitioning(feature" in (plan := got._jdf.queryExecution().toString()) and ", 60)" in plan
+    assert {r["group"]: r["distance"] for r in got.collect()} == pytest.approx({0: 0.501, 1: 0.5}, abs=2e-3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
