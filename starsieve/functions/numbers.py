@@ -1,11 +1,15 @@
 """Column expressions for typed text: the form's number rule and CSV cell typing.
 
-All of these are built from Spark SQL functions, so they run inside whole-stage
-codegen and never leave the JVM.
+All are built from Spark SQL functions, but for :func:`with_form_numbers`, which
+reads the many fields of whole forms a batch at a time.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,34 +56,41 @@ def _without_digit_groups(text: Column) -> Column:
     return F.when(F.instr(text, "_") > 0, F.regexp_replace(text, _DIGIT_GROUP_UNDERSCORE, "")).otherwise(text)
 
 
+def read_form_numbers(raw: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The values and bad flags of :func:`form_number` for a batch of texts."""
+    trimmed = pc.utf8_trim(raw, " \t")
+    missing = pc.or_(pc.equal(pc.fill_null(raw, ""), ""), pc.is_in(pc.utf8_lower(trimmed), pa.array(NAN_WORDS, trimmed.type)))
+    if pc.any(pc.match_substring(trimmed, "_")).as_py():
+        trimmed = pa.array([t and re.sub(_DIGIT_GROUP_UNDERSCORE, "", t) for t in trimmed.to_pylist()], trimmed.type)
+    decimal = pc.and_not(pc.fill_null(pc.match_substring_regex(trimmed, DECIMAL_PATTERN), False), missing)
+    texts = pc.if_else(decimal, trimmed, None)
+    try:
+        numbers = pc.cast(pc.utf8_ltrim(texts, "+"), pa.float64())
+    except pa.ArrowInvalid:  # numbers too large or too small for a double
+        numbers = pa.array([None if t is None else float(t) for t in texts.to_pylist()], pa.float64())
+    good = pc.fill_null(pc.is_finite(numbers), False)
+    return pc.if_else(good, numbers, None), pc.invert(pc.or_(missing, good))
+
+
 def with_form_numbers(df, fields, value_prefix: str, bad_prefix: str):
     """Add ``<value_prefix><field>`` doubles and ``<bad_prefix><field>`` flags for each form field.
 
-    The same rule as :func:`form_number`, evaluated in stages (trim, then
-    clean, then parse, then judge) so that each regular expression runs once
-    per value: every stage's result is used more than once by the next, which
-    keeps Catalyst from collapsing the stages and re-evaluating them.
+    The same rule as :func:`form_number`.  So many fields together are more than
+    Spark compiles as SQL expressions, so they are read by column in Arrow batches.
     """
-    raw = {f: (F.col(f).cast("string") if f in df.columns else F.lit(None).cast("string")) for f in fields}
-    tag = {f: f"__{i}" for i, f in enumerate(fields)}
-    trimmed = df.select("*", *[F.btrim(raw[f], F.lit(" \t")).alias(tag[f] + "t") for f in fields])
-    cleaned = trimmed.select(
-        *df.columns,
-        *[(raw[f].isNull() | (raw[f] == F.lit("")) | F.lower(F.col(tag[f] + "t")).isin(*NAN_WORDS)).alias(tag[f] + "m")
-          for f in fields],
-        *[_without_digit_groups(F.col(tag[f] + "t")).alias(tag[f] + "c") for f in fields],
-    )
-    parsed = cleaned.select(
-        *df.columns, *[F.col(tag[f] + "m") for f in fields],
-        *[F.when(F.col(tag[f] + "c").rlike(DECIMAL_PATTERN), F.col(tag[f] + "c").try_cast("double")).alias(tag[f] + "p")
-          for f in fields],
-    )
-    judged = []
-    for f in fields:
-        p, m = F.col(tag[f] + "p"), F.col(tag[f] + "m")
-        good = p.isNotNull() & _finite(p)
-        judged += [F.when(~m & good, p).alias(value_prefix + f), (~m & ~F.coalesce(good, F.lit(False))).alias(bad_prefix + f)]
-    return parsed.select(*df.columns, *judged)
+    if not fields:
+        return df
+    kinds = ", ".join(f"v{i} double, b{i} boolean" for i in range(len(fields)))
+
+    @F.arrow_udf(f"struct<{kinds}>")
+    def read(*columns: pa.Array) -> pa.Array:
+        parts = [part for column in columns for part in read_form_numbers(column)]
+        return pa.StructArray.from_arrays(parts, names=[f"{kind}{i}" for i in range(len(columns)) for kind in "vb"])
+
+    texts = [F.col(f).cast("string") if f in df.columns else F.lit(None).cast("string") for f in fields]
+    parsed = df.withColumn("__numbers", read(*texts))
+    return parsed.select(*df.columns, *[F.col(f"__numbers.{kind}{i}").alias(prefix + f) for i, f in enumerate(fields)
+                                        for kind, prefix in (("v", value_prefix), ("b", bad_prefix))])
 
 
 def typed_cell(cell: Column, type_name: str) -> tuple[Column, Column]:

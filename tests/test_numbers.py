@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from starsieve.functions.numbers import form_number, typed_cell
+from starsieve.functions.numbers import form_number, typed_cell, with_form_numbers
 
 
 def _parse(spark, values):
@@ -30,3 +30,14 @@ def test_csv_cells(spark):
     rows = df.select(dv.alias("d"), dbad.alias("db"), iv.alias("i"), ibad.alias("ib")).collect()
     assert [tuple(r) for r in rows] == [
         (1.5, False, None, True), (2.0, False, 2, False), (None, True, None, True), (None, False, None, False)]
+
+
+def test_whole_forms_follow_the_same_rule_and_are_read_in_one_step(spark):
+    texts = [None, "", " 1.5 ", "\t2\t", "1_000", "1_2_3", "nan", "-NaN", " nAn", "1e3", ".5", "5.", "-7", "+1E-2", "-0", "1e-400", " ", "\t", "abc",
+             "1,5", "1d", "0x1p3", "inf", "-Infinity", "1e999", "٢.5", "1__0", "_1", "1_", "e5", "+-1", "1\n", " 1"]
+    df = spark.createDataFrame([(v, "1") for v in texts], "v string, w string")
+    value, bad = form_number(F.col("v"))
+    read = with_form_numbers(df, ["v", "w", "absent"], "value_", "bad_")
+    got = read.select("v", "value_v", "bad_v", "value_w", "bad_absent").collect()
+    assert [tuple(r) for r in got] == [(*r, 1.0, False) for r in df.select("v", value, bad).collect()]
+    assert read._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
