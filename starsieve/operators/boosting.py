@@ -14,8 +14,10 @@ not depend on how the rows are partitioned.
 
 from __future__ import annotations
 
+import gc
 import uuid
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,8 @@ BLOCK_ROWS = 1 << 15
 TASK_ROWS = 250_000
 PARTITION_ROWS = 4_000_000
 GRID = 2.0 ** 24
-# Margins are worked out anew from the blocks after so many rounds, so that the chain of steps behind them stays short.
-RENEW_ROUNDS = 10
+# Margins are stored anew after so many rounds.  Between, tasks add the trees grown since: that takes less time than storing all blocks again.
+RENEW_ROUNDS = 8
 # More partial sums than this are first added up on the cluster.
 MOST_PARTS = 64
 FLAG_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(bool)  # byte -> its eight flags
@@ -103,8 +105,8 @@ class Node:
         return (column & column.dtype.type(self.flag)) != 0 if self.flag else column > self.cut
 
 
-def binned_blocks(df: DataFrame, label: str, layout: Layout) -> RDD:
-    """The rows of ``df`` as persisted blocks ``(stored columns, labels of -1 and 1, margins of 0)``."""
+def binned_blocks(df: DataFrame, label: str, layout: Layout, rows: int) -> RDD:
+    """The ``rows`` rows of ``df`` as persisted blocks ``(stored columns, labels of -1 and 1, margins of 0)``."""
     def to_blocks(batches):
         held, n = [], 0
 
@@ -128,7 +130,7 @@ def binned_blocks(df: DataFrame, label: str, layout: Layout) -> RDD:
         labels = np.frombuffer(row[1], np.int8)
         return np.frombuffer(row[0], kind).reshape(-1, len(labels)), labels, np.zeros(len(labels))
 
-    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     parts = max(min(cores, -(-rows // TASK_ROWS)), -(-rows // PARTITION_ROWS), 1)
     numbers = {name for name, _ in layout.numbers}
     given = df.select(*[F.col(c).cast("double") if c in numbers else F.col(c) for c in layout.columns], F.col(label).cast("double"))
@@ -158,11 +160,39 @@ def _residuals(labels: np.ndarray, margins: np.ndarray, first: bool) -> np.ndarr
     return labels * GRID if first else np.rint(4 * GRID * labels / (1 + np.exp(2 * labels * margins)))
 
 
-def _bin_sums(blocks: RDD, tree: dict[int, Node], wanted: list[int], width: int, first: bool, rows: np.ndarray | None = None) -> np.ndarray:
-    """Rows and residuals per stored column, wanted node and bin; ``rows`` are the former where they are known."""
+@dataclass(frozen=True)
+class Steps:
+    """What a finished tree adds to the margins: ``sizes`` by the place of a row's leaf in ``leaves``, from 1."""
+
+    splits: dict[int, Node]
+    leaves: list[int]
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, tree: dict[int, Node], weight: float) -> Steps:
+        leaves = [k for k, node in tree.items() if node.right is None]
+        sizes = np.array([0.0] + [weight * (tree[k].total / tree[k].rows / GRID) for k in leaves])
+        return cls({k: replace(node, right=None) for k, node in tree.items() if node.right is not None}, leaves, sizes)
+
+
+def _moved(codes: np.ndarray, margins: np.ndarray, steps: list[Steps]) -> np.ndarray:
+    """The margins after further trees."""
+    for step in steps:
+        margins = margins + step.sizes.take(_places(codes, step.splits, step.leaves), mode="clip")
+    return margins
+
+
+def _bin_sums(blocks: RDD, recent: list[Steps], tree: dict[int, Node], wanted: list[int], width: int, first: bool,
+              rows: np.ndarray | None = None) -> np.ndarray:
+    """Rows and residuals per stored column, wanted node and bin; ``rows`` are the former where they are known.
+
+    ``recent`` are the trees that the stored margins lack.
+    """
     counted = rows is None
 
     def sums(part):
+        if not gc.get_freeze_count():
+            gc.freeze()  # a worker looks through all its objects after each task, which takes as long as many a task here
         found = None
         for codes, labels, margins in part:
             if found is None:
@@ -173,7 +203,7 @@ def _bin_sums(blocks: RDD, tree: dict[int, Node], wanted: list[int], width: int,
                 here = np.flatnonzero(places)
                 start = (places[here].astype(np.intp) - 1) * width
                 codes, labels, margins = codes.take(here, axis=1, mode="clip"), labels[here], margins[here]
-            residuals = _residuals(labels, margins, first)
+            residuals = _residuals(labels, _moved(codes, margins, recent), first)
             for c, column in enumerate(codes):
                 place = column.astype(np.intp)
                 place += start
@@ -221,13 +251,14 @@ def _best_split(node: Node, sums: np.ndarray, layout: Layout, present: np.ndarra
     node.right, node.cut = np.arange(layout.width) > cut, int(cut)
 
 
-def _grow_tree(blocks: RDD, layout: Layout, max_depth: int, min_rows: int, rows: np.ndarray | None) -> tuple[dict[int, Node], np.ndarray]:
+def _grow_tree(blocks: RDD, recent: list[Steps], layout: Layout, max_depth: int, min_rows: int,
+               rows: np.ndarray | None) -> tuple[dict[int, Node], np.ndarray]:
     """The next tree, and the rows per stored column and bin, which are the same for every tree: ``rows``, but for the first."""
     first = rows is None
     tree: dict[int, Node] = {}
     level, wanted, above, present = [1], [1], {}, None
     for _ in range(max_depth):
-        found = _bin_sums(blocks, tree, wanted, layout.width, first, None if tree else rows)
+        found = _bin_sums(blocks, recent, tree, wanted, layout.width, first, None if tree else rows)
         sums = {k: found[:, :, i] for i, k in enumerate(wanted)}
         if not tree:
             rows = found[0]
@@ -251,61 +282,55 @@ def _grow_tree(blocks: RDD, layout: Layout, max_depth: int, min_rows: int, rows:
     return tree, rows
 
 
-def _with_trees(blocks: RDD, trees: list[dict[int, Node]], weights: list[float]) -> RDD:
-    """The blocks with the predictions of ``trees`` added to the margins."""
-    def add(block):
-        codes, labels, margins = block
-        for tree, weight in zip(trees, weights):
-            leaves = [k for k, node in tree.items() if node.right is None]
-            steps = np.array([0.0] + [weight * (tree[k].total / tree[k].rows / GRID) for k in leaves])
-            margins = margins + steps.take(_places(codes, tree, leaves), mode="clip")
-        return codes, labels, margins
-
-    return blocks.map(add).persist(StorageLevel.MEMORY_AND_DISK)
+def _with_trees(blocks: RDD, steps: list[Steps]) -> RDD:
+    """The blocks with the predictions of the trees behind ``steps`` added to the margins."""
+    return blocks.map(lambda block: (*block[:2], _moved(block[0], block[2], steps))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def boost(blocks: RDD, layout: Layout, settings: GBTClassifier) -> GBTClassificationModel:
     """Grow the trees that ``settings`` asks for over ``blocks`` and return them as its fitted model."""
-    trees, weights, current, rows = [], [], blocks, None
-    for number in range(settings.getMaxIter()):
-        if trees:
-            renew = number % RENEW_ROUNDS == 0
-            updated = _with_trees(blocks, trees, weights) if renew else _with_trees(current, trees[-1:], weights[-1:])
-        else:
-            updated = blocks
-        tree, rows = _grow_tree(updated, layout, settings.getMaxDepth(), settings.getMinInstancesPerNode(), rows)
-        trees.append(tree)
-        weights.append(settings.getStepSize() if number else 1.0)
+    steps, weights, current, stored, rows = [], [], blocks, 0, None
+    gateway = SparkSession.active().sparkContext._gateway
+    with ThreadPoolExecutor(1) as pool:  # a tree is handed to Spark while the next one grows
+        grown = []
+        for number in range(settings.getMaxIter()):
+            if number - stored == RENEW_ROUNDS:
+                before, current, stored = current, _with_trees(blocks, steps), number
+                if before is not blocks:
+                    before.unpersist()
+            tree, rows = _grow_tree(current, steps[stored:], layout, settings.getMaxDepth(), settings.getMinInstancesPerNode(), rows)
+            weights.append(settings.getStepSize() if number else 1.0)
+            steps.append(Steps.of(tree, weights[-1]))
+            grown.append(pool.submit(_spark_tree, gateway, tree, layout.features))
         if current is not blocks:
             current.unpersist()
-        current = updated
-    if current is not blocks:
-        current.unpersist()
-    return _spark_model(trees, weights, layout.features, settings)
+        return _spark_model(gateway, [tree.result() for tree in grown], weights, layout.features, settings)
 
 
-def _spark_model(trees: list[dict[int, Node]], weights: list[float], features: int, settings: GBTClassifier) -> GBTClassificationModel:
-    """The trees as Spark's own model.  Nodes keep their rows, sum and gain; the spread within a node is not recorded."""
-    gateway = SparkSession.active().sparkContext._gateway
+def _spark_tree(gateway, tree: dict[int, Node], features: int):
+    """The tree as Spark's own.  Nodes keep their rows, sum and gain; the spread within a node is not recorded."""
     spark = gateway.jvm.org.apache.spark
     leaf, inner, cut = spark.ml.tree.LeafNode, spark.ml.tree.InternalNode, spark.ml.tree.ContinuousSplit
-    variance, regression = spark.mllib.tree.impurity.VarianceCalculator, spark.ml.regression.DecisionTreeRegressionModel
-    double = gateway.jvm.double
+    variance, vectors = spark.mllib.tree.impurity.VarianceCalculator, spark.mllib.linalg.Vectors
 
-    def build(tree, k):
+    def build(k):
         node = tree[k]
         total = node.total / GRID
-        stats = gateway.new_array(double, 3)
-        stats[0], stats[1], stats[2] = float(node.rows), total, float("nan")
-        summary, mean = variance(stats, node.rows), total / node.rows
+        summary, mean = variance(vectors.parse(f"[{float(node.rows)},{total},NaN]").toArray(), node.rows), total / node.rows
         if node.right is None:
             return leaf(mean, float("nan"), summary)
-        return inner(mean, float("nan"), node.gain, build(tree, 2 * k), build(tree, 2 * k + 1), cut(node.feature, node.threshold), summary)
+        return inner(mean, float("nan"), node.gain, build(2 * k), build(2 * k + 1), cut(node.feature, node.threshold), summary)
 
-    grown = gateway.new_array(regression, len(trees))
-    shares = gateway.new_array(double, len(trees))
+    return spark.ml.regression.DecisionTreeRegressionModel(f"dtr_{uuid.uuid4().hex[:12]}", build(1), features)
+
+
+def _spark_model(gateway, trees: list, weights: list[float], features: int, settings: GBTClassifier) -> GBTClassificationModel:
+    """Spark's own model of the trees."""
+    spark = gateway.jvm.org.apache.spark
+    grown = gateway.new_array(spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    shares = gateway.new_array(gateway.jvm.double, len(trees))
     for i, tree in enumerate(trees):
-        grown[i], shares[i] = regression(f"dtr_{uuid.uuid4().hex[:12]}", build(tree, 1), features), float(weights[i])
+        grown[i], shares[i] = tree, float(weights[i])
     model = GBTClassificationModel(spark.ml.classification.GBTClassificationModel(settings.uid, grown, shares, features, 2))
     settings._copyValues(model)
     model._transfer_params_to_java()

@@ -136,11 +136,11 @@ def fit_classifier(train: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, params: B
     """
     data = _training_input(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assert_trainable_labels(data)
+        rows = sum(assert_trainable_labels(data).values())
         preprocessing = build_pipeline(spec, params).fit(data)
         ready = preprocessing.transform(data)
         layout = _layout(preprocessing, ready, spec, params)
-        blocks = binned_blocks(ready, LABEL_COL, layout)
+        blocks = binned_blocks(ready, LABEL_COL, layout, rows)
         blocks.count()
     finally:
         data.unpersist()

@@ -146,6 +146,13 @@ def test_a_fit_is_the_same_however_rows_are_partitioned(spark, monkeypatch):
     assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
 
 
+def test_rows_are_not_stored_anew_for_every_tree(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("starsieve.operators.boosting._with_trees", lambda *given: stored.append(given))
+    assert len(M.trees(M.fit_classifier(training_rows(spark), SPEC, FAST)).trees) == 5
+    assert not stored
+
+
 def test_trees_predict_as_sparks_own(spark):
     spec = CatalogSpec(passthrough=("extra",))
     train = training_rows(spark, 900).withColumn("extra", F.length("Planet_Name") * 1.5)
