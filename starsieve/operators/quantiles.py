@@ -139,7 +139,7 @@ def order_statistics(values: DataFrame, requests: dict[str, list[int]], counts:
     return results
 
 
-def _range_of(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def range_of(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """``2 j`` for a value between the cuts ``j - 1`` and ``j``, ``2 j + 1`` for one equal to cut ``j``."""
     below = np.searchsorted(cuts, values)
     return 2 * below + (np.append(cuts, np.nan)[below] == values)
@@ -154,7 +154,7 @@ def values_at_ranks(df: DataFrame, requests: dict[str, list[int]], max_ranked: i
     def ranges(batch):
         for i, column in enumerate(batch.columns):
             values = column.drop_null().to_numpy(zero_copy_only=False)
-            yield i, values, _range_of(values, cuts[i])
+            yield i, values, range_of(values, cuts[i])
 
     def count(batches):
         found = [np.zeros(2 * len(c) + 1, np.int64) for c in cuts]

@@ -4,7 +4,9 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsieve.operators import distance
 from starsieve.operators.completion import RELATED_MEASUREMENTS, complete_measurements
@@ -70,6 +72,25 @@ def test_distances_match_a_plain_comparison(spark):
         assert distance == pytest.approx(max(abs(share(a, x) - share(b, x)) for x in a + b))
 
 
+def test_only_values_near_the_largest_gap_are_sorted(spark):
+    rng = random.Random(8)
+    values = [("a", g, 7.0 if rng.random() < 0.2 else rng.gauss(g or 0, 1)) for g in (None, 1, 2) for _ in range(20_000)]
+    values += [("a", 3, x) for x in (math.nan, math.inf)] + [(None, 1, 0.5), ("b", None, 1.0)]
+    rows = spark.createDataFrame(values, "feature string, group int, value double")
+    groups, base = rows.where("group is not null"), rows.where("group is null").drop("group")
+    n, cuts = distance._cuts(distance._counted(rows, F.col("group")))
+    ranges = distance.range_gaps(distance._with_ranges(distance._counted(rows, F.col("group")), cuts))
+    assert n == len(values) - 1 and 0 < ranges.where("open").agg(F.sum("n")).first()[0] < len(values) / 10
+
+    got = {(r["feature"], r["group"]): r["distance"] for r in share_distances(groups, base).collect()}
+    assert got.keys() == {("a", 1), ("a", 2), ("a", 3)} and got["a", 3] == 1.0
+    of = lambda group: np.sort([v for f, g, v in values if f == "a" and g == group])
+    for g in (1, 2):
+        points = np.concatenate([of(g), of(None)])
+        shares = [np.searchsorted(of(x), points, side="right") / 20_000 for x in (g, None)]
+        assert got["a", g] == np.abs(shares[0] - shares[1]).max()
+
+
 def test_more_values_are_spread_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(distance, "TASK_VALUES", 50)
     usual = spark.conf.get("spark.sql.shuffle.partitions")
