@@ -9,8 +9,9 @@ rows is resolved by its count alone and never lands in one task.  Only
 per-range counts and the requested values come back to the driver.
 
 :func:`exact_thresholds` first divides all columns of a table at once: tasks
-count the values of every batch per range between approximate quantiles, and
-only values in a range that holds a wanted rank leave the table's rows.
+count the values of every batch per range between approximate quantiles.  These
+counts also tell how many values a column has and whether they are few distinct
+ones, and only values in a range that holds a wanted rank leave the table's rows.
 """
 
 from __future__ import annotations
@@ -145,50 +146,70 @@ def range_of(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return 2 * below + (np.append(cuts, np.nan)[below] == values)
 
 
-def values_at_ranks(df: DataFrame, requests: dict[str, list[int]], max_ranked: int = MAX_RANKED) -> dict[tuple[str, int], float]:
-    """Values at the requested 0-based ranks of each column of ``df``, among its finite values."""
-    names = list(requests)
-    finite = df.select(*[F.when(F.abs(F.col(c).cast("double")) < math.inf, F.col(c).cast("double")).alias(c) for c in names])
-    cuts = [np.array(found) for found in approximate_thresholds(finite, names, RANGES).values()]
+def _finite(df: DataFrame, names) -> DataFrame:
+    return df.select(*[F.when(F.abs(F.col(c).cast("double")) < math.inf, F.col(c).cast("double")).alias(c) for c in names])
+
+
+def _places(batch: pa.RecordBatch, cuts: list[np.ndarray]):
+    """Each column's number, values and their ranges."""
+    for i, column in enumerate(batch.columns):
+        values = column.drop_null().to_numpy(zero_copy_only=False)
+        yield i, values, range_of(values, cuts[i])
 
-    def ranges(batch):
-        for i, column in enumerate(batch.columns):
-            values = column.drop_null().to_numpy(zero_copy_only=False)
-            yield i, values, range_of(values, cuts[i])
+
+def range_counts(df: DataFrame, names) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each column cuts from -inf to inf, and how many of its values lie in each range (see :func:`range_of`); NaN is left out."""
+    cuts = [np.array([-math.inf, *found, math.inf]) for found in approximate_thresholds(_finite(df, names), names, RANGES).values()]
 
     def count(batches):
         found = [np.zeros(2 * len(c) + 1, np.int64) for c in cuts]
         for batch in batches:
-            for i, _, places in ranges(batch):
+            for i, _, places in _places(batch, cuts):
                 found[i] += np.bincount(places, minlength=len(found[i]))
         for i, counts in enumerate(found):
             held = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({"i": np.full(len(held), i, np.int32), "range": held.astype(np.int32), "n": counts[held]})
 
-    counted = finite.mapInArrow(count, "i int, range int, n bigint").groupBy("i", "range").agg(F.sum("n").alias("n")).toPandas()
+    present = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in names])
+    totals = [np.zeros(2 * len(c) + 1, np.int64) for c in cuts]
+    for r in present.mapInArrow(count, "i int, range int, n bigint").groupBy("i", "range").agg(F.sum("n").alias("n")).collect():
+        totals[r["i"]][r["range"]] = r["n"]
+    return dict(zip(names, zip(cuts, totals)))
+
+
+def values_at_ranks(df: DataFrame, requests: dict[str, list[int]], max_ranked: int = MAX_RANKED, ranges=None) -> dict[tuple[str, int], float]:
+    """Values at the requested 0-based ranks of each column of ``df``, among its finite values.
+
+    ``ranges`` are the columns' :func:`range_counts`, where they are known.
+    """
+    names = list(requests)
+    ranges = ranges or range_counts(df, names)
+    cuts = [ranges[c][0] for c in names]
     results, segments = {}, []
     chosen = [np.full(2 * len(c) + 1, -1, np.int32) for c in cuts]
-    for i, part in counted.sort_values(["i", "range"]).groupby("i"):
-        ends, places = part["n"].to_numpy().cumsum(), part["range"].to_numpy()
-        ranks = np.array(sorted(set(requests[names[i]])))
+    for i, name in enumerate(names):
+        counts = ranges[name][1].copy()
+        counts[[1, -2]] = 0  # infinite values
+        ends = counts.cumsum()
+        ranks = np.array(sorted(set(requests[name])), np.int64)
         for k in np.unique(np.searchsorted(ends, ranks, side="right")):
-            before = int(ends[k - 1]) if k else 0
+            before = int(ends[k] - counts[k])
             inside = [int(r) for r in ranks if before <= r < ends[k]]
-            if places[k] % 2:
-                results.update({(names[i], r): float(cuts[i][places[k] // 2]) for r in inside})
+            if k % 2:
+                results.update({(name, r): float(cuts[i][k // 2]) for r in inside})
             else:
-                chosen[i][places[k]] = len(segments)
-                segments.append(_Segment(names[i], -math.inf, math.inf, before, int(ends[k]) - before, inside))
+                chosen[i][k] = len(segments)
+                segments.append(_Segment(name, -math.inf, math.inf, before, int(counts[k]), inside))
     if not segments:
         return results
 
     def pick(batches):
         for batch in batches:
-            for i, values, places in ranges(batch):
+            for i, values, places in _places(batch, cuts):
                 segment = chosen[i][places]
                 yield pa.RecordBatch.from_pydict({"seg": segment[segment >= 0], "value": values[segment >= 0]})
 
-    picked = finite.mapInArrow(pick, "seg int, value double")
+    picked = _finite(df, names).mapInArrow(pick, "seg int, value double")
     small = [k for k, s in enumerate(segments) if s.count <= max_ranked]
     if small:
         wanted = [(k, r - segments[k].offset) for k in small for r in segments[k].ranks]
@@ -214,26 +235,21 @@ def exact_thresholds(df: DataFrame, cols, max_bins: int = 16) -> dict[str, list[
     """
     if not cols:
         return {}
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.when(~F.isnan(F.col(c)), F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v).alias(f"d{i}"),
-                 F.count_if(v == -math.inf).alias(f"low{i}"), F.count_if(v == math.inf).alias(f"high{i}")]
-    row = df.agg(*aggs).collect()[0]
-    counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
-    few = [c for i, c in enumerate(cols) if row[f"d{i}"] <= 4 * max_bins]
+    ranges = range_counts(df, cols)
+    counts = {c: int(n.sum()) for c, (_, n) in ranges.items()}
+    few = [c for c, (_, n) in ranges.items() if np.count_nonzero(n) <= max_bins]  # others have more distinct values
     exact = distinct_small(df, few, max_bins)
     out = {c: midpoints(v) for c, v in exact.items()}
     rest = [c for c in cols if c not in out and counts[c] > 0]
     positions = {
         c: [(k * (counts[c] - 1)) / max_bins for k in range(1, max_bins)] for c in rest
     }
-    low = {c: int(row[f"low{i}"]) for i, c in enumerate(cols)}
-    finite = {c: counts[c] - low[c] - int(row[f"high{i}"]) for i, c in enumerate(cols)}
+    low = {c: int(n[1]) for c, (_, n) in ranges.items()}
+    finite = {c: counts[c] - low[c] - int(n[-2]) for c, (_, n) in ranges.items()}
     ranks = {c: {math.floor(p) - low[c] for p in ps} | {math.ceil(p) - low[c] for p in ps} for c, ps in positions.items()}
     requests = {c: sorted(r for r in rs if 0 <= r < finite[c]) for c, rs in ranks.items()}
     if requests:
-        stats = values_at_ranks(df, requests)
+        stats = values_at_ranks(df, requests, ranges=ranges)
         for c, ps in positions.items():
             th = []
             for p in ps:

@@ -95,6 +95,24 @@ def test_exact_thresholds_match_brute_force(spark, monkeypatch, max_ranked):
         assert np.allclose(got[col], _numpy_thresholds(values, 16), rtol=1e-12, atol=0), col
 
 
+def _with_reads(spark, df):
+    """``df`` and a counter of how many of its rows are computed."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), reads
+
+
+def test_exact_thresholds_read_the_rows_three_times(spark):
+    df, reads = _with_reads(spark, spark.range(5000).selectExpr("cast(id as double) x", "cast(id % 900 as double) y"))
+    got = quantiles.exact_thresholds(df, ["x", "y"], 4)
+    assert got["x"] == [4999 / 4, 4999 / 2, 4999 * 3 / 4] and reads.value == 3 * 5000
+
+
 def test_infinite_values_keep_their_ranks(spark):
     values = [-math.inf] * 3 + [float(i) for i in range(90)] + [math.inf] * 8
     random.Random(2).shuffle(values)
