@@ -184,10 +184,9 @@ def _preprocessing(spark, data_dir, spec=DEFAULT_SPEC):
     return data, fit_preprocessing(data.train, spec, BoostingParams())
 
 
-def _mean_imputer(spark, data_dir, spec=DEFAULT_SPEC):
+def _mean_imputer(train, spec=DEFAULT_SPEC):
     """Only the numeric fill values, for jobs that need nothing else."""
-    data = holdout_data(spark, data_dir, spec)
-    return data, feat.MeanImputer(inputCols=spec.numeric_features).fit(data.train)
+    return feat.MeanImputer(inputCols=spec.numeric_features).fit(train)
 
 
 def _mode_imputer(spark, data_dir, spec=DEFAULT_SPEC):
@@ -197,7 +196,7 @@ def _mode_imputer(spark, data_dir, spec=DEFAULT_SPEC):
 
 def impute_mean_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and present-value count per numeric feature."""
-    _, m = _mean_imputer(spark, data_dir)
+    m = _mean_imputer(holdout_data(spark, data_dir).train)
     fills, present = m.fill_values, m.present_rows
     return spark.createDataFrame(
         [(c, fills[c], present[c]) for c in m.getInputCols()], "column_name string, fill_value double, present_rows bigint")
@@ -205,7 +204,7 @@ def impute_mean_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features with and without a training value; empty ones are dropped, not fatal."""
-    _, m = _mean_imputer(spark, data_dir)
+    m = _mean_imputer(holdout_data(spark, data_dir).train)
     present = m.present_rows
     return spark.createDataFrame(
         [(c, present[c], present[c] > 0) for c in m.getInputCols()],
@@ -215,7 +214,8 @@ def feature_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mean_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows with missing numbers filled by the training means."""
     spec = DEFAULT_SPEC
-    data, m = _mean_imputer(spark, data_dir, spec)
+    data = holdout_data(spark, data_dir, spec)
+    m = _mean_imputer(data.train, spec)
     return m.transform(data.rows).select(spec.name_col, "is_test", *m.kept)
 
 
@@ -270,25 +270,23 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(data.rows).select(spec.name_col, "is_test", "label", "features")
 
 
+@contextmanager
 def _imputed_training(spark, data_dir, spec=DEFAULT_SPEC):
-    data, m = _mean_imputer(spark, data_dir, spec)
-    return m.transform(data.train).select(*m.kept, "label"), m.kept
+    """The training rows' imputed numbers with the label, and the numbers' names.
 
-
-@contextmanager
-def _persisted(df: DataFrame):
-    """Keep ``df`` (a narrow table read by several passes) in memory or local disk while in use."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    The rows are read once, for the means too, and kept in memory or on local disk while in use.
+    """
+    train = holdout_data(spark, data_dir, spec).train.drop(spec.name_col, *spec.categorical, *spec.passthrough).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield kept
+        m = _mean_imputer(train, spec)
+        yield m.transform(train).select(*m.kept, "label"), m.kept
     finally:
-        kept.unpersist()
+        train.unpersist()
 
 
 def quantile_bin_16(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 16-bin quantile thresholds per kept numeric feature of the training rows."""
-    train, kept = _imputed_training(spark, data_dir)
-    with _persisted(train) as rows:
+    with _imputed_training(spark, data_dir) as (rows, kept):
         th = quantiles.exact_thresholds(rows, kept, 16)
     return spark.createDataFrame([(c, th[c], len(th[c]) + 1) for c in kept],
                                  "column_name string, thresholds array<double>, bins_used int")
@@ -296,8 +294,7 @@ def quantile_bin_16(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_bin_255(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (approximate) 255-bin thresholds the boosted trees split on."""
-    train, kept = _imputed_training(spark, data_dir)
-    with _persisted(train) as rows:
+    with _imputed_training(spark, data_dir) as (rows, kept):
         th = feat.approximate_thresholds(rows, kept, 255)
     return spark.createDataFrame([(c, th[c], len(th[c]) + 1) for c in kept],
                                  "column_name string, thresholds array<double>, bins_used int")
@@ -307,8 +304,7 @@ def first_split_stump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best first split of a depth-one boosted tree over 16-bin numeric features."""
     from starsieve.operators.stump import best_stump
 
-    train, kept = _imputed_training(spark, data_dir)
-    with _persisted(train) as rows:
+    with _imputed_training(spark, data_dir) as (rows, kept):
         th = quantiles.exact_thresholds(rows, kept, 16)
         best = best_stump(rows, kept, th)
         found = best.collect()  # at most one row

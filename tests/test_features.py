@@ -16,6 +16,7 @@ from starsieve.operators.features import (
     category_slots,
 )
 from starsieve.operators.stump import best_stump
+from starsieve.plans import catalog
 
 
 def test_mean_of_integers_is_not_truncated(spark):
@@ -153,6 +154,16 @@ def test_stump_counts_rows_where_they_are(spark):
     assert "Generate" not in best._jdf.queryExecution().executedPlan().toString()
 
 
+def test_first_split_reads_the_training_rows_once(spark, monkeypatch):
+    spec = catalog.DEFAULT_SPEC
+    numbers = [f"cast(id as double) {c}" for c in spec.numeric_features]
+    rows = spark.range(600).selectExpr(f"'p' {spec.name_col}", "false is_test", *numbers, *[f"'x' {c}" for c in spec.categorical], "cast(id >= 300 as bigint) label")
+    df, reads = _with_reads(spark, rows)
+    monkeypatch.setattr(catalog, "holdout_data", lambda *_: catalog.HoldoutData(df, None))
+    best = catalog.first_split_stump(spark, "").collect()
+    assert [(r["feature"], r["left_rows"], r["right_rows"]) for r in best] == [(spec.numeric_features[0], 300, 300)] and reads.value == 600
+
+
 def test_approximate_thresholds_meet_rank_error(spark):
     rng = random.Random(11)
     values = [rng.gauss(0, 1) for _ in range(5000)]
